@@ -48,7 +48,7 @@ def new_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     """
     if order is not None:
         batch = first_per_key(batch, keys, order)
-    return batch.join(target.select(*keys), list(keys), "left_anti")
+    return batch.join(target.select(*keys), list(keys), "left_anti").select(*batch.columns)
 
 
 def insert_new(target: DataFrame, batch: DataFrame, keys: Sequence[str],
@@ -72,5 +72,5 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     else:
         batch = batch.dropDuplicates(list(keys))
     batch = batch.select(*target.columns)
-    kept = target.join(batch.select(*keys), list(keys), "left_anti")
+    kept = target.join(batch.select(*keys), list(keys), "left_anti").select(*target.columns)
     return kept.unionByName(batch)

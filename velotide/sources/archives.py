@@ -11,10 +11,17 @@ jobs can start either from landed zips or from already split records.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
+from pyspark import cloudpickle
+
+# Executor-side functions of this module travel with their tasks by value, so
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The exact CSV header of a trip archive member: names, order and case, with
 # no byte-order mark, quotes or blanks.
