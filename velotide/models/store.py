@@ -29,13 +29,23 @@ class NoModel(LookupError):
     """Raised when no saved model qualifies."""
 
 
-def store_root(spark: SparkSession, base_dir: str) -> str:
-    """The model store for models trained from the tables under ``base_dir``."""
+def shared_root(spark: SparkSession) -> str:
+    """The cluster's shared folder: ``spark.checkpoint.dir`` (or the context's
+    checkpoint directory), else the SQL warehouse folder."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         shared = spark.conf.get("spark.sql.warehouse.dir")
-    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared.rstrip('/')}/velotide-models/{tag}"
+    return shared.rstrip("/")
+
+
+def input_tag(base_dir: str) -> str:
+    """A short stable tag naming the input folder models and state came from."""
+    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def store_root(spark: SparkSession, base_dir: str) -> str:
+    """The model store for models trained from the tables under ``base_dir``."""
+    return f"{shared_root(spark)}/velotide-models/{input_tag(base_dir)}"
 
 
 def model_path(root: str, model_name: str, version: str) -> str:
