@@ -48,6 +48,8 @@ def new_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     """
     if order is not None:
         batch = first_per_key(batch, keys, order)
+    else:
+        batch = batch.dropDuplicates(list(keys))
     return batch.join(target.select(*keys), list(keys), "left_anti").select(*batch.columns)
 
 

@@ -153,6 +153,8 @@ def _zip_records(batches):
 
     import pyarrow as pa
 
+    schema = pa.schema([("archive", pa.string()), ("member", pa.string()),
+                        ("line_no", pa.int32()), ("line", pa.string())])
     for batch in batches:
         for path in batch.column("path").to_pylist():
             local = path[len("file:"):] if path.startswith("file:") else path
@@ -173,10 +175,10 @@ def _zip_records(batches):
                             rows["line_no"].append(no)
                             rows["line"].append(buf.getvalue())
                             if len(rows["line"]) >= 50_000:
-                                yield pa.RecordBatch.from_pydict(rows)
+                                yield pa.RecordBatch.from_pydict(rows, schema=schema)
                                 rows = {k: [] for k in rows}
                     if rows["line"]:
-                        yield pa.RecordBatch.from_pydict(rows)
+                        yield pa.RecordBatch.from_pydict(rows, schema=schema)
 
 
 def _zip_directory(batches):
@@ -200,7 +202,9 @@ def _zip_directory(batches):
                     out["member"].append(info.filename)
                     out["header_line"].append(first.rstrip("\r\n"))
                     out["size_bytes"].append(info.file_size)
-        yield pa.RecordBatch.from_pydict(out)
+        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
+            ("archive", pa.string()), ("member", pa.string()), ("header_line", pa.string()),
+            ("size_bytes", pa.int64())]))
 
 
 def read_zip_archives(spark: SparkSession, paths: list[str] | str,

@@ -2,7 +2,7 @@
 
 Landed polls are Parquet files of ``(poll_id, fetched_at, payload)`` rows in a
 landing folder; each stream reads the files of one feed with a declared schema
-(``pathGlobFilter`` picks the feed's files). Every micro-batch is merged with
+(a path glob on the feed's name picks its files or folders). Every micro-batch is merged with
 ``foreachBatch`` into stored tables under a state folder:
 
 - ``stations/version=<n>``: the whole station dimension after batch n (it is
@@ -46,12 +46,12 @@ def _exists(spark: SparkSession, path: str, schema) -> bool:
 
 def poll_stream(spark: SparkSession, landing_dir: str, feed: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of landed poll rows of one feed (files named ``<feed>*.parquet``)."""
-    reader = (spark.readStream.schema(POLLS)
-              .option("pathGlobFilter", f"{feed}*.parquet"))
+    """Stream of landed poll rows of one feed: every Parquet file or folder in
+    the landing folder whose name starts with the feed's name."""
+    reader = spark.readStream.schema(POLLS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{feed}*")
 
 
 class StationStore:
