@@ -16,7 +16,7 @@ def duckdb_frame(base_dir: str, sql: str) -> pd.DataFrame:
     for path in glob.glob(os.path.join(base_dir, "*.parquet")):
         name = os.path.splitext(os.path.basename(path))[0]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def _cell(v):

@@ -96,9 +96,68 @@ def label_clusters(raw: DataFrame, assignments: DataFrame) -> DataFrame:
                                      F.col("avg_trips_per_day")).alias("cluster_label"))
 
 
+def _silhouette_values(X, lab, k, rows):
+    """Silhouette of the points ``rows`` (indices into X) against all of X."""
+    import numpy as np
+    sizes = np.bincount(lab, minlength=k).astype(float)
+    P = X[rows]
+    dist = np.sqrt(((P[:, None, :] - X[None, :, :]) ** 2).sum(axis=2))
+    sums = np.zeros((len(rows), k))
+    for c in range(k):
+        sums[:, c] = dist[:, lab == c].sum(axis=1)
+    mine = lab[rows]
+    idx = np.arange(len(rows))
+    alone = sizes[mine] <= 1
+    a = np.where(alone, 0.0, sums[idx, mine] / np.maximum(sizes[mine] - 1, 1))
+    means = sums / sizes[None, :]
+    means[idx, mine] = np.inf
+    b = means.min(axis=1) if k > 1 else np.zeros(len(rows))
+    denom = np.maximum(a, b)
+    return np.where(alone | (denom == 0), 0.0, (b - a) / np.where(denom == 0, 1, denom))
+
+
+def collect_points(points: DataFrame, cols=USAGE_FEATURES, label: str = "cluster_id",
+                   key: str = "station_id", max_points: int = MAX_SILHOUETTE_POINTS):
+    """The point matrix as pandas, read in one pass and refused above ``max_points``."""
+    matrix = points.select(key, label, *cols).limit(max_points + 1).toPandas()
+    if len(matrix) > max_points:
+        raise ValueError(f"more than {max_points} points; the exact silhouette would not fit")
+    return matrix
+
+
+def silhouette_from_matrix(spark, matrix, cols=USAGE_FEATURES, label: str = "cluster_id",
+                           key: str = "station_id", chunk: int = 512) -> DataFrame:
+    """(key, silhouette) per point of a collected point matrix.
+
+    The matrix is broadcast and Spark spreads chunks of point indices over
+    tasks; each task compares its chunk with every point, so no pair table is
+    built.
+    """
+    import numpy as np
+    import pandas as pd
+    schema = T.StructType([T.StructField(key, T.StringType()),
+                           T.StructField("silhouette", T.DoubleType())])
+    if len(matrix) == 0:
+        return spark.createDataFrame([], schema)
+    codes, lab = np.unique(matrix[label].to_numpy(), return_inverse=True)
+    shared = spark.sparkContext.broadcast(
+        (matrix[list(cols)].to_numpy(dtype=float), lab, len(codes), matrix[key].tolist()))
+
+    def score(batches):
+        X, labels, k, keys = shared.value
+        for pdf in batches:
+            for start in pdf["id"].tolist():
+                rows = np.arange(start, min(start + chunk, len(X)))
+                values = _silhouette_values(X, labels, k, rows)
+                yield pd.DataFrame({key: [keys[r] for r in rows], "silhouette": values})
+
+    tasks = max(1, min((len(matrix) + chunk - 1) // chunk, spark.sparkContext.defaultParallelism))
+    starts = spark.range(0, len(matrix), chunk, numPartitions=tasks)
+    return starts.mapInPandas(score, schema)
+
+
 def silhouette_per_point(points: DataFrame, cols=USAGE_FEATURES, label: str = "cluster_id",
-                         key: str = "station_id",
-                         max_points: int = MAX_SILHOUETTE_POINTS) -> DataFrame:
+                         key: str = "station_id") -> DataFrame:
     """(key, silhouette) per point with plain Euclidean distance.
 
     For a point, a is its mean distance to the other members of its cluster
@@ -106,53 +165,18 @@ def silhouette_per_point(points: DataFrame, cols=USAGE_FEATURES, label: str = "c
     (b - a) / max(a, b), and 0 for a point alone in its cluster or when
     a = b = 0.
     """
-    import numpy as np
-    n = points.count()
-    if n > max_points:
-        raise ValueError(f"{n} points exceed the exact silhouette limit of {max_points}")
-    matrix = points.select(label, *cols).toPandas()
-    labels = matrix[label].to_numpy()
-    codes, label_index = np.unique(labels, return_inverse=True)
-    shared = points.sparkSession.sparkContext.broadcast(
-        (matrix[list(cols)].to_numpy(dtype=float), label_index, len(codes)))
-
-    def score(batches):
-        import pandas as pd
-        X, lab, k = shared.value
-        sizes = np.bincount(lab, minlength=k).astype(float)
-        for pdf in batches:
-            P = pdf[list(cols)].to_numpy(dtype=float)
-            own = np.searchsorted(codes, pdf[label].to_numpy())
-            values = np.zeros(len(P))
-            for start in range(0, len(P), 512):
-                block = P[start:start + 512]
-                dist = np.sqrt(((block[:, None, :] - X[None, :, :]) ** 2).sum(axis=2))
-                sums = np.zeros((len(block), k))
-                for c in range(k):
-                    sums[:, c] = dist[:, lab == c].sum(axis=1)
-                mine = own[start:start + 512]
-                rows = np.arange(len(block))
-                alone = sizes[mine] <= 1
-                a = np.where(alone, 0.0, sums[rows, mine] / np.maximum(sizes[mine] - 1, 1))
-                means = sums / sizes[None, :]
-                means[rows, mine] = np.inf
-                b = means.min(axis=1) if k > 1 else np.zeros(len(block))
-                denom = np.maximum(a, b)
-                s = np.where(alone | (denom == 0), 0.0, (b - a) / np.where(denom == 0, 1, denom))
-                values[start:start + 512] = s
-            yield pd.DataFrame({key: pdf[key].to_numpy(), "silhouette": values})
-
-    schema = T.StructType([points.schema[key], T.StructField("silhouette", T.DoubleType())])
-    return points.select(key, label, *cols).mapInPandas(score, schema)
+    matrix = collect_points(points, cols, label, key)
+    return silhouette_from_matrix(points.sparkSession, matrix, cols, label, key)
 
 
 def silhouette_score(points: DataFrame, cols=USAGE_FEATURES, label: str = "cluster_id",
                      key: str = "station_id") -> DataFrame:
     """One row: mean silhouette over all points, point count, cluster count."""
-    clusters = points.select(label).distinct().count()
+    matrix = collect_points(points, cols, label, key)
+    clusters = int(matrix[label].nunique())
     if clusters < 2:
         raise ValueError("silhouette needs at least two clusters")
-    per_point = silhouette_per_point(points, cols, label, key)
+    per_point = silhouette_from_matrix(points.sparkSession, matrix, cols, label, key)
     return per_point.agg(F.avg("silhouette").alias("silhouette_score"),
                          F.count(F.lit(1)).alias("n")).withColumn(
         "clusters", F.lit(clusters).cast("int"))
@@ -202,16 +226,19 @@ def _fit_grid(shared, max_iter, tol):
 
 
 def fit_candidates(points: DataFrame, cols, ks, restarts: int, seed: int, max_iter: int = 300,
-                   tol: float = 1e-4, max_points: int = MAX_SILHOUETTE_POINTS):
+                   tol: float = 1e-4, max_points: int = MAX_SILHOUETTE_POINTS,
+                   min_points: int = 1):
     """Best labelling per k (lowest inertia over ``restarts`` seeds).
 
-    Returns (ordered station ids, {k: labels}). One Spark task fits each
-    (k, restart) against the broadcast point matrix.
+    Returns (point matrix as pandas, {k: labels in its row order}). One Spark
+    task fits each (k, restart) against the broadcast point matrix.
     """
-    n = points.count()
-    if n > max_points:
-        raise ValueError(f"{n} points exceed the clustering limit of {max_points}")
-    local = points.select("station_id", *cols).orderBy("station_id").toPandas()
+    local = points.select("station_id", *cols).limit(max_points + 1).toPandas()
+    if len(local) > max_points:
+        raise ValueError(f"more than {max_points} points to cluster")
+    if len(local) < min_points:
+        raise TooFewStations(f"{len(local)} complete stations; at least {min_points} needed")
+    local = local.sort_values("station_id", kind="stable").reset_index(drop=True)
     spark = points.sparkSession
     shared = spark.sparkContext.broadcast(local[list(cols)].to_numpy(dtype=float))
     grid = spark.createDataFrame([(k, seed + r) for k in ks for r in range(restarts)],
@@ -219,7 +246,7 @@ def fit_candidates(points: DataFrame, cols, ks, restarts: int, seed: int, max_it
     schema = "k int, seed int, inertia double, labels array<int>"
     fits = grid.groupBy("k", "seed").applyInPandas(_fit_grid(shared, max_iter, tol), schema)
     best = fits.groupBy("k").agg(F.min_by("labels", F.struct("inertia", "seed")).alias("labels"))
-    return local["station_id"].tolist(), {r["k"]: r["labels"] for r in best.collect()}
+    return local, {r["k"]: r["labels"] for r in best.collect()}
 
 
 def cluster_stations(z: DataFrame, raw: DataFrame, ks=K_CANDIDATES, restarts: int = RESTARTS,
@@ -235,22 +262,18 @@ def cluster_stations(z: DataFrame, raw: DataFrame, ks=K_CANDIDATES, restarts: in
     DataFrame has (station_id, cluster_id, cluster_label).
     """
     ks = list(ks)
-    n = z.count()
-    if n < max(ks) + 1:
-        raise TooFewStations(f"{n} complete stations; at least {max(ks) + 1} needed")
     spark = z.sparkSession
-    ids, best = fit_candidates(z, USAGE_FEATURES, ks, restarts, seed, max_iter)
-    candidates = spark.createDataFrame(
-        [(i, k, int(lab)) for k in ks for i, lab in zip(ids, best[k])],
-        "station_id string, k int, raw int")
-    points = z.join(candidates, "station_id").withColumnRenamed("raw", "cluster_id").persist()
+    local, best = fit_candidates(z, USAGE_FEATURES, ks, restarts, seed, max_iter,
+                                 min_points=max(ks) + 1)
     scored = []
     for k in ks:
-        value = silhouette_score(points.where(F.col("k") == k).drop("k")).first()[
-            "silhouette_score"]
+        matrix = local.assign(cluster_id=best[k])
+        value = silhouette_from_matrix(spark, matrix).agg(F.avg("silhouette")).first()[0]
         scored.append((value, -k, k))
     value, _, k = max(scored)
-    chosen = candidates.where(F.col("k") == k).select("station_id", "raw")
+    chosen = spark.createDataFrame(
+        [(i, int(lab)) for i, lab in zip(local["station_id"].tolist(), best[k])],
+        "station_id string, raw int")
     renumber = chosen.groupBy("raw").agg(F.min("station_id").alias("first_member"))
     # At most k rows: the renumbering window over them is tiny.
     order = renumber.select(
@@ -260,5 +283,4 @@ def cluster_stations(z: DataFrame, raw: DataFrame, ks=K_CANDIDATES, restarts: in
     labels = label_clusters(raw, assignments).persist()
     out = assignments.join(F.broadcast(labels.select("cluster_id", "cluster_label")),
                            "cluster_id").select("station_id", "cluster_id", "cluster_label")
-    points.unpersist()
     return {"k": k, "silhouette": value, "assignments": out, "labels": labels}

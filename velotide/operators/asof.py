@@ -30,10 +30,19 @@ def hourly_probes(spark, start, end) -> DataFrame:
 
 
 def nearest_snapshot(snapshots: DataFrame, probes: DataFrame,
-                     tolerance_minutes: int = DEFAULT_TOLERANCE_MINUTES) -> DataFrame:
+                     tolerance_minutes: int = DEFAULT_TOLERANCE_MINUTES,
+                     probe_range=None) -> DataFrame:
     """Per (probe_ts, station_id): the snapshot closest to the probe within the
-    tolerance on either side, bounds inclusive; the earlier wins on ties."""
+    tolerance on either side, bounds inclusive; the earlier wins on ties.
+
+    ``probe_range`` = (first, last) probe time, when known, becomes a literal
+    time filter on the snapshots so the scan skips row groups outside it.
+    """
     width = int(tolerance_minutes) * 60_000_000
+    if probe_range is not None:
+        pad = _dt.timedelta(minutes=int(tolerance_minutes))
+        lo, hi = parse_utc(probe_range[0]) - pad, parse_utc(probe_range[1]) + pad
+        snapshots = snapshots.where((F.col("ts") >= ts_literal(lo)) & (F.col("ts") <= ts_literal(hi)))
     p_us = F.unix_micros("probe_ts")
     buckets = probes.select("probe_ts").distinct().select(
         "probe_ts",
@@ -51,7 +60,8 @@ def nearest_snapshot(snapshots: DataFrame, probes: DataFrame,
 
 
 def flow_proxy(snapshots: DataFrame, windows: DataFrame,
-               tolerance_minutes: int = DEFAULT_TOLERANCE_MINUTES) -> DataFrame:
+               tolerance_minutes: int = DEFAULT_TOLERANCE_MINUTES,
+               probe_range=None) -> DataFrame:
     """Bikes at each window's start minus bikes at its end, per station.
 
     ``windows`` holds (window_start, window_end). Both edges are looked up in
@@ -60,7 +70,7 @@ def flow_proxy(snapshots: DataFrame, windows: DataFrame,
     """
     edges = (windows.select(F.col("window_start").alias("probe_ts"))
              .unionByName(windows.select(F.col("window_end").alias("probe_ts"))))
-    near = nearest_snapshot(snapshots, edges, tolerance_minutes).select(
+    near = nearest_snapshot(snapshots, edges, tolerance_minutes, probe_range).select(
         "probe_ts", "station_id", "num_bikes_available")
     start = windows.join(near.withColumnRenamed("probe_ts", "window_start")
                          .withColumnRenamed("num_bikes_available", "start_bikes"),
@@ -110,7 +120,9 @@ def live_features(spark, stations: DataFrame, snapshots: DataFrame, demand: Data
         [(name, s, e) for name, (s, e) in windows.items()],
         "lag string, window_start timestamp, window_end timestamp")
     past = snapshots.where(F.col("ts") <= ts_literal(as_of))
-    flows = flow_proxy(past, win_df.select("window_start", "window_end"), tolerance_minutes)
+    edges = [t for pair in windows.values() for t in pair]
+    flows = flow_proxy(past, win_df.select("window_start", "window_end"), tolerance_minutes,
+                       (min(edges), max(edges)))
     lags = (flows.join(F.broadcast(win_df), "window_start")
             .groupBy("station_id")
             .pivot("lag", list(windows))

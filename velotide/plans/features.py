@@ -267,7 +267,7 @@ def complete_cases(spark: SparkSession, base_dir: str, min_rows: int = 1) -> Dat
 def chronological_split(spark: SparkSession, base_dir: str,
                         test_fraction: float = 0.2) -> DataFrame:
     """Complete feature rows tagged train or test at one global time cutoff."""
-    split = ops.chronological_split(complete_cases(spark, base_dir), test_fraction)
+    split = ops.chronological_split(complete_cases(spark, base_dir, min_rows=0), test_fraction)
     return split.select("station_id", "ts", "split", "cutoff")
 
 
@@ -288,13 +288,15 @@ def nearest_snapshot(spark: SparkSession, base_dir: str,
                      start=_dt.datetime(2024, 12, 1), end=_dt.datetime(2024, 12, 31, 23)) -> DataFrame:
     """Each station's closest snapshot to every hourly probe in a range."""
     return asof.nearest_snapshot(table(spark, base_dir, "status_history"),
-                                 asof.hourly_probes(spark, start, end))
+                                 asof.hourly_probes(spark, start, end), probe_range=(start, end))
 
 
 def flow_proxy(spark: SparkSession, base_dir: str, day=_dt.datetime(2024, 12, 30)) -> DataFrame:
     """Hourly flow proxy per station over the clock hours of one day."""
+    first = _dt.datetime(day.year, day.month, day.day)
     return asof.flow_proxy(table(spark, base_dir, "status_history"),
-                           asof.clock_hour_windows(spark, day))
+                           asof.clock_hour_windows(spark, day),
+                           probe_range=(first, first + _dt.timedelta(days=1)))
 
 
 def live_features(spark: SparkSession, base_dir: str, as_of=asof.DEFAULT_AS_OF) -> DataFrame:
@@ -307,7 +309,7 @@ def live_features(spark: SparkSession, base_dir: str, as_of=asof.DEFAULT_AS_OF)
 def forecast_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per stored forecast version, model and baseline errors."""
     return ops.forecast_metrics(table(spark, base_dir, "forecast_history"),
-                                complete_cases(spark, base_dir))
+                                complete_cases(spark, base_dir, min_rows=0))
 
 
 def runs_from_metrics(metrics: DataFrame, model_name: str = FORECAST_MODEL) -> DataFrame:

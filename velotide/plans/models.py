@@ -233,7 +233,12 @@ def fit_forecaster(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF,
 
 
 def ensure_forecaster(spark: SparkSession, base_dir: str, as_of):
-    """The saved forecaster of ``as_of``'s version, trained now if missing."""
+    """The saved forecaster of ``as_of``'s version, trained now if missing.
+
+    The store is namespaced by input folder and the version encodes the
+    training cut-off, so a stored model of this version was trained on the
+    same rows.
+    """
     root = store.store_root(spark, base_dir)
     version = format_version(as_of)
     try:
@@ -246,6 +251,25 @@ def ensure_forecaster(spark: SparkSession, base_dir: str, as_of):
     return forecast.load_forecaster(spark, root, as_of)
 
 
+def forecast_run(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF,
+                 lookback_days: int | None = forecast.DEFAULT_LOOKBACK_DAYS):
+    """(test predictions, split) of the forecaster of ``as_of``'s version,
+    fitting it only when it is not stored yet."""
+    root = store.store_root(spark, base_dir)
+    version = format_version(as_of)
+    try:
+        model, found = forecast.load_forecaster(spark, root, as_of)
+    except store.NoModel:
+        found = None
+    if found != version:
+        _, predictions, split = fit_forecaster(spark, base_dir, as_of, lookback_days)
+        return predictions, split
+    complete = forecast_training_rows(spark, base_dir, as_of, lookback_days)
+    split = feature_ops.chronological_split(complete)
+    test = split.where(F.col("split") == "test").withColumnRenamed("ts", "target_ts")
+    return forecast.score(model, test, version), split
+
+
 def train_demand_forecast(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF) -> DataFrame:
     """Fit the forecast forest and predict every test hour's net flow."""
     _, predictions, _ = fit_forecaster(spark, base_dir, as_of)
@@ -290,7 +314,7 @@ def daily_model_training(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF) ->
     if not gate["ready"]:
         raise NotReady(f"upstream data not ready at {as_of}: {gate.asDict()}")
     version = gate["model_version"]
-    _, predictions, split = fit_forecaster(spark, base_dir, as_of)
+    predictions, split = forecast_run(spark, base_dir, as_of)
     test = split.where(F.col("split") == "test").select(
         "station_id", "ts", "net_flow", "lag_168h")
     metrics = feature_ops.forecast_metrics(predictions, test)

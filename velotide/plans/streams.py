@@ -15,8 +15,8 @@ from velotide.models import store
 from velotide.plans.common import hourly_demand, stations, table
 from velotide.streaming.ingest import run_live_demand_forecast, run_live_status_ingest
 
-# The forecaster used by the live stream is trained on data up to this time,
-# before the first landed poll.
+# When no stored forecaster predates the landed polls, the live stream first
+# trains one on data up to this time, before the first landed poll.
 LIVE_MODEL_AS_OF = _dt.datetime(2024, 12, 29)
 
 
@@ -34,8 +34,16 @@ def live_status_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def live_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream status polls and forecast each station's next hour per batch."""
+    from pyspark.sql import functions as F
+
+    from velotide.models import forecast
     from velotide.plans.models import ensure_forecaster
-    ensure_forecaster(spark, base_dir, LIVE_MODEL_AS_OF)
+    root = store.store_root(spark, base_dir)
+    last_poll = table(spark, base_dir, "status_polls").agg(F.max("fetched_at")).first()[0]
+    try:
+        forecast.load_forecaster(spark, root, last_poll or LIVE_MODEL_AS_OF)
+    except store.NoModel:
+        ensure_forecaster(spark, base_dir, LIVE_MODEL_AS_OF)
     return run_live_demand_forecast(
         spark, base_dir, stations(spark, base_dir), table(spark, base_dir, "status_history"),
         hourly_demand(spark, base_dir), store.store_root(spark, base_dir),
