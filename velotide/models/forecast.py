@@ -27,7 +27,7 @@ class EmptySplit(ValueError):
 
 
 def forest_pipeline(num_trees: int = 200, max_depth: int = 12, seed: int = 0,
-                    max_bins: int = 32, max_memory_mb: int = 1024):
+                    max_bins: int = 32, max_memory_mb: int = 1024, cache_node_ids: bool = True):
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import RandomForestRegressor
@@ -35,7 +35,7 @@ def forest_pipeline(num_trees: int = 200, max_depth: int = 12, seed: int = 0,
     forest = RandomForestRegressor(
         featuresCol="features", labelCol="label", predictionCol="prediction",
         numTrees=num_trees, maxDepth=max_depth, seed=seed, featureSubsetStrategy="all",
-        maxBins=max_bins, maxMemoryInMB=max_memory_mb)
+        maxBins=max_bins, maxMemoryInMB=max_memory_mb, cacheNodeIds=cache_node_ids)
     return Pipeline(stages=[assembler, forest])
 
 

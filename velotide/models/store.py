@@ -81,3 +81,22 @@ def latest_version(spark: SparkSession, root: str, model_name: str, as_of=None)
         raise NoModel(f"no saved {model_name} model" +
                       (f" trained on data up to {as_of}" if as_of is not None else ""))
     return best["m"].asDict()
+
+
+RUNS_SCHEMA = ("model_name string, run_ts timestamp, metric_name string, metric_value double, "
+               "baseline_metric_value double")
+
+
+def log_runs(root: str, runs: DataFrame) -> None:
+    """Append run-metric rows to the store's run log (``<store>/_runs``)."""
+    runs.select("model_name", "run_ts", "metric_name", "metric_value",
+                "baseline_metric_value").write.mode("append").parquet(f"{root}/_runs")
+
+
+def run_log(spark: SparkSession, root: str) -> DataFrame:
+    """The run log as a table: the last logged row per (model, run, metric)."""
+    try:
+        logged = spark.read.schema(RUNS_SCHEMA).parquet(f"{root}/_runs")
+    except Exception:
+        return spark.createDataFrame([], RUNS_SCHEMA)
+    return logged.dropDuplicates(["model_name", "run_ts", "metric_name"])

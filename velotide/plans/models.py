@@ -201,6 +201,7 @@ def daily_station_clustering(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF
     stats.write.mode("overwrite").parquet(f"{path}/scaler")
     result["labels"].write.mode("overwrite").parquet(f"{path}/centres")
     store.register(spark, root, CLUSTER_MODEL, version, as_of)
+    store.log_runs(root, clustering_run_rows(spark, result["silhouette"], as_of))
     batch = result["assignments"].select(
         "station_id", "cluster_id", "cluster_label", F.lit(version).alias("model_version"),
         ts_literal(parse_utc(as_of)).alias("computed_at"))
@@ -270,9 +271,19 @@ def forecast_run(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF,
     return forecast.score(model, test, version), split
 
 
+def _forecast_runs(predictions: DataFrame, split: DataFrame, as_of) -> DataFrame:
+    test = split.where(F.col("split") == "test").select(
+        "station_id", "ts", "net_flow", "lag_168h")
+    metrics = feature_ops.forecast_metrics(predictions, test)
+    return runs_from_metrics(metrics).withColumn("run_ts", ts_literal(parse_utc(as_of)))
+
+
 def train_demand_forecast(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF) -> DataFrame:
-    """Fit the forecast forest and predict every test hour's net flow."""
-    _, predictions, _ = fit_forecaster(spark, base_dir, as_of)
+    """Fit the forecast forest, log its errors beside the baseline's, and
+    predict every test hour's net flow."""
+    _, predictions, split = fit_forecaster(spark, base_dir, as_of)
+    predictions = predictions.persist()
+    store.log_runs(store.store_root(spark, base_dir), _forecast_runs(predictions, split, as_of))
     return predictions.select("station_id", "target_ts", "predicted_value", "model_version")
 
 
@@ -315,13 +326,11 @@ def daily_model_training(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF) ->
         raise NotReady(f"upstream data not ready at {as_of}: {gate.asDict()}")
     version = gate["model_version"]
     predictions, split = forecast_run(spark, base_dir, as_of)
-    test = split.where(F.col("split") == "test").select(
-        "station_id", "ts", "net_flow", "lag_168h")
-    metrics = feature_ops.forecast_metrics(predictions, test)
-    runs = runs_from_metrics(metrics).withColumn("run_ts", ts_literal(parse_utc(as_of)))
+    runs = _forecast_runs(predictions, split, as_of)
     daily_anomaly_scoring(spark, base_dir, as_of)
     result, _ = _cluster(spark, base_dir)
     runs = runs.unionByName(clustering_run_rows(spark, result["silhouette"], as_of))
-    log = upsert(spark.createDataFrame([], MODEL_RUNS), runs, RUN_KEY)
+    log = upsert(spark.createDataFrame([], MODEL_RUNS), runs, RUN_KEY).persist()
+    store.log_runs(store.store_root(spark, base_dir), log)
     return log.withColumn("model_version", F.lit(version))
 
