@@ -132,7 +132,9 @@ def _fit_and_score(rows: DataFrame, num_trees: int = 200):
 
 def isolation_forest_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Isolation-forest decision per complete anomaly feature row."""
-    _, _, scored = _fit_and_score(complete_anomaly_rows(spark, base_dir))
+    # The fit reads its rows three times (count, per-tree sample, scoring).
+    rows = complete_anomaly_rows(spark, base_dir).persist()
+    _, _, scored = _fit_and_score(rows)
     return scored.select("station_id", "ts", "decision", "is_outlier")
 
 
