@@ -81,3 +81,29 @@ def test_flow_proxy_and_live_features_fallback(spark):
     assert (row["hour"], row["day_of_week"], row["is_weekend"]) == (15, 2, 0)
     assert row["hist_avg_hour_dow"] == 15.0 and row["lag_1h"] == 7.0
     assert row["lag_24h"] == 15.0 and row["lag_168h"] == 15.0
+
+
+def test_hot_code_counts_match_brute_force(spark):
+    # One hub code carries a third of all endpoints (made-up trips).
+    rng = random.Random(11)
+    codes = ["A", "B", None, "Z"]
+    rows = []
+    for i in range(3000):
+        start = T0 + dt.timedelta(minutes=rng.randrange(0, 3 * 24 * 60))
+        end = start + dt.timedelta(minutes=rng.randrange(-5, 90))
+        s_code = "A" if i % 3 == 0 else rng.choice(codes)
+        rows.append((f"r{i}", None, start, end, s_code, rng.choice(codes), None))
+    trips = _trips(spark, rows)
+    got = {(r["station_id"], r["date"], r["hour"]): (r["departures"], r["arrivals"])
+           for r in demand.hourly_station_demand(trips, _stations(spark), T0,
+                                                 T0 + dt.timedelta(days=2)).collect()}
+    want = {}
+    owners = {"A": ["sa"], "B": ["sb", "sb2"]}
+    for _, _, start, end, s_code, e_code, _ in rows:
+        for code, ts, side in ((s_code, start, 0), (e_code, end, 1)):
+            if code in owners and T0 <= ts < T0 + dt.timedelta(days=2):
+                for sid in owners[code]:
+                    key = (sid, ts.date(), ts.hour)
+                    dep, arr = want.get(key, (0, 0))
+                    want[key] = (dep + (side == 0), arr + (side == 1))
+    assert got == want
