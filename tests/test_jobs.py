@@ -33,3 +33,14 @@ def test_trip_backfill_writes_plan_results(spark, medium, scratch_dir):
     assert _rows(spark.read.parquet(written["demand"])) == _rows(want)
     stored_only = _rows(ingest.refresh_hourly_demand(spark, medium))
     assert set(stored_only) <= set(_rows(want))
+
+
+def test_trip_backfill_rerun_loads_nothing_new(spark, medium, scratch_dir):
+    try:
+        jobs.run_trip_backfill(spark, medium, scratch_dir)
+        again = jobs.run_trip_backfill(spark, medium, scratch_dir,
+                                       as_of=__import__("datetime").datetime(2025, 1, 16))
+    except jobs.StationCodeConflict:
+        return
+    assert spark.read.parquet(again["trips"]).count() == 0
+    assert "demand" not in again

@@ -22,7 +22,7 @@ from velotide.operators import ledger, stations as station_ops
 from velotide.operators.demand import hourly_station_demand
 from velotide.operators.trips import trip_station_codes
 from velotide.plans.common import stations, table, valid_records
-from velotide.plans.ingest import historical_backfill_trips, loading_months
+from velotide.plans.ingest import historical_backfill_trips
 from velotide.sources import archives
 
 
@@ -30,6 +30,17 @@ class StationCodeConflict(RuntimeError):
     """Raised when a station code is held by more than one station."""
 
 
+def latest_output(spark: SparkSession, out_dir: str, name: str, schema) -> DataFrame | None:
+    """The newest ``run=<version>`` of an output table, or None if never written."""
+    try:
+        runs = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")
+    except Exception:
+        return None
+    newest = runs.agg(F.max("run").alias("run"))
+    return runs.join(F.broadcast(newest), "run", "left_semi").select(
+        *[f.name for f in schema.fields])
+
+
 def _write(df: DataFrame, out_dir: str, name: str, version: str) -> str:
     path = f"{out_dir.rstrip('/')}/{name}/run={version}"
     df.write.mode("overwrite").parquet(path)
@@ -39,13 +50,22 @@ def _write(df: DataFrame, out_dir: str, name: str, version: str) -> str:
 def run_trip_backfill(spark: SparkSession, base_dir: str, out_dir: str,
                       as_of=ledger.DEFAULT_AS_OF,
                       lookback: int = ledger.DEFAULT_LOOKBACK) -> dict:
-    """Load every missing month's valid archives; returns the written paths."""
+    """Load every missing month's valid archives; returns the written paths.
+
+    The ledger is read from this job's newest written ledger when there is
+    one, so a rerun loads only the months still missing.
+    """
+    from velotide.schemas import LOADED_MONTHS
     version = format_version(as_of)
     written = {}
+    loaded = (latest_output(spark, out_dir, "loaded_months", LOADED_MONTHS)
+              or table(spark, base_dir, "loaded_months"))
     members = table(spark, base_dir, "archive_members")
     written["quarantine"] = _write(archives.invalid_archives(members), out_dir,
                                    "quarantined_archives", version)
-    months = loading_months(spark, base_dir, as_of, lookback).persist()
+    months = ledger.loadable_months(
+        ledger.missing_months(spark, table(spark, base_dir, "archive_keys"), loaded, as_of,
+                              lookback), members).persist()
     records = valid_records(spark, base_dir)
     placeholders = station_ops.register_legacy_stations(
         stations(spark, base_dir), trip_station_codes(records), as_of)
@@ -54,7 +74,7 @@ def run_trip_backfill(spark: SparkSession, base_dir: str, out_dir: str,
         spark.read.parquet(written["stations"]))
     duplicates = (all_stations.where(F.col("short_name").isNotNull()).groupBy("short_name")
                   .count().where(F.col("count") > 1).limit(1).collect())
-    new_trips = historical_backfill_trips(records, months, table(spark, base_dir, "loaded_months"))
+    new_trips = historical_backfill_trips(records, months, loaded)
     written["trips"] = _write(new_trips, out_dir, "trips", version)
     if duplicates:
         raise StationCodeConflict(
@@ -65,8 +85,7 @@ def run_trip_backfill(spark: SparkSession, base_dir: str, out_dir: str,
         demand = hourly_station_demand(trips_from_records(records), all_stations,
                                        span["start"], span["end"])
         written["demand"] = _write(demand, out_dir, "hourly_station_demand", version)
-    ledger_rows = ledger.record_loaded_months(table(spark, base_dir, "loaded_months"), months,
-                                              records, as_of)
+    ledger_rows = ledger.record_loaded_months(loaded, months, records, as_of)
     written["ledger"] = _write(ledger_rows, out_dir, "loaded_months", version)
     months.unpersist()
     return written
@@ -80,9 +99,12 @@ def run_daily_training(spark: SparkSession, base_dir: str, out_dir: str, as_of=N
     version = format_version(as_of)
     written = {"runs": _write(models.daily_model_training(spark, base_dir, as_of), out_dir,
                               "model_runs", version)}
+    from velotide.operators.outputs import upsert_predictions
     predictions, _ = models.forecast_run(spark, base_dir, as_of)
+    batch = predictions.select("station_id", "target_ts", "predicted_value", "model_version",
+                               F.lit(as_of).cast("timestamp").alias("generated_at"))
     written["predictions"] = _write(
-        predictions.withColumn("generated_at", F.lit(as_of).cast("timestamp")), out_dir,
+        upsert_predictions(table(spark, base_dir, "forecast_history"), batch), out_dir,
         "model_predictions", version)
     written["flags"] = _write(models.daily_anomaly_scoring(spark, base_dir, as_of), out_dir,
                               "anomaly_flags", version)
