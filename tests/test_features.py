@@ -70,3 +70,15 @@ def test_anomaly_features_with_zero_capacity(spark):
     assert [r["rate_of_change"] for r in out] == [None, 2, 2]
     assert [r["hist_avg_hour_dow"] for r in out] == [None, 5.0, 6.0]
     assert out[2]["deviation_from_hist_avg"] == 3.0
+
+
+def test_future_rows_do_not_change_earlier_features(spark):
+    base = _dense(spark, days=9)
+    changed = base.withColumn("net_flow", F.when(F.col("date") >= dt.date(2024, 1, 8),
+                                                 F.col("net_flow") * 7 - 3)
+                              .otherwise(F.col("net_flow")))
+    cut = dt.datetime(2024, 1, 8)
+
+    def early(df):
+        return sorted(tuple(r) for r in ops.demand_features(df).where(F.col("ts") < cut).collect())
+    assert early(base) == early(changed)
