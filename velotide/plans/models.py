@@ -220,9 +220,13 @@ def clustering_run_rows(spark, silhouette_value: float, as_of) -> DataFrame:
 
 def forecast_training_rows(spark: SparkSession, base_dir: str, as_of,
                            lookback_days: int | None = forecast.DEFAULT_LOOKBACK_DAYS):
+    """Complete feature rows of the lookback window, cached: the row-count
+    guard, the split cutoff and the forest fit all read them."""
     rows = feature_ops.demand_with_capacity(hourly_demand(spark, base_dir),
                                             stations(spark, base_dir), as_of, lookback_days)
-    return feature_ops.complete_cases(feature_ops.demand_features(rows))
+    complete = feature_ops.demand_features(rows).na.drop(
+        subset=feature_ops.FORECAST_FEATURES + [feature_ops.TARGET]).persist()
+    return feature_ops.complete_cases(complete)
 
 
 def fit_forecaster(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF,
@@ -236,7 +240,8 @@ def fit_forecaster(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF,
 
 
 def ensure_forecaster(spark: SparkSession, base_dir: str, as_of):
-    """The saved forecaster of ``as_of``'s version, trained now if missing.
+    """(model, version) of the saved forecaster of ``as_of``'s version,
+    trained now (and returned without a reload) if missing.
 
     The store is namespaced by input folder and the version encodes the
     training cut-off, so a stored model of this version was trained on the
@@ -245,13 +250,25 @@ def ensure_forecaster(spark: SparkSession, base_dir: str, as_of):
     root = store.store_root(spark, base_dir)
     version = format_version(as_of)
     try:
-        model, found = forecast.load_forecaster(spark, root, as_of)
-        if found == version:
-            return model, found
+        entry = store.latest_version(spark, root, forecast.MODEL_NAME, as_of)
+        if entry["model_version"] == version:
+            from pyspark.ml import PipelineModel
+            return PipelineModel.load(entry["path"]), version
     except store.NoModel:
         pass
-    fit_forecaster(spark, base_dir, as_of)
-    return forecast.load_forecaster(spark, root, as_of)
+    model, _, _ = fit_forecaster(spark, base_dir, as_of)
+    return model, version
+
+
+def newest_forecaster(spark: SparkSession, base_dir: str, as_of, known=None):
+    """The newest stored forecaster trained up to ``as_of``; ``known`` is a
+    (model, version) already in memory, used when it is that newest one."""
+    entry = store.latest_version(spark, store.store_root(spark, base_dir), forecast.MODEL_NAME,
+                                 as_of)
+    if known is not None and known[1] == entry["model_version"]:
+        return known
+    from pyspark.ml import PipelineModel
+    return PipelineModel.load(entry["path"]), entry["model_version"]
 
 
 def forecast_run(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF,
@@ -261,12 +278,14 @@ def forecast_run(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF,
     root = store.store_root(spark, base_dir)
     version = format_version(as_of)
     try:
-        model, found = forecast.load_forecaster(spark, root, as_of)
+        found = store.latest_version(spark, root, forecast.MODEL_NAME, as_of)
     except store.NoModel:
         found = None
-    if found != version:
+    if found is None or found["model_version"] != version:
         _, predictions, split = fit_forecaster(spark, base_dir, as_of, lookback_days)
         return predictions, split
+    from pyspark.ml import PipelineModel
+    model = PipelineModel.load(found["path"])
     complete = forecast_training_rows(spark, base_dir, as_of, lookback_days)
     split = feature_ops.chronological_split(complete)
     test = split.where(F.col("split") == "test").withColumnRenamed("ts", "target_ts")
@@ -296,8 +315,8 @@ def predict_live(spark: SparkSession, base_dir: str, as_of=asof.DEFAULT_AS_OF,
                  model_as_of=LIVE_MODEL_AS_OF) -> DataFrame:
     """Score every station's next-hour features with the newest forecaster
     trained on data up to ``as_of`` (trained at ``model_as_of`` if missing)."""
-    ensure_forecaster(spark, base_dir, model_as_of)
-    model, version = forecast.load_forecaster(spark, store.store_root(spark, base_dir), as_of)
+    known = ensure_forecaster(spark, base_dir, model_as_of)
+    model, version = newest_forecaster(spark, base_dir, as_of, known)
     features = asof.live_features(spark, stations(spark, base_dir),
                                   table(spark, base_dir, "status_history"),
                                   hourly_demand(spark, base_dir), as_of)

@@ -41,7 +41,7 @@ def live_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     root = store.store_root(spark, base_dir)
     last_poll = table(spark, base_dir, "status_polls").agg(F.max("fetched_at")).first()[0]
     try:
-        forecast.load_forecaster(spark, root, last_poll or LIVE_MODEL_AS_OF)
+        store.latest_version(spark, root, forecast.MODEL_NAME, last_poll or LIVE_MODEL_AS_OF)
     except store.NoModel:
         ensure_forecaster(spark, base_dir, LIVE_MODEL_AS_OF)
     return run_live_demand_forecast(

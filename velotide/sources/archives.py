@@ -208,13 +208,16 @@ def _zip_directory(batches):
 
 
 def read_zip_archives(spark: SparkSession, paths: list[str] | str,
-                      partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+                      partitions: int | None = None,
+                      source_tz: str = "UTC") -> tuple[DataFrame, DataFrame]:
     """Unpack landed zip archives into (archive_members, trip_rows) DataFrames.
 
     Only file paths travel through the plan; each task opens its zip on the
     executor and streams members out in bounded Arrow batches, so an archive
     is never held whole in memory. Zips do not split, so records are
-    repartitioned afterwards to spread the parsing work.
+    repartitioned afterwards to spread the parsing work. Trip times carry no
+    zone in the files; ``source_tz`` names the zone they were written in and
+    they are stored as UTC.
     """
     listing = spark.read.format("binaryFile").load(paths).select("path")
     listing = listing.repartition(partitions or spark.sparkContext.defaultParallelism, "path")
@@ -235,6 +238,8 @@ def read_zip_archives(spark: SparkSession, paths: list[str] | str,
         value = F.when(raw.isin(NULL_TOKENS), F.lit(None)).otherwise(raw)
         if name in ("started_at", "ended_at"):
             value = F.to_timestamp(value)
+            if source_tz != "UTC":
+                value = F.to_utc_timestamp(value, source_tz)
         elif name.endswith(("_lat", "_lng")):
             value = value.cast("double")
         cols.append(value.alias(name))
