@@ -360,8 +360,17 @@ def append_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def new_snapshot_rows(stored: DataFrame, status_polls: DataFrame) -> DataFrame:
     """First write wins: the earliest poll by (fetched_at, poll_id), then the
-    lowest position, supplies a key's row; stored keys are never changed."""
+    lowest position, supplies a key's row; stored keys are never changed.
+
+    Only stored keys inside the batch's time range can collide, so the
+    stored side is bounded by two literal times read from a one-row
+    aggregate of the batch, which lets the scan skip the rest of history.
+    """
     batch = feeds.accepted_snapshots(status_polls)
+    span = batch.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+    if span["lo"] is not None:
+        stored = stored.where((F.col("ts") >= F.lit(span["lo"]).cast("timestamp"))
+                              & (F.col("ts") <= F.lit(span["hi"]).cast("timestamp")))
     return new_rows(stored, batch, SNAPSHOT_KEY, ["fetched_at", "poll_id", "pos"]).select(
         *SNAPSHOT_COLUMNS)
 

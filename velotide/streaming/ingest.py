@@ -8,7 +8,8 @@ landing folder; each stream reads the files of one feed with a declared schema
 - ``stations/version=<n>``: the whole station dimension after batch n (it is
   small); readers take the greatest version. Rewriting a version is
   idempotent, so a retried batch leaves the same table.
-- ``snapshots``: append-only; a batch appends only keys not stored yet, so a
+- ``snapshots_appended``: append-only rows beside the stored history (read in
+  place, never copied); a batch appends only keys not stored yet, so a
   retried or replayed batch appends nothing.
 - ``predictions``: append-only log of forecast upserts; the table is the last
   logged row per (station_id, target_ts, model_version).
@@ -80,24 +81,39 @@ class StationStore:
 
 
 class SnapshotStore:
-    """Append-only snapshot table; first write wins per (station_id, ts)."""
+    """The stored snapshot history plus an append-only folder of new rows.
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    The history is read in place, never copied; first write wins per
+    (station_id, ts). A batch's anti join reads only stored keys inside the
+    batch's own time range (two literal bounds from a one-row aggregate), so
+    the history scan is pruned to the row groups, or date partitions, that
+    can hold a duplicate.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, stored: DataFrame):
         self.spark = spark
-        self.path = f"{state_dir}/snapshots"
+        self.stored = stored.select(*SNAPSHOT_COLUMNS)
+        self.path = f"{state_dir}/snapshots_appended"
 
-    def seed(self, snapshots: DataFrame) -> None:
+    def appended(self) -> DataFrame:
         if not _exists(self.spark, self.path, SNAPSHOTS):
-            snapshots.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(self.path)
+            return self.spark.createDataFrame([], SNAPSHOTS)
+        return self.spark.read.schema(SNAPSHOTS).parquet(self.path)
 
     def current(self) -> DataFrame:
-        return self.spark.read.schema(SNAPSHOTS).parquet(self.path)
+        return self.stored.unionByName(self.appended())
 
     def append_batch(self, polls: DataFrame) -> DataFrame:
         """Append accepted polls' new keys; returns the poll verdicts."""
-        fresh = new_rows(self.current(), feeds.accepted_snapshots(polls), SNAPSHOT_KEY,
-                         ["fetched_at", "poll_id", "pos"]).select(*SNAPSHOT_COLUMNS)
-        fresh.write.mode("append").parquet(self.path)
+        batch = feeds.accepted_snapshots(polls).persist()
+        span = batch.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+        if span["lo"] is not None:
+            lo = F.lit(span["lo"]).cast("timestamp")
+            hi = F.lit(span["hi"]).cast("timestamp")
+            known = self.current().where((F.col("ts") >= lo) & (F.col("ts") <= hi))
+            fresh = new_rows(known, batch, SNAPSHOT_KEY, ["fetched_at", "poll_id", "pos"])
+            fresh.select(*SNAPSHOT_COLUMNS).write.mode("append").parquet(self.path)
+        batch.unpersist()
         return feeds.validate_feed(polls)
 
 
@@ -130,9 +146,8 @@ def run_live_status_ingest(spark: SparkSession, landing_dir: str, stored_station
     reason under ``<state>/rejected_polls`` and write no snapshots.
     """
     stations = StationStore(spark, state_dir)
-    snapshots = SnapshotStore(spark, state_dir)
+    snapshots = SnapshotStore(spark, state_dir, stored_snapshots)
     stations.seed(stored_stations)
-    snapshots.seed(stored_snapshots)
 
     def info_batch(df: DataFrame, batch_id: int) -> None:
         stations.merge_batch(df, batch_id)
@@ -169,8 +184,7 @@ def run_live_demand_forecast(spark: SparkSession, landing_dir: str, stations: Da
     from velotide.models import forecast
     from velotide.operators.asof import live_features
 
-    snapshots = SnapshotStore(spark, state_dir)
-    snapshots.seed(stored_snapshots)
+    snapshots = SnapshotStore(spark, state_dir, stored_snapshots)
     log = PredictionLog(spark, state_dir)
 
     def status_batch(df: DataFrame, batch_id: int) -> None:
