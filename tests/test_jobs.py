@@ -30,7 +30,9 @@ def test_trip_backfill_writes_plan_results(spark, medium, scratch_dir):
     want = hourly_station_demand(trips(spark, medium),
                                  stations(spark, medium).unionByName(placeholders),
                                  "2024-02-01", "2025-01-01")
-    assert _rows(spark.read.parquet(written["demand"])) == _rows(want)
+    from velotide.schemas import HOURLY_DEMAND
+    from velotide.sources.store import read_or_empty
+    assert _rows(read_or_empty(spark, written["demand"], HOURLY_DEMAND)) == _rows(want)
     stored_only = _rows(ingest.refresh_hourly_demand(spark, medium))
     assert set(stored_only) <= set(_rows(want))
 
@@ -44,3 +46,22 @@ def test_trip_backfill_rerun_loads_nothing_new(spark, medium, scratch_dir):
         return
     assert spark.read.parquet(again["trips"]).count() == 0
     assert "demand" not in again
+
+
+def test_daily_training_merges_only_its_partitions(spark, medium, scratch_dir):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    first = jobs.run_daily_training(spark, medium, scratch_dir)
+    assert first["model_predictions"] == 1 and first["station_clusters"] == 1
+    preds = spark.read.parquet(scratch_dir + "/model_predictions")
+    assert preds.select("model_version").distinct().count() == 1
+    n = preds.count()
+    again = jobs.run_daily_training(spark, medium, scratch_dir)
+    assert again["model_predictions"] == 1
+    assert spark.read.parquet(scratch_dir + "/model_predictions").count() == n
+    runs = spark.read.parquet(scratch_dir + "/model_runs")
+    names = {r["metric_name"] for r in runs.collect()}
+    assert names == {"mae", "rmse", "silhouette_score"}
+    assert runs.where(F.col("metric_name") == "silhouette_score").first()[
+        "baseline_metric_value"] is None
+    assert runs.where(F.col("run_ts") == dt.datetime(2025, 1, 1)).count() == 3

@@ -5,6 +5,10 @@ Parquet folders, each written once per run under ``run=<version>`` so a plan
 never overwrites files it is still reading. A rerun of the same version
 rewrites the same folders and yields the same tables.
 
+Tables keyed by model version (forecasts, flags, clusters) and hourly demand
+(by date) are merged with ``velotide.sources.store.merge_into``, which
+rewrites only the partitions a batch touches.
+
 ``run_trip_backfill`` writes in the order that keeps the ledger honest:
 placeholder stations, then new trips, then the refreshed hourly demand, and
 the ledger rows last, so a failed run leaves its months missing and the next
@@ -82,9 +86,17 @@ def run_trip_backfill(spark: SparkSession, base_dir: str, out_dir: str,
     span = ledger.refresh_range(months).first()
     if span["start"] is not None:
         from velotide.operators.trips import trips_from_records
+        from velotide.models.store import shared_root
+        from velotide.schemas import HOURLY_DEMAND
+        from velotide.sources.store import merge_into
         demand = hourly_station_demand(trips_from_records(records), all_stations,
                                        span["start"], span["end"])
-        written["demand"] = _write(demand, out_dir, "hourly_station_demand", version)
+        # Upsert by date partition: refreshed hours overwrite, stored hours
+        # outside the range (or now idle) are kept.
+        target = f"{out_dir.rstrip('/')}/hourly_station_demand"
+        merge_into(spark, target, demand, ["station_id", "date", "hour"], ["date"],
+                   shared_root(spark), HOURLY_DEMAND)
+        written["demand"] = target
     ledger_rows = ledger.record_loaded_months(loaded, months, records, as_of)
     written["ledger"] = _write(ledger_rows, out_dir, "loaded_months", version)
     months.unpersist()
@@ -92,22 +104,32 @@ def run_trip_backfill(spark: SparkSession, base_dir: str, out_dir: str,
 
 
 def run_daily_training(spark: SparkSession, base_dir: str, out_dir: str, as_of=None) -> dict:
-    """Gate, fit and score the three models under one version, and write the
-    forecasts, flags, clusters and run log; returns the written paths."""
+    """Gate, fit and score the three models under one version, and merge the
+    run's forecasts, flags, clusters and metrics into the partitioned tables
+    under ``out_dir`` (only the run's partitions are rewritten).
+
+    Returns the number of partitions rewritten per table.
+    """
+    from velotide.models.store import shared_root
+    from velotide.operators.outputs import CLUSTER_KEY, FLAG_KEY, PREDICTION_KEY, RUN_KEY
     from velotide.plans import models
+    from velotide.schemas import CLUSTERS, FLAGS, MODEL_RUNS, PREDICTIONS
+    from velotide.sources.store import merge_into
     as_of = as_of or models.RUN_AS_OF
-    version = format_version(as_of)
-    written = {"runs": _write(models.daily_model_training(spark, base_dir, as_of), out_dir,
-                              "model_runs", version)}
-    from velotide.operators.outputs import upsert_predictions
-    predictions, _ = models.forecast_run(spark, base_dir, as_of)
-    batch = predictions.select("station_id", "target_ts", "predicted_value", "model_version",
+    staging = shared_root(spark)
+    out = out_dir.rstrip("/")
+    run = models.training_run(spark, base_dir, as_of)
+    written = {"model_runs": merge_into(spark, f"{out}/model_runs", run["runs"], RUN_KEY,
+                                        ["model_name"], staging, MODEL_RUNS)}
+    batch = run["predictions"].select("station_id", "target_ts", "predicted_value", "model_version",
                                F.lit(as_of).cast("timestamp").alias("generated_at"))
-    written["predictions"] = _write(
-        upsert_predictions(table(spark, base_dir, "forecast_history"), batch), out_dir,
-        "model_predictions", version)
-    written["flags"] = _write(models.daily_anomaly_scoring(spark, base_dir, as_of), out_dir,
-                              "anomaly_flags", version)
-    written["clusters"] = _write(models.daily_station_clustering(spark, base_dir, as_of),
-                                 out_dir, "station_clusters", version)
+    written["model_predictions"] = merge_into(spark, f"{out}/model_predictions", batch,
+                                              PREDICTION_KEY, ["model_version"], staging,
+                                              PREDICTIONS)
+    written["anomaly_flags"] = merge_into(spark, f"{out}/anomaly_flags",
+                                          run["flags"],
+                                          FLAG_KEY, ["model_version"], staging, FLAGS)
+    written["station_clusters"] = merge_into(spark, f"{out}/station_clusters",
+                                             run["clusters"],
+                                             CLUSTER_KEY, ["model_version"], staging, CLUSTERS)
     return written

@@ -138,10 +138,10 @@ def isolation_forest_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("station_id", "ts", "decision", "is_outlier")
 
 
-def daily_anomaly_scoring(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF,
-                          lookback_days: int = 30) -> DataFrame:
-    """Daily job: fit and score the forest, save it under the run version, and
-    return the flag table after upserting the run's flags."""
+def anomaly_flag_batch(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF,
+                       lookback_days: int = 30) -> DataFrame:
+    """Fit and score the forest, save it under the run version, and return
+    the run's flags (no metrics are logged for this model)."""
     version = format_version(as_of)
     rows = complete_anomaly_rows(spark, base_dir, as_of, lookback_days).persist()
     trees, m, scored = _fit_and_score(rows)
@@ -149,7 +149,13 @@ def daily_anomaly_scoring(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF,
     trees.withColumn("m", F.lit(m)).write.mode("overwrite").parquet(
         store.model_path(root, ANOMALY_MODEL, version))
     store.register(spark, root, ANOMALY_MODEL, version, as_of)
-    flags = isolation.flags_from_scores(scored, version)
+    return isolation.flags_from_scores(scored, version)
+
+
+def daily_anomaly_scoring(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF,
+                          lookback_days: int = 30) -> DataFrame:
+    """Daily job: the flag table after upserting the run's flags."""
+    flags = anomaly_flag_batch(spark, base_dir, as_of, lookback_days)
     return upsert(table(spark, base_dir, "risk_flags"), flags, FLAG_KEY)
 
 
@@ -193,9 +199,9 @@ def cluster_stations(spark: SparkSession, base_dir: str,
     return result["assignments"].withColumn("model_version", F.lit(model_version))
 
 
-def daily_station_clustering(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF) -> DataFrame:
-    """Daily job: cluster, save scaler statistics, centres and labels under the
-    run version, and return the cluster table after the upsert."""
+def cluster_batch(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF) -> DataFrame:
+    """Cluster, save scaler statistics, centres and labels under the run
+    version, log the silhouette, and return the run's cluster rows."""
     version = format_version(as_of)
     result, stats = _cluster(spark, base_dir)
     root = store.store_root(spark, base_dir)
@@ -204,9 +210,14 @@ def daily_station_clustering(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF
     result["labels"].write.mode("overwrite").parquet(f"{path}/centres")
     store.register(spark, root, CLUSTER_MODEL, version, as_of)
     store.log_runs(root, clustering_run_rows(spark, result["silhouette"], as_of))
-    batch = result["assignments"].select(
+    return result["assignments"].select(
         "station_id", "cluster_id", "cluster_label", F.lit(version).alias("model_version"),
         ts_literal(parse_utc(as_of)).alias("computed_at"))
+
+
+def daily_station_clustering(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF) -> DataFrame:
+    """Daily job: the cluster table after upserting the run's clusters."""
+    batch = cluster_batch(spark, base_dir, as_of)
     return upsert(table(spark, base_dir, "station_groups"), batch, CLUSTER_KEY)
 
 
@@ -336,9 +347,11 @@ def versioned_models(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF) -> Dat
                         & (F.col("model_version") == loaded)))
 
 
-def daily_model_training(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF) -> DataFrame:
-    """Daily job: readiness gate, then the forecast, anomaly flags and clusters
-    under one version; returns the run-log rows written by this run."""
+def training_run(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF) -> dict:
+    """Readiness gate, then the forecast, anomaly flags and clusters under one
+    version. Returns the run's batches: ``predictions`` (test hours),
+    ``flags``, ``clusters`` and ``runs`` (metrics, also appended to the model
+    store's run log), plus ``version``."""
     from velotide.operators.quality import NotReady, upstream_readiness
     from velotide.plans.common import trips
     gate = upstream_readiness(table(spark, base_dir, "status_history"), trips(spark, base_dir),
@@ -347,11 +360,21 @@ def daily_model_training(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF) ->
         raise NotReady(f"upstream data not ready at {as_of}: {gate.asDict()}")
     version = gate["model_version"]
     predictions, split = forecast_run(spark, base_dir, as_of)
+    predictions = predictions.persist()
     runs = _forecast_runs(predictions, split, as_of)
-    daily_anomaly_scoring(spark, base_dir, as_of)
-    result, _ = _cluster(spark, base_dir)
-    runs = runs.unionByName(clustering_run_rows(spark, result["silhouette"], as_of))
-    log = upsert(spark.createDataFrame([], MODEL_RUNS), runs, RUN_KEY).persist()
-    store.log_runs(store.store_root(spark, base_dir), log)
-    return log.withColumn("model_version", F.lit(version))
+    flags = anomaly_flag_batch(spark, base_dir, as_of).persist()
+    clusters = cluster_batch(spark, base_dir, as_of).persist()
+    silhouette_rows = store.run_log(spark, store.store_root(spark, base_dir)).where(
+        (F.col("model_name") == CLUSTER_MODEL) & (F.col("run_ts") == ts_literal(parse_utc(as_of))))
+    log = upsert(spark.createDataFrame([], MODEL_RUNS), runs.unionByName(silhouette_rows),
+                 RUN_KEY).persist()
+    store.log_runs(store.store_root(spark, base_dir), runs)
+    return {"version": version, "predictions": predictions, "flags": flags,
+            "clusters": clusters, "runs": log}
+
 
+def daily_model_training(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF) -> DataFrame:
+    """Daily job: readiness gate, then the forecast, anomaly flags and station
+    clusters under one version; returns the run-log rows written by this run."""
+    run = training_run(spark, base_dir, as_of)
+    return run["runs"].withColumn("model_version", F.lit(run["version"]))
