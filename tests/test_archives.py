@@ -9,6 +9,7 @@ import datetime as dt
 import os
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from velotide.operators.trips import trips_from_records
@@ -28,7 +29,8 @@ def _zip(folder, name, members):
     return path
 
 
-def test_zip_round_trip_and_validation(spark, scratch_dir):
+@pytest.mark.parametrize("by_path", [True, False])
+def test_zip_round_trip_and_validation(spark, scratch_dir, by_path):
     _zip(scratch_dir, "202401-rivercycle-tripdata.zip", {
         "202401-rivercycle-tripdata_1.csv": f"{HEADER}\n{ROW1}\n{ROW2}\n",
         "202401-rivercycle-tripdata_2.CSV": f"{HEADER}\n{ROW1}\n",
@@ -38,7 +40,8 @@ def test_zip_round_trip_and_validation(spark, scratch_dir):
     _zip(scratch_dir, "202402-rivercycle-tripdata.zip", {
         "a.csv": "﻿" + HEADER + "\n" + ROW1 + "\n"})
     _zip(scratch_dir, "202403-rivercycle-tripdata.zip", {"readme.txt": "nothing"})
-    members, records = archives.read_zip_archives(spark, scratch_dir + "/*.zip", partitions=4)
+    members, records = archives.read_zip_archives(spark, scratch_dir + "/*.zip", partitions=4,
+                                                  open_by_path=by_path)
     verdicts = {r["archive"]: (r["reason"], r["member"])
                 for r in archives.archive_verdicts(members).collect()}
     assert verdicts == {"202401-rivercycle-tripdata.zip": (None, None),
@@ -58,6 +61,24 @@ def test_zip_round_trip_and_validation(spark, scratch_dir):
         ("202401-rivercycle-tripdata_1.csv", 2), ("202401-rivercycle-tripdata_2.CSV", 1)]
 
 
+def test_loose_csv_files_read_like_single_member_archives(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "202405-trips.csv"), "w", encoding="utf-8") as fh:
+        fh.write(f"{HEADER}\n{ROW1}\n{ROW2}\n")
+    with open(os.path.join(scratch_dir, "202406-trips.csv"), "w", encoding="utf-8") as fh:
+        fh.write('"ride_id",' + HEADER.split(",", 1)[1] + "\n" + ROW1 + "\n")
+    members, records = archives.read_zip_archives(spark, scratch_dir + "/*.csv",
+                                                  source_tz="America/New_York")
+    verdicts = {r["archive"]: r["reason"] for r in archives.archive_verdicts(members).collect()}
+    assert verdicts == {"202405-trips.csv": None, "202406-trips.csv": "bad_header"}
+    sizes = {r["member"]: r["size_bytes"] for r in members.collect()}
+    assert sizes["202405-trips.csv"] == os.path.getsize(os.path.join(scratch_dir,
+                                                                      "202405-trips.csv"))
+    valid = archives.read_trips_csv(members, records)
+    r1 = valid.where(F.col("ride_id") == "r1").first()
+    assert r1["started_at"] == dt.datetime(2024, 1, 1, 5, 0)
+    assert r1["line_no"] == 2 and valid.count() == 2
+
+
 def test_available_months_ignores_variants(spark):
     keys = spark.createDataFrame(
         [(k,) for k in ["202401-rivercycle-tripdata.zip", "202402-rivercycle-tripdata.zip",
