@@ -57,5 +57,9 @@ def test_status_stream_matches_batch_and_replays_are_noops(spark, scratch_dir):
     assert sorted(tuple(r) for r in out2.collect()) == key
     assert sorted(tuple(r) for r in out3.collect()) == key
     assert len(key) == 4
+    from velotide.operators.reports import latest_status
+    from velotide.streaming.ingest import LatestStatusStore
+    kept = sorted(tuple(r) for r in LatestStatusStore(spark, state).current().collect())
+    assert kept == sorted(tuple(r) for r in latest_status(batch).collect())
     stations_now = spark.read.parquet(os.path.join(state, "stations"))
     assert stations_now.where("station_id = '2'").count() >= 1

@@ -8,9 +8,10 @@ landing folder; each stream reads the files of one feed with a declared schema
 - ``stations/version=<n>``: the whole station dimension after batch n (it is
   small); readers take the greatest version. Rewriting a version is
   idempotent, so a retried batch leaves the same table.
-- ``snapshots_appended``: append-only rows beside the stored history (read in
-  place, never copied); a batch appends only keys not stored yet, so a
-  retried or replayed batch appends nothing.
+- ``snapshots_appended/batch=<n>``: the new rows of batch n beside the stored
+  history (read in place, never copied); a batch writes only keys not stored
+  yet, a replayed poll adds nothing, and a retried batch rewrites its own
+  folder.
 - ``predictions``: append-only log of forecast upserts; the table is the last
   logged row per (station_id, target_ts, model_version).
 
@@ -95,28 +96,76 @@ class SnapshotStore:
         self.stored = stored.select(*SNAPSHOT_COLUMNS)
         self.path = f"{state_dir}/snapshots_appended"
 
+    def _appended_with_batch(self) -> DataFrame:
+        try:
+            return self.spark.read.parquet(self.path).select(*SNAPSHOT_COLUMNS, "batch")
+        except Exception:
+            return self.spark.createDataFrame([], SNAPSHOTS).withColumn(
+                "batch", F.lit(None).cast("long"))
+
     def appended(self) -> DataFrame:
-        if not _exists(self.spark, self.path, SNAPSHOTS):
-            return self.spark.createDataFrame([], SNAPSHOTS)
-        return self.spark.read.schema(SNAPSHOTS).parquet(self.path)
+        return self._appended_with_batch().select(*SNAPSHOT_COLUMNS)
 
     def current(self) -> DataFrame:
         return self.stored.unionByName(self.appended())
 
-    def append_batch(self, polls: DataFrame) -> DataFrame:
-        """Append accepted polls' new keys; returns the poll verdicts."""
+    def append_batch(self, polls: DataFrame, latest: "LatestStatusStore | None" = None,
+                     batch_id: int = 0) -> DataFrame:
+        """Write accepted polls' new keys as this batch's own folder (and fold
+        them into ``latest``); returns the poll verdicts.
+
+        The batch's folder is excluded from its own anti join and rewritten
+        whole, so a retried batch replaces its earlier attempt exactly.
+        """
         batch = feeds.accepted_snapshots(polls).persist()
         span = batch.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
         if span["lo"] is not None:
             lo = F.lit(span["lo"]).cast("timestamp")
             hi = F.lit(span["hi"]).cast("timestamp")
-            known = self.current().where((F.col("ts") >= lo) & (F.col("ts") <= hi))
+            others = self._appended_with_batch().where(
+                F.col("batch") != F.lit(batch_id)).select(*SNAPSHOT_COLUMNS)
+            known = self.stored.unionByName(others).where(
+                (F.col("ts") >= lo) & (F.col("ts") <= hi))
             fresh = new_rows(known, batch, SNAPSHOT_KEY, ["fetched_at", "poll_id", "pos"])
-            fresh.select(*SNAPSHOT_COLUMNS).write.mode("append").parquet(self.path)
+            own = f"{self.path}/batch={batch_id}"
+            fresh.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(own)
+            if latest is not None:
+                latest.merge_batch(self.spark.read.schema(SNAPSHOTS).parquet(own), batch_id)
         batch.unpersist()
         return feeds.validate_feed(polls)
 
 
+class LatestStatusStore:
+    """Each station's newest snapshot, kept current from every batch's new rows.
+
+    The full history is aggregated once, when the state folder is created;
+    afterwards a batch only merges its appended rows into the one-row-per-
+    station table, so current-status reports never rescan the history.
+    Versions are written like the station dimension: one folder per batch.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark = spark
+        self.path = f"{state_dir}/latest_status"
+
+    def seed(self, snapshots: DataFrame) -> None:
+        from velotide.operators.reports import latest_status
+        if not _exists(self.spark, self.path, SNAPSHOTS):
+            latest_status(snapshots).select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(
+                f"{self.path}/version=0")
+
+    def current(self) -> DataFrame:
+        stored = self.spark.read.parquet(self.path)
+        newest = stored.agg(F.max("version").alias("version"))
+        return stored.join(F.broadcast(newest), "version", "left_semi").select(
+            *SNAPSHOT_COLUMNS)
+
+    def merge_batch(self, fresh: DataFrame, batch_id: int) -> None:
+        from velotide.operators.reports import latest_status
+        merged = latest_status(self.current().unionByName(fresh.select(*SNAPSHOT_COLUMNS)))
+        merged.write.mode("overwrite").parquet(f"{self.path}/version={batch_id + 1}")
+
+
 class PredictionLog:
     """Predictions as an append-only upsert log, read as last row per key."""
 
@@ -143,18 +192,21 @@ def run_live_status_ingest(spark: SparkSession, landing_dir: str, stored_station
 
     Stations are upserted before snapshots: the information stream is drained
     first, then the status stream. Rejected polls are recorded with their
-    reason under ``<state>/rejected_polls`` and write no snapshots.
+    reason under ``<state>/rejected_polls`` and write no snapshots. Each
+    station's newest snapshot is kept current under ``<state>/latest_status``.
     """
     stations = StationStore(spark, state_dir)
     snapshots = SnapshotStore(spark, state_dir, stored_snapshots)
+    latest = LatestStatusStore(spark, state_dir)
     stations.seed(stored_stations)
+    latest.seed(stored_snapshots)
 
     def info_batch(df: DataFrame, batch_id: int) -> None:
         stations.merge_batch(df, batch_id)
 
     def status_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        verdicts = snapshots.append_batch(df)
+        verdicts = snapshots.append_batch(df, latest, batch_id)
         verdicts.where(~F.col("accepted")).withColumn("batch_id", F.lit(batch_id)).write.mode(
             "append").parquet(f"{state_dir}/rejected_polls")
         df.unpersist()
