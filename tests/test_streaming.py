@@ -63,3 +63,47 @@ def test_status_stream_matches_batch_and_replays_are_noops(spark, scratch_dir):
     assert kept == sorted(tuple(r) for r in latest_status(batch).collect())
     stations_now = spark.read.parquet(os.path.join(state, "stations"))
     assert stations_now.where("station_id = '2'").count() >= 1
+
+
+def test_live_forecast_stream_equals_scoring_at_batch_time(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from velotide.models import forecast, store
+    from velotide.operators import features as feature_ops
+    from velotide.operators.asof import live_features
+    from velotide.streaming.ingest import run_live_demand_forecast
+    from tests.test_models import _seasonal
+
+    demand = _seasonal(spark, days=20).drop("capacity")
+    rows = feature_ops.complete_cases(feature_ops.demand_features(
+        demand.withColumn("capacity", F.lit(20))))
+    model, _, _ = forecast.train_forecaster(rows, num_trees=5, max_depth=4)
+    root = os.path.join(scratch_dir, "models")
+    landing = os.path.join(scratch_dir, "landing")
+    stations = spark.createDataFrame(
+        [("s", "s.1", "S", 1.0, 1.0, 20, T0, T0), ("t", "t.1", "T", 1.0, 1.0, None, T0, T0)],
+        STATIONS)
+    stored = spark.createDataFrame([("s", T0 - dt.timedelta(minutes=50), 9, 11, True, True)],
+                                   SNAPSHOTS)
+    _land(spark, landing, "status_polls_a.parquet", [
+        _poll("p1", 5, [{"station_id": "s", "num_bikes_available": 6,
+                         "num_docks_available": 14}])])
+    try:
+        run_live_demand_forecast(spark, landing, stations, stored, demand, root,
+                                 os.path.join(scratch_dir, "state0"))
+        raise AssertionError("a stream without a trained model must fail")
+    except Exception as exc:
+        assert "no saved" in str(exc)
+    forecast.save_forecaster(spark, root, model, "20241201T000000Z", dt.datetime(2024, 12, 1))
+    out = run_live_demand_forecast(spark, landing, stations, stored, demand, root,
+                                   os.path.join(scratch_dir, "state1")).collect()
+    as_of = T0 + dt.timedelta(minutes=5)
+    assert [(r["station_id"], r["target_ts"], r["model_version"], r["generated_at"])
+            for r in out] == [("s", dt.datetime(2024, 12, 30, 13, 0), "20241201T000000Z", as_of)]
+    snaps = stored.unionByName(spark.createDataFrame(
+        [("s", as_of, 6, 14, False, False)], SNAPSHOTS))
+    want = forecast.score(model, live_features(spark, stations, snaps, demand, as_of),
+                          "20241201T000000Z").first()
+    assert out[0]["predicted_value"] == want["predicted_value"]
+    assert store.latest_version(spark, root, forecast.MODEL_NAME)["model_version"] == \
+        "20241201T000000Z"
