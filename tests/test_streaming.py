@@ -107,3 +107,25 @@ def test_live_forecast_stream_equals_scoring_at_batch_time(spark, scratch_dir):
     assert out[0]["predicted_value"] == want["predicted_value"]
     assert store.latest_version(spark, root, forecast.MODEL_NAME)["model_version"] == \
         "20241201T000000Z"
+
+
+def test_continuous_ingest_orders_stations_before_snapshots(spark, scratch_dir):
+    from velotide.streaming.ingest import SnapshotStore, start_live_status_ingest
+    landing = os.path.join(scratch_dir, "landing")
+    state = os.path.join(scratch_dir, "state")
+    stored = spark.createDataFrame([("1", T0 - dt.timedelta(hours=1), 3, 7, True, True)],
+                                   SNAPSHOTS)
+    stations = spark.createDataFrame([("1", "a.1", "One", 1.0, 1.0, 10, T0, T0)], STATIONS)
+    _land(spark, landing, "info_polls_a.parquet", [
+        ("i1", T0, json.dumps({"data": {"stations": [{"station_id": "2", "name": "Two"}]}}))])
+    _land(spark, landing, "status_polls_a.parquet", [
+        _poll("p1", 0, [{"station_id": "2", "num_bikes_available": 1, "num_docks_available": 2}])])
+    query = start_live_status_ingest(spark, landing, stations, stored, state, "1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    snaps = SnapshotStore(spark, state, stored).current()
+    assert snaps.count() == 2
+    assert spark.read.parquet(os.path.join(state, "stations")).where(
+        "station_id = '2'").count() >= 1

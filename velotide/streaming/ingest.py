@@ -262,3 +262,38 @@ def run_live_demand_forecast(spark: SparkSession, landing_dir: str, stations: Da
     if available_now:
         query.awaitTermination()
     return log.current()
+
+
+def start_live_status_ingest(spark: SparkSession, landing_dir: str, stored_stations: DataFrame,
+                             stored_snapshots: DataFrame, state_dir: str,
+                             trigger: str = "12 minutes"):
+    """Start the ingest as one long-running stream; returns its query handle.
+
+    Information and status polls arrive in the same stream (a path glob over
+    both feeds), and each micro-batch upserts its stations before appending
+    its snapshots, so the order holds within every poll cycle.
+    """
+    stations = StationStore(spark, state_dir)
+    snapshots = SnapshotStore(spark, state_dir, stored_snapshots)
+    latest = LatestStatusStore(spark, state_dir)
+    stations.seed(stored_stations)
+    latest.seed(stored_snapshots)
+    source = (spark.readStream.schema(POLLS)
+              .parquet(f"{landing_dir.rstrip('/')}/{{info_polls,status_polls}}*")
+              .withColumn("feed", F.when(F.col("_metadata.file_path").contains("/info_polls"),
+                                         "info").otherwise("status")))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        info = df.where(F.col("feed") == "info").drop("feed")
+        if info.limit(1).count():
+            stations.merge_batch(info, batch_id)
+        status = df.where(F.col("feed") == "status").drop("feed")
+        verdicts = snapshots.append_batch(status, latest, batch_id)
+        verdicts.where(~F.col("accepted")).withColumn("batch_id", F.lit(batch_id)).write.mode(
+            "append").parquet(f"{state_dir}/rejected_polls")
+        df.unpersist()
+
+    return (source.writeStream.foreachBatch(batch)
+            .option("checkpointLocation", f"{state_dir}/checkpoints/live_status")
+            .trigger(processingTime=trigger).start())
