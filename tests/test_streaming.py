@@ -129,3 +129,18 @@ def test_continuous_ingest_orders_stations_before_snapshots(spark, scratch_dir):
     assert snaps.count() == 2
     assert spark.read.parquet(os.path.join(state, "stations")).where(
         "station_id = '2'").count() >= 1
+
+
+def test_reports_read_the_maintained_latest_table(spark, medium, scratch_dir):
+    from velotide.operators import reports
+    from velotide.plans.common import table
+    from velotide.streaming.ingest import LatestStatusStore
+    snaps = table(spark, medium, "status_history")
+    store = LatestStatusStore(spark, os.path.join(scratch_dir, "state"))
+    store.seed(snaps)
+    args = (table(spark, medium, "station_registry"), snaps, table(spark, medium, "risk_flags"),
+            table(spark, medium, "station_groups"))
+    plain = sorted(tuple(r) for r in reports.network_overview(*args).collect())
+    kept = sorted(tuple(r) for r in reports.network_overview(*args, latest=store.current())
+                  .collect())
+    assert plain == kept

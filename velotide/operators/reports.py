@@ -128,12 +128,19 @@ def split_live_backtest(predictions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFram
             .drop("last_live"))
 
 
-def station_card(stations: DataFrame, snapshots: DataFrame, clusters: DataFrame) -> DataFrame:
+def _current(snapshots: DataFrame, latest: DataFrame | None) -> DataFrame:
+    """The newest snapshot per station: a maintained latest-status table when
+    one is given (no history scan), else computed from the snapshots."""
+    return latest if latest is not None else latest_status(snapshots)
+
+
+def station_card(stations: DataFrame, snapshots: DataFrame, clusters: DataFrame,
+                 latest: DataFrame | None = None) -> DataFrame:
     """Per distinct station name: the least station id with that name, its
     latest counts and report time, and its current cluster label."""
     chosen = (stations.where(F.col("name").isNotNull()).groupBy("name")
               .agg(F.min("station_id").alias("station_id")))
-    status = latest_status(snapshots).select(
+    status = _current(snapshots, latest).select(
         "station_id", "num_bikes_available", "num_docks_available",
         F.col("ts").alias("reported_at"))
     labels = latest_clusters(clusters).select("station_id", "cluster_label")
@@ -156,7 +163,8 @@ def station_detail_report(card: DataFrame, split: DataFrame) -> DataFrame:
 
 
 def rebalancing_priority(flags: DataFrame, stations: DataFrame, snapshots: DataFrame,
-                         clusters: DataFrame, risk_types=RISK_TYPES) -> DataFrame:
+                         clusters: DataFrame, risk_types=RISK_TYPES,
+                         latest: DataFrame | None = None) -> DataFrame:
     """Stations at current risk, most severe first, with live counts and label.
 
     The ranked set has at most one row per station, so the global ranking
@@ -165,8 +173,8 @@ def rebalancing_priority(flags: DataFrame, stations: DataFrame, snapshots: DataF
     current = latest_anomaly_flags(flags).where(F.col("risk_type").isin(list(risk_types)))
     located = located_stations(stations).select("station_id", F.col("name").alias("station"),
                                                 "capacity")
-    status = latest_status(snapshots).select("station_id", "num_bikes_available",
-                                             "num_docks_available")
+    status = _current(snapshots, latest).select("station_id", "num_bikes_available",
+                                                "num_docks_available")
     labels = latest_clusters(clusters).select("station_id", "cluster_label")
     joined = (current.join(located, "station_id", "left").join(status, "station_id", "left")
               .join(labels, "station_id", "left"))
@@ -177,12 +185,13 @@ def rebalancing_priority(flags: DataFrame, stations: DataFrame, snapshots: DataF
 
 
 def network_overview(stations: DataFrame, snapshots: DataFrame, flags: DataFrame,
-                     clusters: DataFrame, labels=None) -> DataFrame:
+                     clusters: DataFrame, labels=None,
+                     latest: DataFrame | None = None) -> DataFrame:
     """Every located station with latest counts, current risk and cluster label.
 
     ``labels`` filters by cluster label; stations without a cluster are kept.
     """
-    status = latest_status(snapshots).select(
+    status = _current(snapshots, latest).select(
         "station_id", "num_bikes_available", "num_docks_available",
         F.col("ts").alias("status_ts"))
     risk = latest_anomaly_flags(flags).select("station_id", "risk_type", "severity_score")
