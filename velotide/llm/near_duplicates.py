@@ -37,6 +37,7 @@ DENSE_WORDS = 16   # of 64 bits, in the sketch that all sets have
 GROUP_CHUNK = 2_048
 LONGS = ArrayType(LongType())
 SET_ROW = StructType([StructField("size", LongType()), StructField("node", LongType()), StructField("sketch", LONGS)])
+OFFER = StructType([StructField("node", LongType()), StructField("keys", LONGS)])
 BANDS = np.unique(np.ceil(1.6 ** np.arange(60)).astype(np.int64))  # where the size bands begin
 
 
@@ -67,6 +68,13 @@ def _xor(values: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def set_hashes(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of each set's content: the node that stands for it."""
+    size = np.diff(bounds)
+    whole = _xor(mix(found + np.uint64(1)), np.repeat(np.arange(len(size)), size), len(size))
+    return mix(whole + size.astype(np.uint64)).view(np.int64)
+
+
 @F.arrow_udf(SET_ROW)
 def _set_row(texts: pa.Array) -> pa.Array:
     """Each set's size, a hash of its content and its dense parity sketch."""
@@ -75,14 +83,14 @@ def _set_row(texts: pa.Array) -> pa.Array:
         size = np.diff(bounds)
         owner = np.repeat(np.arange(len(size)), size)
         sizes.append(size)
-        nodes.append(mix(_xor(mix(found + np.uint64(1)), owner, len(size)) + size.astype(np.uint64)))
+        nodes.append(set_hashes(found, bounds))
         place = found % np.uint64(64 * DENSE_WORDS)
         sketches.append(_xor(np.uint64(1) << (place % np.uint64(64)),
                              owner * DENSE_WORDS + (place // np.uint64(64)).astype(np.int64), len(size) * DENSE_WORDS))
     join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts]).view(np.int64)
     sketch = pa.array(join(sketches, np.uint64))
     return pa.StructArray.from_arrays(
-        [pa.array(join(sizes, np.int64)), pa.array(join(nodes, np.uint64)),
+        [pa.array(join(sizes, np.int64)), pa.array(join(nodes, np.int64)),
          pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * DENSE_WORDS), sketch)],
         ["size", "node", "sketch"])
 
@@ -111,15 +119,18 @@ def join_keys(found: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate(keys), np.concatenate(owners)
 
 
-@F.arrow_udf(LONGS)
-def _keys(texts: pa.Array) -> pa.Array:
-    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+@F.arrow_udf(OFFER)
+def _offer(texts: pa.Array) -> pa.Array:
+    """Each set's node and its join keys."""
+    nodes, keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
     for found, bounds in shingle_sets(texts):
         own, owner = join_keys(found, bounds)
         keys.append(own[np.argsort(owner, kind="stable")])
         counts.append(np.bincount(owner, minlength=len(bounds) - 1))
-    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()),
+        nodes.append(set_hashes(found, bounds))
+    keys = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()),
                                     pa.array(np.concatenate(keys).view(np.int64)))
+    return pa.StructArray.from_arrays([pa.array(np.concatenate(nodes)), keys], ["node", "keys"])
 
 
 @F.arrow_udf(LONGS)
@@ -184,7 +195,8 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
     others; its component is null if no other row with a key is reached."""
     rows = texts.select(F.col(key).alias("row"), F.col(text).alias("text"))
     sets = rows.select("row", _set_row("text").alias("s")).select("row", "s.*").checkpoint()
-    offered = rows.select(_set_row("text")["node"].alias("node"), F.explode(_keys("text")).alias("key")).repartition("key")
+    offered = (rows.select(_offer("text").alias("o")).select("o.node", F.explode("o.keys").alias("key"))
+               .repartition("key"))
     ends = offered.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
     groups = offered.join(ends.hint("shuffle_hash"), "key").distinct().checkpoint()
     pairs = (groups.select("node", F.explode(F.array("first", "last")).alias("other")).where("node <> other")
