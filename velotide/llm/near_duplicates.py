@@ -7,15 +7,18 @@ smaller one's size, D.
 
 A text's parity sketch is a row of words; each shingle's hash is XORed into one
 of them. The number of differing words is at most the number of differing
-shingles, so of m words, linked texts have at least m - D in common. A text
-therefore offers its D + 1 fullest words as join keys: the order of words with
-the same content is the same in both texts, so at least one key meets. Texts are
-compared in bands of similar size, within which m and D are fixed.
-
-Texts that meet are verified on their whole sets. Not all pairs of a group are:
-first each member meets the group's first and last set; only groups that these
-links leave apart are compared further, by a second, dense parity sketch whose
-Hamming distance rules out nearly all pairs. Equal sets are one node throughout.
+shingles, so of m words, linked texts have at least m - D in common. Each text
+offers its D + 1 + E fullest words as join keys. As the order of words depends on
+their content alone, linked texts meet in at least E + 1 keys. So each text can
+do without its E most frequent keys, which come from passages that many texts
+share, and still meets its partners. Texts are compared in bands of similar size,
+within which m, D and E are fixed.
+
+Texts that meet are first ruled out by a second, dense parity sketch, whose
+Hamming distance is also at most the number of differing shingles, and then
+verified on their whole sets. Not all pairs of a group meet: first, each member
+meets the group's first and last set; only groups that these links leave apart
+are compared further, in chunks. Equal sets are one node throughout.
 
 Null texts and texts without words have an empty set and no links.
 """
@@ -25,7 +28,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -39,6 +42,8 @@ LONGS = ArrayType(LongType())
 SET_ROW = StructType([StructField("size", LongType()), StructField("node", LongType()), StructField("sketch", LONGS)])
 OFFER = StructType([StructField("node", LongType()), StructField("keys", LONGS)])
 BANDS = np.unique(np.ceil(1.6 ** np.arange(60)).astype(np.int64))  # where the size bands begin
+DIFFERING = (BANDS[1:] - 1) // 4   # D of each band
+SPARE = (DIFFERING + 1) // 3       # E of each band
 
 
 def shingle_sets(texts: pa.Array):
@@ -102,8 +107,8 @@ def join_keys(found: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     least = np.searchsorted(BANDS, -(-4 * size // 5), "right") - 1  # the band of its smallest partner
     keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for band, sets in ((own, np.flatnonzero(size > 0)), (least, np.flatnonzero((size > 0) & (least < own)))):
-        differing = (BANDS[band[sets] + 1] - 1) // 4
-        width = differing + 1 + (differing + 1) // 2  # words of the sketch
+        offered = DIFFERING[band[sets]] + 1 + SPARE[band[sets]]
+        width = offered + (DIFFERING[band[sets]] + 1) // 4  # words of the sketch
         base = np.concatenate([[0], np.cumsum(width)])
         member = np.repeat(np.arange(len(sets)), size[sets])
         values = found[np.arange(len(member)) + np.repeat(bounds[sets] - np.cumsum(size[sets]) + size[sets], size[sets])]
@@ -112,9 +117,11 @@ def join_keys(found: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
         filled = np.bincount(word, minlength=base[-1])
         owner = np.repeat(np.arange(len(sets)), width)
         order = np.lexsort((sketch, -filled, owner))  # the fullest words come first
-        kept = order[np.arange(base[-1]) - base[owner] <= differing[owner]]
-        place = (kept - base[owner[kept]]).astype(np.uint64) * np.uint64(64) + band[sets][owner[kept]].astype(np.uint64)
-        keys.append(mix(sketch[kept] + mix(place)))
+        kept = order[np.arange(base[-1]) - base[owner] < offered[owner]]
+        place = np.arange(base[-1]) - base[owner]
+        own_band = band[sets][owner[kept]].astype(np.uint64)  # in the key's last six bits
+        content = mix(sketch[kept] + mix(place[kept].astype(np.uint64) * np.uint64(64) + own_band))
+        keys.append(content & ~np.uint64(63) | own_band)
         owners.append(sets[owner[kept]])
     return np.concatenate(keys), np.concatenate(owners)
 
@@ -154,39 +161,63 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(100 * common >= 80 * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
-def _close_pairs(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of two chunks of a group that are not linked yet and whose sizes and
+def _apart(a: str, b: str) -> Column:
+    """The Hamming distance of two dense sketches."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+
+
+def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs whose sizes and dense sketches allow the similarity."""
+    both = (pairs.join(nodes.toDF("a", "size_a", "sketch_a"), "a").join(nodes.toDF("b", "size_b", "sketch_b"), "b"))
+    small = F.least("size_a", "size_b")
+    return both.where((5 * small >= 4 * F.greatest("size_a", "size_b"))
+                      & (4 * _apart("sketch_a", "sketch_b") <= small)).select("a", "b")
+
+
+def _frequent_keys_left_out(offered: DataFrame) -> DataFrame:
+    """``key`` and ``node`` of keys that several nodes offer, after each node has
+    dropped its most frequent ones of each band."""
+    ends = (offered.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"),
+                                       F.count("*").alias("offers")).where("first <> last").select("key", "offers"))
+    shared = offered.join(ends.hint("shuffle_hash"), "key").distinct()
+    band = F.col("key").bitwiseAND(F.lit(63)).cast("int")
+    spare = F.element_at(F.array(*map(F.lit, SPARE.tolist())), band + 1)
+    order = Window.partitionBy("node", band).orderBy(F.desc("offers"), "key")
+    return shared.withColumn("turn", F.row_number().over(order)).where(F.col("turn") > spare).select("key", "node")
+
+
+def _close_pairs(members: pd.DataFrame) -> pd.DataFrame:
+    """Pairs in some chunks of groups that are not linked yet and whose sizes and
     dense sketches allow the similarity."""
-    found = []
-    if len(left) and len(right):
-        sketch = np.stack(right["sketch"].to_numpy()).view(np.uint64)
-        node, size, component = (right[c].to_numpy() for c in ("node", "size", "component"))
-        for row in left.itertuples():
-            apart = np.bitwise_count(sketch ^ np.asarray(row.sketch).view(np.uint64)).sum(axis=1)
-            small = np.minimum(size, row.size)
-            close = ((4 * apart <= small) & (5 * small >= 4 * np.maximum(size, row.size))
-                     & (component != row.component) & (node != row.node))
-            found.append(pd.DataFrame({"a": np.minimum(node[close], row.node), "b": np.maximum(node[close], row.node)}))
-    return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
-
-
-def _left_apart(groups: DataFrame, sets: DataFrame, component: DataFrame) -> DataFrame:
+    found = [np.zeros((0, 2), np.int64)]
+    for _, group in members.groupby(["key", "i", "j"], sort=False):
+        sketch = np.stack(group["sketch"].to_numpy()).view(np.uint64)
+        node, size, component, chunk, i, j = (group[c].to_numpy() for c in ("node", "size", "component", "chunk", "i", "j"))
+        right = chunk == j
+        for at in np.flatnonzero(chunk == i):
+            small = np.minimum(size, size[at])
+            close = np.flatnonzero(right & (component != component[at]) & (5 * small >= 4 * np.maximum(size, size[at])))
+            apart = np.bitwise_count(sketch[close] ^ sketch[at]).sum(axis=1)
+            close = close[4 * apart <= small[close]]
+            found.append(np.stack([np.minimum(node[close], node[at]), np.maximum(node[close], node[at])], axis=1))
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+
+def _left_apart(groups: DataFrame, nodes: DataFrame, component: DataFrame) -> DataFrame:
     """Pairs within groups of four sets or more that the first links leave apart."""
     known = groups.join(component, "node", "left").select(
         "key", "node", F.coalesce("component", "node").alias("component"))
     apart = (known.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("first"),
                                       F.max("component").alias("last"))
-             .where("members > 3 and first <> last").select("key", "members"))
-    one_each = sets.groupBy("node").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch"))
-    chunks = F.ceil(F.col("members") / GROUP_CHUNK).cast("int")
-    members = (known.join(apart, "key").join(one_each, "node").withColumn("chunks", chunks)
-               .withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")))
-    columns = ["key", "node", "size", "sketch", "component"]
-    left = members.select(*columns, F.col("chunk").alias("i"), F.explode(F.sequence("chunk", F.col("chunks") - 1)).alias("j"))
-    right = members.select(*columns, F.explode(F.sequence(F.lit(0), F.col("chunk"))).alias("i"), F.col("chunk").alias("j"))
-    right = right.toDF(*right.columns)  # columns of its own, for the join with itself
-    return (left.groupBy("key", "i", "j").cogroup(right.groupBy("key", "i", "j"))
-            .applyInPandas(_close_pairs, "a long, b long").distinct())
+             .where("members > 3 and first <> last")
+             .select("key", F.ceil(F.col("members") / GROUP_CHUNK).cast("int").alias("chunks")))
+    chunk = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
+    # Each two chunks of a group meet once; most groups are one chunk.
+    meetings = F.expr("transform(sequence(0, chunks - 1), x -> named_struct('i', least(x, chunk), 'j', greatest(x, chunk)))")
+    members = (known.join(apart, "key").join(nodes, "node").withColumn("chunk", chunk)
+               .select("key", "node", "size", "sketch", "component", "chunk", F.inline(meetings)))
+    together = F.pmod(F.xxhash64("key", "i", "j"), F.lit(4_096))  # to save a call for each small group
+    return members.groupBy(together).applyInPandas(_close_pairs, "a long, b long").distinct()
 
 
 def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -197,13 +228,15 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
     sets = rows.select("row", _set_row("text").alias("s")).select("row", "s.*").checkpoint()
     offered = (rows.select(_offer("text").alias("o")).select("o.node", F.explode("o.keys").alias("key"))
                .repartition("key"))
-    ends = offered.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
-    groups = offered.join(ends.hint("shuffle_hash"), "key").distinct().checkpoint()
-    pairs = (groups.select("node", F.explode(F.array("first", "last")).alias("other")).where("node <> other")
+    nodes = sets.groupBy("node").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch"))
+    groups = _frequent_keys_left_out(offered).checkpoint()
+    ends = groups.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
+    pairs = (groups.join(ends, "key").select("node", F.explode(F.array("first", "last")).alias("other"))
+             .where("node <> other")
              .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-    links = _verified(pairs, sets, rows).checkpoint()
+    links = _verified(_possible(pairs, nodes), sets, rows).checkpoint()
     component = connected_components(links).checkpoint()
-    more = _verified(_left_apart(groups, sets, component), sets, rows).checkpoint()
+    more = _verified(_left_apart(groups, nodes, component), sets, rows).checkpoint()
     if not more.isEmpty():
         component = connected_components(links.unionByName(more))
     placed = (sets.select("row", "size", "node").join(component, "node", "left")
