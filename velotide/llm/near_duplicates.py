@@ -17,8 +17,9 @@ within which m, D and E are fixed.
 Texts that meet are first ruled out by a second, dense parity sketch, whose
 Hamming distance is also at most the number of differing shingles, and then
 verified on their whole sets. Not all pairs of a group meet: first, each member
-meets the group's first and last set; only groups that these links leave apart
-are compared further, in chunks. Equal sets are one node throughout.
+meets the group's first and last set; then, in groups that these links leave
+apart, its nearest set of each other component; and only what is still apart is
+compared in full, in chunks. Equal sets are one node throughout.
 
 Null texts and texts without words have an empty set and no links.
 """
@@ -43,7 +44,7 @@ SET_ROW = StructType([StructField("size", LongType()), StructField("node", LongT
 OFFER = StructType([StructField("node", LongType()), StructField("keys", LONGS)])
 BANDS = np.unique(np.ceil(1.6 ** np.arange(60)).astype(np.int64))  # where the size bands begin
 DIFFERING = (BANDS[1:] - 1) // 4   # D of each band
-SPARE = (DIFFERING + 1) // 3       # E of each band
+SPARE = (DIFFERING + 1) // 4       # E of each band
 
 
 def shingle_sets(texts: pa.Array):
@@ -186,9 +187,10 @@ def _frequent_keys_left_out(offered: DataFrame) -> DataFrame:
     return shared.withColumn("turn", F.row_number().over(order)).where(F.col("turn") > spare).select("key", "node")
 
 
-def _close_pairs(members: pd.DataFrame) -> pd.DataFrame:
+def _close_pairs(members: pd.DataFrame, closest: bool) -> pd.DataFrame:
     """Pairs in some chunks of groups that are not linked yet and whose sizes and
-    dense sketches allow the similarity."""
+    dense sketches allow the similarity; with ``closest``, only each member's
+    nearest one in every other component."""
     found = [np.zeros((0, 2), np.int64)]
     for _, group in members.groupby(["key", "i", "j"], sort=False):
         sketch = np.stack(group["sketch"].to_numpy()).view(np.uint64)
@@ -198,12 +200,16 @@ def _close_pairs(members: pd.DataFrame) -> pd.DataFrame:
             small = np.minimum(size, size[at])
             close = np.flatnonzero(right & (component != component[at]) & (5 * small >= 4 * np.maximum(size, size[at])))
             apart = np.bitwise_count(sketch[close] ^ sketch[at]).sum(axis=1)
-            close = close[4 * apart <= small[close]]
+            near = 4 * apart <= small[close]
+            close, apart = close[near], apart[near]
+            if closest:
+                order = np.lexsort((apart, component[close]))
+                close = close[order[np.unique(component[close[order]], return_index=True)[1]]]
             found.append(np.stack([np.minimum(node[close], node[at]), np.maximum(node[close], node[at])], axis=1))
     return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
 
-def _left_apart(groups: DataFrame, nodes: DataFrame, component: DataFrame) -> DataFrame:
+def _left_apart(groups: DataFrame, nodes: DataFrame, component: DataFrame, closest: bool) -> DataFrame:
     """Pairs within groups of four sets or more that the first links leave apart."""
     known = groups.join(component, "node", "left").select(
         "key", "node", F.coalesce("component", "node").alias("component"))
@@ -217,7 +223,8 @@ def _left_apart(groups: DataFrame, nodes: DataFrame, component: DataFrame) -> Da
     members = (known.join(apart, "key").join(nodes, "node").withColumn("chunk", chunk)
                .select("key", "node", "size", "sketch", "component", "chunk", F.inline(meetings)))
     together = F.pmod(F.xxhash64("key", "i", "j"), F.lit(4_096))  # to save a call for each small group
-    return members.groupBy(together).applyInPandas(_close_pairs, "a long, b long").distinct()
+    return members.groupBy(together).applyInPandas(
+        lambda some: _close_pairs(some, closest), "a long, b long").distinct()
 
 
 def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -236,9 +243,11 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
              .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
     links = _verified(_possible(pairs, nodes), sets, rows).checkpoint()
     component = connected_components(links).checkpoint()
-    more = _verified(_left_apart(groups, nodes, component), sets, rows).checkpoint()
-    if not more.isEmpty():
-        component = connected_components(links.unionByName(more))
+    for closest in (True, False):  # the nearest pairs join most of what is left, so few remain for all pairs
+        more = _verified(_left_apart(groups, nodes, component, closest), sets, rows).checkpoint()
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            component = connected_components(links).checkpoint()
     placed = (sets.select("row", "size", "node").join(component, "node", "left")
               .withColumn("component", F.when(F.col("size") > 0, F.coalesce("component", "node"))))
     smallest = placed.where("size > 0").groupBy("component").agg(F.min("row").alias("smallest"))

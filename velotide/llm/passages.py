@@ -204,13 +204,16 @@ def remove_repeated_passages(texts: DataFrame, key: str = "doc_id", text: str =
             .repartition("run"))
     several = runs.groupBy("run").agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a < b").select("run")
     shared = runs.join(several.hint("shuffle_hash"), "run").groupBy("row").agg(F.collect_set("run").alias("shared"))
-    windows = (rows.join(shared, "row").select("row", F.inline(_candidates("text", "shared"))).checkpoint())
+    placed = rows.where("row is not null").repartition("row")  # one shuffle of the texts serves all three joins
+    windows = placed.join(shared, "row").select("row", F.inline(_candidates("text", "shared"))).repartition("window")
     first = (windows.groupBy("window").agg(F.min(F.struct("row", "at")).alias("first"), F.max("row").alias("last"))
              .where("first.row < last").select("window", F.col("first.row").alias("source"), F.col("first.at").alias("place")))
-    repeats = (windows.select("row", "window").join(first, "window").where("source < row")
+    repeats = (windows.select("row", "window").join(first.hint("shuffle_hash"), "window").where("source < row")
                .groupBy("row", "source").agg(F.collect_set("place").alias("places")))
-    references = (repeats.join(rows.select(F.col("row").alias("source"), F.coalesce("text", F.lit("")).alias("text")), "source")
-                  .select("row", _passages("text", "places").alias("words"))
-                  .groupBy("row").agg(F.flatten(F.collect_list("words")).alias("references")))
-    return (rows.join(references, "row", "left").select("row", _without("text", "references").alias("r"))
+    references = (repeats.withColumnRenamed("row", "repeated_in").join(placed, F.col("source") == F.col("row"))
+                  .select("repeated_in", _passages(F.coalesce("text", F.lit("")), "places").alias("words"))
+                  .groupBy("repeated_in").agg(F.flatten(F.collect_list("words")).alias("references")))
+    known = placed.join(references, F.col("row") == F.col("repeated_in"), "left").select("row", "text", "references")
+    nameless = rows.where("row is null").withColumn("references", F.lit(None).cast(LONGS))
+    return (known.unionByName(nameless).select("row", _without("text", "references").alias("r"))
             .select(F.col("row").alias(key), "r.*"))
