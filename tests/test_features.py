@@ -9,50 +9,46 @@ from pyspark.sql import functions as F
 from velotide.operators import features as ops
 
 
-def _dense(spark, days=10, station="A", capacity=20):
-    """Every hour from Monday 2024-01-01, net flow = hour + 100 * day (made up)."""
-    rows = []
-    for d in range(days):
-        date = dt.date(2024, 1, 1) + dt.timedelta(days=d)
-        for h in range(24):
-            v = h + 100 * d
-            rows.append((station, date, h, v, 0, v, capacity))
-    return spark.createDataFrame(
-        rows, "station_id string, date date, hour int, departures int, arrivals int, "
-              "net_flow int, capacity int")
-
-
-def test_row_lags_on_a_dense_series(spark):
-    out = ops.demand_features(_dense(spark)).orderBy("ts").collect()
-    assert out[0]["lag_1h"] is None and out[0]["lag_24h"] is None
+OPENED = dt.date(2024, 5, 1)  # a Wednesday
+
+
+def _counted(spark, days=10, station="harbour"):
+    """A series without gaps whose net flow is each hour's place in it, from 0.
+    Made up for the tests."""
+    return spark.range(24 * days).select(
+        F.lit(station).alias("station_id"), F.date_add(F.lit(OPENED), (F.col("id") / 24).cast("int")).alias("date"),
+        (F.col("id") % 24).cast("int").alias("hour"), F.col("id").cast("int").alias("departures"),
+        F.lit(0).alias("arrivals"), F.col("id").cast("int").alias("net_flow"), F.lit(31).alias("capacity"))
+
+
+def test_row_lags_on_a_series_without_gaps(spark):
+    out = ops.demand_features(_counted(spark)).orderBy("ts").collect()
+    lags = [(out[i]["lag_1h"], out[i]["lag_24h"], out[i]["lag_168h"]) for i in (0, 1, 24, 170)]
+    assert lags == [(None, None, None), (0, None, None), (23, 0, None), (169, 146, 2)]
     assert out[0]["hist_avg_hour_dow"] is None
-    assert out[1]["lag_1h"] == 0
-    assert out[24]["lag_24h"] == 0
-    assert out[168]["lag_168h"] == 0 and out[168]["lag_24h"] == 600
-    assert out[0]["day_of_week"] == 0 and out[5 * 24]["is_weekend"] == 1
+    assert (out[0]["day_of_week"], out[0]["is_weekend"], out[72]["is_weekend"]) == (2, 0, 1)
 
 
 def test_prior_mean_uses_only_earlier_same_slot_rows(spark):
-    rows = ops.expanding_prior_mean(_dense(spark, days=22)).where(
-        (F.hour("ts") == 5) & (F.weekday("ts") == 0)).orderBy("ts").collect()
-    assert [r["prior_mean"] for r in rows] == [None, 5.0, 355.0, 705.0]
-    assert [r["prior_rows"] for r in rows] == [0, 1, 2, 3]
+    rows = ops.expanding_prior_mean(_counted(spark, days=22)).where(
+        (F.hour("ts") == 5) & (F.weekday("ts") == 2)).orderBy("ts").collect()
+    assert [(r["prior_rows"], r["prior_mean"]) for r in rows] == [(0, None), (1, 5.0), (2, 89.0), (3, 173.0)]
 
 
 def test_lags_skip_idle_hours(spark):
-    demand = _dense(spark, days=2).where(F.col("hour") != 3)
+    demand = _counted(spark, days=2).where(F.col("hour") != 3)
     out = ops.demand_lags(demand).orderBy("ts").collect()
     at4 = [r for r in out if r["ts"].hour == 4 and r["ts"].day == 1][0]
     assert at4["lag_1h"] == 2
 
 
 def test_split_cutoff_and_ties(spark):
-    rows = ops.demand_features(_dense(spark))
+    rows = ops.demand_features(_counted(spark))
     split = ops.chronological_split(rows, 0.2).collect()
-    assert {r["cutoff"] for r in split} == {dt.datetime(2024, 1, 9)}
+    assert {r["cutoff"] for r in split} == {dt.datetime(2024, 5, 9)}
     assert sum(r["split"] == "train" for r in split) == 192
     assert sum(r["split"] == "test" for r in split) == 48
-    two = rows.unionByName(ops.demand_features(_dense(spark, station="B")))
+    two = rows.unionByName(ops.demand_features(_counted(spark, station="B")))
     cut = ops.chronological_split(two, 0.2)
     at_cut = cut.where(F.col("ts") == F.col("cutoff")).select("split").distinct().collect()
     assert [r["split"] for r in at_cut] == ["test"]
@@ -73,11 +69,11 @@ def test_anomaly_features_with_zero_capacity(spark):
 
 
 def test_future_rows_do_not_change_earlier_features(spark):
-    base = _dense(spark, days=9)
-    changed = base.withColumn("net_flow", F.when(F.col("date") >= dt.date(2024, 1, 8),
+    base = _counted(spark, days=9)
+    changed = base.withColumn("net_flow", F.when(F.col("date") >= dt.date(2024, 5, 8),
                                                  F.col("net_flow") * 7 - 3)
                               .otherwise(F.col("net_flow")))
-    cut = dt.datetime(2024, 1, 8)
+    cut = dt.datetime(2024, 5, 8)
 
     def early(df):
         return sorted(tuple(r) for r in ops.demand_features(df).where(F.col("ts") < cut).collect())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from velotide.plans import ingest, jobs
 
 
@@ -10,12 +12,7 @@ def _rows(df):
 
 
 def test_trip_backfill_writes_plan_results(spark, medium, scratch_dir):
-    try:
-        written = jobs.run_trip_backfill(spark, medium, scratch_dir)
-    except jobs.StationCodeConflict:
-        conflicts = ingest.station_code_conflicts(spark, medium).where("kind = 'duplicate_code'")
-        assert conflicts.count() > 0
-        return
+    written = jobs.run_trip_backfill(spark, medium, scratch_dir)
     trips = spark.read.parquet(written["trips"])
     assert _rows(trips) == _rows(ingest.historical_trip_backfill(spark, medium))
     ledger = spark.read.parquet(written["ledger"])
@@ -37,15 +34,27 @@ def test_trip_backfill_writes_plan_results(spark, medium, scratch_dir):
     assert set(stored_only) <= set(_rows(want))
 
 
-def test_trip_backfill_rerun_loads_nothing_new(spark, medium, scratch_dir):
-    try:
-        jobs.run_trip_backfill(spark, medium, scratch_dir)
-        again = jobs.run_trip_backfill(spark, medium, scratch_dir,
-                                       as_of=__import__("datetime").datetime(2025, 1, 16))
-    except jobs.StationCodeConflict:
-        return
-    assert spark.read.parquet(again["trips"]).count() == 0
-    assert "demand" not in again
+def _tables(spark, written):
+    return {name: _rows(spark.read.parquet(path)) for name, path in written.items()}
+
+
+def test_trip_backfill_rerun_changes_nothing(spark, small, scratch_dir):
+    first = _tables(spark, jobs.run_trip_backfill(spark, small, scratch_dir))
+    assert first["trips"] and first["ledger"] and first["demand"]
+    assert _tables(spark, jobs.run_trip_backfill(spark, small, scratch_dir)) == first
+
+
+def test_stopped_trip_backfill_is_taken_up_again(spark, small, scratch_dir, monkeypatch):
+    whole = _tables(spark, jobs.run_trip_backfill(spark, small, scratch_dir + "/whole"))
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jobs.ledger, "record_loaded_months", stop)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.run_trip_backfill(spark, small, scratch_dir + "/stopped")
+    assert _tables(spark, jobs.run_trip_backfill(spark, small, scratch_dir + "/stopped")) == whole
 
 
 def test_daily_training_merges_only_its_partitions(spark, medium, scratch_dir):

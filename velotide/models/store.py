@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotide.functions.calendar import parse_utc, ts_literal
+from velotide.sources.store import read_if_exists
 
 REGISTRY_SCHEMA = ("model_name string, model_version string, path string, "
                    "trained_until timestamp, saved_at timestamp")
@@ -63,10 +64,8 @@ def register(spark: SparkSession, root: str, model_name: str, version: str,
 
 
 def registry(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(REGISTRY_SCHEMA).parquet(f"{root}/_registry")
-    except Exception:
-        return spark.createDataFrame([], REGISTRY_SCHEMA)
+    stored = read_if_exists(spark, f"{root}/_registry", REGISTRY_SCHEMA)
+    return spark.createDataFrame([], REGISTRY_SCHEMA) if stored is None else stored
 
 
 def latest_version(spark: SparkSession, root: str, model_name: str, as_of=None) -> dict:
@@ -88,15 +87,17 @@ RUNS_SCHEMA = ("model_name string, run_ts timestamp, metric_name string, metric_
 
 
 def log_runs(root: str, runs: DataFrame) -> None:
-    """Append run-metric rows to the store's run log (``<store>/_runs``)."""
+    """Append run-metric rows, with the time of writing, to the store's run log
+    (``<store>/_runs``)."""
     runs.select("model_name", "run_ts", "metric_name", "metric_value",
-                "baseline_metric_value").write.mode("append").parquet(f"{root}/_runs")
+                "baseline_metric_value", F.current_timestamp().alias("logged_at")).write.mode("append").parquet(f"{root}/_runs")
 
 
 def run_log(spark: SparkSession, root: str) -> DataFrame:
     """The run log as a table: the last logged row per (model, run, metric)."""
-    try:
-        logged = spark.read.schema(RUNS_SCHEMA).parquet(f"{root}/_runs")
-    except Exception:
+    logged = read_if_exists(spark, f"{root}/_runs", f"{RUNS_SCHEMA}, logged_at timestamp")
+    if logged is None:
         return spark.createDataFrame([], RUNS_SCHEMA)
-    return logged.dropDuplicates(["model_name", "run_ts", "metric_name"])
+    return (logged.groupBy("model_name", "run_ts", "metric_name")
+            .agg(F.max_by(F.struct("metric_value", "baseline_metric_value"), "logged_at").alias("last"))
+            .select("model_name", "run_ts", "metric_name", "last.*"))

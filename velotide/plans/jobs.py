@@ -1,9 +1,7 @@
 """Batch jobs that persist their results to a warehouse folder.
 
-Inputs are the stored tables under ``base_dir``; outputs go to ``out_dir`` as
-Parquet folders, each written once per run under ``run=<version>`` so a plan
-never overwrites files it is still reading. A rerun of the same version
-rewrites the same folders and yields the same tables.
+Inputs are the stored tables under ``base_dir``; outputs are tables under
+``out_dir`` that runs add to or merge into, so a rerun yields the same tables.
 
 Tables keyed by model version (forecasts, flags, clusters) and hourly demand
 (by date) are merged with ``velotide.sources.store.merge_into``, which
@@ -21,84 +19,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotide.functions.calendar import format_version
+from velotide.models.store import shared_root
 from velotide.operators import ledger, stations as station_ops
 from velotide.operators.demand import hourly_station_demand
-from velotide.operators.trips import trip_station_codes
+from velotide.operators.trips import trip_station_codes, trips_from_records
 from velotide.plans.common import stations, table, valid_records
 from velotide.plans.ingest import historical_backfill_trips
+from velotide.schemas import HOURLY_DEMAND, LOADED_MONTHS, STATIONS
 from velotide.sources import archives
+from velotide.sources.store import append_missing, merge_into, read_if_exists, read_or_empty
 
 
 class StationCodeConflict(RuntimeError):
     """Raised when a station code is held by more than one station."""
 
 
-def latest_output(spark: SparkSession, out_dir: str, name: str, schema) -> DataFrame | None:
-    """The newest ``run=<version>`` of an output table, or None if never written."""
-    try:
-        runs = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")
-    except Exception:
-        return None
-    newest = runs.agg(F.max("run").alias("run"))
-    return runs.join(F.broadcast(newest), "run", "left_semi").select(
-        *[f.name for f in schema.fields])
-
-
-def _write(df: DataFrame, out_dir: str, name: str, version: str) -> str:
-    path = f"{out_dir.rstrip('/')}/{name}/run={version}"
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
 def run_trip_backfill(spark: SparkSession, base_dir: str, out_dir: str,
                       as_of=ledger.DEFAULT_AS_OF,
                       lookback: int = ledger.DEFAULT_LOOKBACK) -> dict:
-    """Load every missing month's valid archives; returns the written paths.
+    """Load every missing month's valid archives; returns the tables' paths.
 
-    The ledger is read from this job's newest written ledger when there is
-    one, so a rerun loads only the months still missing.
+    Every table only gains rows it doesn't hold yet. The ledger is this job's
+    own, begun with the stored one, and is written last: a rerun finds no month
+    missing and changes nothing, and a run that was stopped is taken up again.
     """
-    from velotide.schemas import LOADED_MONTHS
-    version = format_version(as_of)
-    written = {}
-    loaded = (latest_output(spark, out_dir, "loaded_months", LOADED_MONTHS)
-              or table(spark, base_dir, "loaded_months"))
+    out = out_dir.rstrip("/")
+    ledger_path = f"{out}/loaded_months"
+    loaded = read_if_exists(spark, ledger_path, LOADED_MONTHS)
+    loaded = table(spark, base_dir, "loaded_months") if loaded is None else loaded
     members = table(spark, base_dir, "archive_members")
-    written["quarantine"] = _write(archives.invalid_archives(members), out_dir,
-                                   "quarantined_archives", version)
+    invalid = archives.invalid_archives(members)
+    written = {"quarantine": append_missing(spark, f"{out}/quarantined_archives", invalid, ["archive"],
+                                            invalid.schema)}
     months = ledger.loadable_months(
         ledger.missing_months(spark, table(spark, base_dir, "archive_keys"), loaded, as_of,
                               lookback), members).persist()
     records = valid_records(spark, base_dir)
-    placeholders = station_ops.register_legacy_stations(
-        stations(spark, base_dir), trip_station_codes(records), as_of)
-    written["stations"] = _write(placeholders, out_dir, "legacy_stations", version)
-    all_stations = stations(spark, base_dir).unionByName(
-        spark.read.parquet(written["stations"]))
+    placed = read_or_empty(spark, f"{out}/legacy_stations", STATIONS)
+    known = stations(spark, base_dir).unionByName(placed)
+    placeholders = station_ops.register_legacy_stations(known, trip_station_codes(records), as_of)
+    written["stations"] = append_missing(spark, f"{out}/legacy_stations", placeholders, ["station_id"], STATIONS)
+    all_stations = stations(spark, base_dir).unionByName(read_or_empty(spark, written["stations"], STATIONS))
+    new_trips = historical_backfill_trips(records, months, loaded)
+    written["trips"] = append_missing(spark, f"{out}/trips", new_trips, ["ride_id"], new_trips.schema)
     duplicates = (all_stations.where(F.col("short_name").isNotNull()).groupBy("short_name")
                   .count().where(F.col("count") > 1).limit(1).collect())
-    new_trips = historical_backfill_trips(records, months, loaded)
-    written["trips"] = _write(new_trips, out_dir, "trips", version)
     if duplicates:
         raise StationCodeConflict(
             f"station code {duplicates[0]['short_name']!r} is held by several stations")
     span = ledger.refresh_range(months).first()
+    written["demand"] = f"{out}/hourly_station_demand"
     if span["start"] is not None:
-        from velotide.operators.trips import trips_from_records
-        from velotide.models.store import shared_root
-        from velotide.schemas import HOURLY_DEMAND
-        from velotide.sources.store import merge_into
         demand = hourly_station_demand(trips_from_records(records), all_stations,
                                        span["start"], span["end"])
         # Upsert by date partition: refreshed hours overwrite, stored hours
         # outside the range (or now idle) are kept.
-        target = f"{out_dir.rstrip('/')}/hourly_station_demand"
-        merge_into(spark, target, demand, ["station_id", "date", "hour"], ["date"],
+        merge_into(spark, written["demand"], demand, ["station_id", "date", "hour"], ["date"],
                    shared_root(spark), HOURLY_DEMAND)
-        written["demand"] = target
-    ledger_rows = ledger.record_loaded_months(loaded, months, records, as_of)
-    written["ledger"] = _write(ledger_rows, out_dir, "loaded_months", version)
+    written["ledger"] = append_missing(
+        spark, ledger_path, ledger.record_loaded_months(loaded, months, records, as_of), ["yyyymm"], LOADED_MONTHS)
     months.unpersist()
     return written
 
@@ -110,11 +89,9 @@ def run_daily_training(spark: SparkSession, base_dir: str, out_dir: str, as_of=N
 
     Returns the number of partitions rewritten per table.
     """
-    from velotide.models.store import shared_root
     from velotide.operators.outputs import CLUSTER_KEY, FLAG_KEY, PREDICTION_KEY, RUN_KEY
     from velotide.plans import models
     from velotide.schemas import CLUSTERS, FLAGS, MODEL_RUNS, PREDICTIONS
-    from velotide.sources.store import merge_into
     as_of = as_of or models.RUN_AS_OF
     staging = shared_root(spark)
     out = out_dir.rstrip("/")

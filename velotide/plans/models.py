@@ -227,13 +227,16 @@ def clustering_run_rows(spark, silhouette_value: float, as_of) -> DataFrame:
         MODEL_RUNS)
 
 
+# Jobs read all trips that had happened at their ``as_of``.
+FIRST_TRIP = _dt.datetime(1970, 1, 1)
+
 # Forecasting ----------------------------------------------------------------
 
 def forecast_training_rows(spark: SparkSession, base_dir: str, as_of,
                            lookback_days: int | None = forecast.DEFAULT_LOOKBACK_DAYS):
-    """Complete feature rows of the lookback window, cached: the row-count
+    """Complete feature rows of the lookback window before ``as_of``, cached: the row-count
     guard, the split cutoff and the forest fit all read them."""
-    rows = feature_ops.demand_with_capacity(hourly_demand(spark, base_dir),
+    rows = feature_ops.demand_with_capacity(hourly_demand(spark, base_dir, FIRST_TRIP, as_of),
                                             stations(spark, base_dir), as_of, lookback_days)
     complete = feature_ops.demand_features(rows).na.drop(
         subset=feature_ops.FORECAST_FEATURES + [feature_ops.TARGET]).persist()
@@ -282,27 +285,6 @@ def newest_forecaster(spark: SparkSession, base_dir: str, as_of, known=None):
     return PipelineModel.load(entry["path"]), entry["model_version"]
 
 
-def forecast_run(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF,
-                 lookback_days: int | None = forecast.DEFAULT_LOOKBACK_DAYS):
-    """(test predictions, split) of the forecaster of ``as_of``'s version,
-    fitting it only when it is not stored yet."""
-    root = store.store_root(spark, base_dir)
-    version = format_version(as_of)
-    try:
-        found = store.latest_version(spark, root, forecast.MODEL_NAME, as_of)
-    except store.NoModel:
-        found = None
-    if found is None or found["model_version"] != version:
-        _, predictions, split = fit_forecaster(spark, base_dir, as_of, lookback_days)
-        return predictions, split
-    from pyspark.ml import PipelineModel
-    model = PipelineModel.load(found["path"])
-    complete = forecast_training_rows(spark, base_dir, as_of, lookback_days)
-    split = feature_ops.chronological_split(complete)
-    test = split.where(F.col("split") == "test").withColumnRenamed("ts", "target_ts")
-    return forecast.score(model, test, version), split
-
-
 def _forecast_runs(predictions: DataFrame, split: DataFrame, as_of) -> DataFrame:
     test = split.where(F.col("split") == "test").select(
         "station_id", "ts", "net_flow", "lag_168h")
@@ -330,14 +312,14 @@ def predict_live(spark: SparkSession, base_dir: str, as_of=asof.DEFAULT_AS_OF,
     model, version = newest_forecaster(spark, base_dir, as_of, known)
     features = asof.live_features(spark, stations(spark, base_dir),
                                   table(spark, base_dir, "status_history"),
-                                  hourly_demand(spark, base_dir), as_of)
+                                  hourly_demand(spark, base_dir, FIRST_TRIP, as_of), as_of)
     return forecast.score(model, features, version)
 
 
 def versioned_models(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF) -> DataFrame:
     """Save the forecaster under its version, reload the newest one, and list
     the registry with the version that was reloaded."""
-    ensure_forecaster(spark, base_dir, as_of)
+    fit_forecaster(spark, base_dir, as_of)
     root = store.store_root(spark, base_dir)
     _, loaded = forecast.load_forecaster(spark, root)
     return (store.registry(spark, root)
@@ -359,7 +341,7 @@ def training_run(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF) -> dict:
     if not gate["ready"]:
         raise NotReady(f"upstream data not ready at {as_of}: {gate.asDict()}")
     version = gate["model_version"]
-    predictions, split = forecast_run(spark, base_dir, as_of)
+    _, predictions, split = fit_forecaster(spark, base_dir, as_of)
     predictions = predictions.persist()
     runs = _forecast_runs(predictions, split, as_of)
     flags = anomaly_flag_batch(spark, base_dir, as_of).persist()

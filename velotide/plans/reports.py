@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from velotide.operators import demand as demand_ops
 from velotide.operators import reports as ops
 from velotide.plans.common import hourly_demand, stations, table
-from velotide.plans.demand import DAILY_USAGE_CTE, HOURLY_DEMAND_CTE
+from velotide.plans.demand import ACTIVE_DAYS_CTE, HOURLY_DEMAND_CTE
 
 # Latest version per output, and the rows of that version.
 LATEST_VERSIONS_CTE = """
@@ -137,18 +137,12 @@ LEFT JOIN demand d ON d.station_id = b.station_id
 WHERE b.kind = 'backtest'
 """
 
-CLUSTER_USAGE_PROFILE_SQL = f"""WITH {LATEST_VERSIONS_CTE}, {DAILY_USAGE_CTE},
-summary AS (
-  SELECT station_id, avg(activity) AS avg_trips_per_day,
-         avg(departures) FILTER (WHERE NOT weekend) AS weekday_avg_departures,
-         avg(departures) FILTER (WHERE weekend) AS weekend_avg_departures
-  FROM daily GROUP BY station_id
-)
-SELECT s.station_id, c.cluster_label, s.avg_trips_per_day, s.weekday_avg_departures,
-       s.weekend_avg_departures,
-       s.weekday_avg_departures / (coalesce(s.weekend_avg_departures, 0) + 0.001)
-         AS weekday_weekend_ratio
-FROM summary s JOIN latest_clusters c USING (station_id)
+CLUSTER_USAGE_PROFILE_SQL = f"""WITH {LATEST_VERSIONS_CTE}, {ACTIVE_DAYS_CTE}
+SELECT station_id, cluster_label, total_activity / num_days AS avg_trips_per_day,
+       weekday_departures / nullif(num_weekdays, 0) AS weekday_avg_departures,
+       weekend_departures / nullif(num_weekend_days, 0) AS weekend_avg_departures,
+       weekday_avg_departures / (coalesce(weekend_avg_departures, 0) + 0.001) AS weekday_weekend_ratio
+FROM latest_clusters JOIN active USING (station_id)
 """
 
 

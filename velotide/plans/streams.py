@@ -37,16 +37,16 @@ def live_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     from velotide.models import forecast
-    from velotide.plans.models import ensure_forecaster
+    from velotide.plans.models import FIRST_TRIP, ensure_forecaster
     root = store.store_root(spark, base_dir)
-    last_poll = table(spark, base_dir, "status_polls").agg(F.max("fetched_at")).first()[0]
+    first_poll = table(spark, base_dir, "status_polls").agg(F.min("fetched_at")).first()[0]
     try:
-        store.latest_version(spark, root, forecast.MODEL_NAME, last_poll or LIVE_MODEL_AS_OF)
+        store.latest_version(spark, root, forecast.MODEL_NAME, first_poll or LIVE_MODEL_AS_OF)
     except store.NoModel:
         ensure_forecaster(spark, base_dir, LIVE_MODEL_AS_OF)
     return run_live_demand_forecast(
         spark, base_dir, stations(spark, base_dir), table(spark, base_dir, "status_history"),
-        hourly_demand(spark, base_dir), store.store_root(spark, base_dir),
+        hourly_demand(spark, base_dir, FIRST_TRIP, first_poll or LIVE_MODEL_AS_OF), root,
         new_state_dir(spark, base_dir, "forecast"))
 
 

@@ -250,7 +250,7 @@ def read_zip_archives(spark: SparkSession, paths: list[str] | str,
     """
     files = spark.read.format("binaryFile").load(paths)
     local = open_by_path if open_by_path is not None else all(
-        str(p).startswith(("/", "file:")) for p in (paths if isinstance(paths, list) else [paths]))
+        str(p).startswith("file:") for p in (paths if isinstance(paths, list) else [paths]))
     # Local files are opened by path inside the task; elsewhere the bytes are
     # carried in the content column (one file per value, under 2 GB).
     listing = files.select("path") if local else files.select("path", "content")
@@ -265,7 +265,7 @@ def read_zip_archives(spark: SparkSession, paths: list[str] | str,
                   "end_station_id string, start_lat string, start_lng string, end_lat string, "
                   "end_lng string, member_casual string")
     parsed = records.select("archive", "member", "line_no",
-                            F.from_csv("line", csv_schema, {"mode": "FAILFAST"}).alias("r"))
+                            F.from_csv("line", csv_schema, {"mode": "FAILFAST", "escape": '"'}).alias("r"))
     cols = [F.col("archive"), F.col("member"), F.col("line_no")]
     for name in TRIP_CSV_COLUMNS:
         raw = F.col(f"r.{name}")

@@ -29,8 +29,8 @@ INFO_SCHEMA = T.StructType([T.StructField("data", T.StructType([
 
 STATUS_ELEMENT = T.StructType([
     T.StructField("station_id", T.StringType()),
-    T.StructField("num_bikes_available", T.IntegerType()),
-    T.StructField("num_docks_available", T.IntegerType()),
+    T.StructField("num_bikes_available", T.StringType()),  # 5, 5.0 and "5" all occur
+    T.StructField("num_docks_available", T.StringType()),
     T.StructField("is_renting", T.StringType()), T.StructField("is_returning", T.StringType()),
     T.StructField("last_reported", T.DoubleType())])
 STATUS_SCHEMA = T.StructType([T.StructField("data", T.StructType([
@@ -102,14 +102,19 @@ def _flag(value: Column) -> Column:
     return F.coalesce(F.lower(value).isin("1", "true"), F.lit(False))
 
 
+def _count(value: Column) -> Column:
+    """A listed count as a whole number: 0 if missing, null if it is no number."""
+    return F.when(value.isNull(), F.lit(0)).otherwise(value.try_cast("double").try_cast("int"))
+
+
 def _explode_status(polls: DataFrame) -> DataFrame:
     rows = polls.select("poll_id", "fetched_at", F.posexplode("stations").alias("pos", "s"))
     last = F.col("s.last_reported")
     return rows.select(
         "poll_id", "fetched_at", "pos", F.col("s.station_id").alias("station_id"),
         F.coalesce(F.timestamp_seconds(F.when(last != 0, last)), F.col("fetched_at")).alias("ts"),
-        F.coalesce(F.col("s.num_bikes_available"), F.lit(0)).alias("num_bikes_available"),
-        F.coalesce(F.col("s.num_docks_available"), F.lit(0)).alias("num_docks_available"),
+        F.coalesce(_count(F.col("s.num_bikes_available")), F.lit(0)).alias("num_bikes_available"),
+        F.coalesce(_count(F.col("s.num_docks_available")), F.lit(0)).alias("num_docks_available"),
         _flag(F.col("s.is_renting")).alias("is_renting"),
         _flag(F.col("s.is_returning")).alias("is_returning"))
 
@@ -125,9 +130,9 @@ def parse_station_status(status_polls: DataFrame) -> DataFrame:
 
 
 def _element_reason(s: Column) -> Column:
-    bikes = F.coalesce(s["num_bikes_available"], F.lit(0))
-    docks = F.coalesce(s["num_docks_available"], F.lit(0))
+    bikes, docks = _count(s["num_bikes_available"]), _count(s["num_docks_available"])
     return (F.when(s["station_id"].isNull() | (s["station_id"] == ""), F.lit("empty_id"))
+            .when(bikes.isNull() | docks.isNull(), F.lit("not_a_number"))
             .when((bikes < 0) | (docks < 0), F.lit("negative"))
             .when(bikes.cast("long") + docks.cast("long") > MAX_STATION_TOTAL, F.lit("too_large")))
 
@@ -144,8 +149,8 @@ def _judged(status_polls: DataFrame) -> DataFrame:
 
 def validate_feed(status_polls: DataFrame) -> DataFrame:
     """Verdict per distinct status poll: rejected with the first reason found
-    (``empty``, then per element in list order ``empty_id``, ``negative``,
-    ``too_large``), else accepted."""
+    (``empty``, then per element in list order ``empty_id``,
+    ``not_a_number``, ``negative``, ``too_large``), else accepted."""
     return _judged(status_polls).select(
         "poll_id", "fetched_at", F.size("stations").alias("stations"),
         F.col("reason").isNull().alias("accepted"), "reason")

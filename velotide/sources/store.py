@@ -16,19 +16,42 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotide.operators.merge import insert_new, upsert
 
 
+def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at ``path``, or None if there is none. Other errors are raised:
+    a table that can't be read just now must not pass for a missing one."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def append_missing(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], schema) -> str:
+    """Append the batch's rows whose key the table doesn't hold yet. A repeated
+    or resumed run therefore adds nothing twice and removes nothing."""
+    columns = schema.fieldNames()
+    stored = read_if_exists(spark, path, schema)
+    new = batch.select(*columns)
+    if stored is not None:
+        new = new.join(stored.select(*keys), list(keys), "left_anti").select(*columns)
+    new.write.mode("append").parquet(path)
+    return path
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """A partitioned table in its declared column order (partition columns
     would otherwise come last), or an empty one if it does not exist yet."""
-    try:
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except Exception:
-        return spark.createDataFrame([], schema)
+    stored = read_if_exists(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored.select(*schema.fieldNames())
 
 
 def merge_into(spark: SparkSession, target_path: str, batch: DataFrame, keys: Sequence[str],

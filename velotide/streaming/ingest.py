@@ -32,6 +32,7 @@ from velotide.operators import stations as station_ops
 from velotide.operators.merge import last_per_key, new_rows
 from velotide.schemas import POLLS, PREDICTIONS, SNAPSHOTS, STATIONS
 from velotide.sources import feeds
+from velotide.sources.store import read_if_exists
 
 SNAPSHOT_KEY = ["station_id", "ts"]
 SNAPSHOT_COLUMNS = [f.name for f in SNAPSHOTS.fields]
@@ -39,11 +40,7 @@ PREDICTION_KEY = ["station_id", "target_ts", "model_version"]
 
 
 def _exists(spark: SparkSession, path: str, schema) -> bool:
-    try:
-        spark.read.schema(schema).parquet(path).limit(1).collect()
-        return True
-    except Exception:
-        return False
+    return read_if_exists(spark, path, schema) is not None
 
 
 def poll_stream(spark: SparkSession, landing_dir: str, feed: str,
@@ -68,14 +65,17 @@ class StationStore:
             stations.select(*[f.name for f in STATIONS.fields]).write.mode("overwrite").parquet(
                 f"{self.path}/version=0")
 
-    def current(self) -> DataFrame:
+    def current(self, before: int | None = None) -> DataFrame:
+        """The newest version; for a batch, the newest that earlier ones left."""
         stored = self.spark.read.parquet(self.path)
+        if before is not None:
+            stored = stored.where(F.col("version") <= before)
         newest = stored.agg(F.max("version").alias("version"))
         return stored.join(F.broadcast(newest), "version", "left_semi").drop("version").select(
             *[f.name for f in STATIONS.fields])
 
     def merge_batch(self, polls: DataFrame, batch_id: int) -> None:
-        merged = station_ops.upsert_stations(self.current(), polls)
+        merged = station_ops.upsert_stations(self.current(batch_id), polls)
         # Written to its own version folder: the current version is still being
         # read by this plan, so it is never overwritten in place.
         merged.write.mode("overwrite").parquet(f"{self.path}/version={batch_id + 1}")
@@ -97,11 +97,10 @@ class SnapshotStore:
         self.path = f"{state_dir}/snapshots_appended"
 
     def _appended_with_batch(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.path).select(*SNAPSHOT_COLUMNS, "batch")
-        except Exception:
-            return self.spark.createDataFrame([], SNAPSHOTS).withColumn(
-                "batch", F.lit(None).cast("long"))
+        stored = read_if_exists(self.spark, self.path)
+        if stored is None:
+            return self.spark.createDataFrame([], SNAPSHOTS).withColumn("batch", F.lit(None).cast("long"))
+        return stored.select(*SNAPSHOT_COLUMNS, "batch")
 
     def appended(self) -> DataFrame:
         return self._appended_with_batch().select(*SNAPSHOT_COLUMNS)
@@ -154,15 +153,18 @@ class LatestStatusStore:
             latest_status(snapshots).select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(
                 f"{self.path}/version=0")
 
-    def current(self) -> DataFrame:
+    def current(self, before: int | None = None) -> DataFrame:
+        """The newest version; for a batch, the newest that earlier ones left."""
         stored = self.spark.read.parquet(self.path)
+        if before is not None:
+            stored = stored.where(F.col("version") <= before)
         newest = stored.agg(F.max("version").alias("version"))
         return stored.join(F.broadcast(newest), "version", "left_semi").select(
             *SNAPSHOT_COLUMNS)
 
     def merge_batch(self, fresh: DataFrame, batch_id: int) -> None:
         from velotide.operators.reports import latest_status
-        merged = latest_status(self.current().unionByName(fresh.select(*SNAPSHOT_COLUMNS)))
+        merged = latest_status(self.current(batch_id).unionByName(fresh.select(*SNAPSHOT_COLUMNS)))
         merged.write.mode("overwrite").parquet(f"{self.path}/version={batch_id + 1}")
 
 
@@ -185,6 +187,13 @@ class PredictionLog:
             *[f.name for f in PREDICTIONS.fields])
 
 
+def record_rejected(verdicts: DataFrame, state_dir: str, feed: str, batch_id: int) -> None:
+    """Write a batch's rejected polls to a folder of their own, so that a retried
+    batch replaces what it wrote before."""
+    verdicts.where(~F.col("accepted")).select("poll_id", "fetched_at", "reason").write.mode(
+        "overwrite").parquet(f"{state_dir}/rejected_polls/feed={feed}/batch_id={batch_id}")
+
+
 def run_live_status_ingest(spark: SparkSession, landing_dir: str, stored_stations: DataFrame,
                            stored_snapshots: DataFrame, state_dir: str,
                            available_now: bool = True) -> DataFrame:
@@ -203,12 +212,12 @@ def run_live_status_ingest(spark: SparkSession, landing_dir: str, stored_station
 
     def info_batch(df: DataFrame, batch_id: int) -> None:
         stations.merge_batch(df, batch_id)
+        record_rejected(feeds.validate_info_polls(df), state_dir, "info", batch_id)
 
     def status_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         verdicts = snapshots.append_batch(df, latest, batch_id)
-        verdicts.where(~F.col("accepted")).withColumn("batch_id", F.lit(batch_id)).write.mode(
-            "append").parquet(f"{state_dir}/rejected_polls")
+        record_rejected(verdicts, state_dir, "status", batch_id)
         df.unpersist()
 
     for feed, handler in (("info_polls", info_batch), ("status_polls", status_batch)):
@@ -241,7 +250,7 @@ def run_live_demand_forecast(spark: SparkSession, landing_dir: str, stations: Da
 
     def status_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        verdicts = snapshots.append_batch(df)
+        verdicts = snapshots.append_batch(df, batch_id=batch_id)
         as_of = verdicts.where("accepted").agg(F.max("fetched_at").alias("t")).first()["t"]
         df.unpersist()
         if as_of is None:
@@ -288,10 +297,10 @@ def start_live_status_ingest(spark: SparkSession, landing_dir: str, stored_stati
         info = df.where(F.col("feed") == "info").drop("feed")
         if info.limit(1).count():
             stations.merge_batch(info, batch_id)
+            record_rejected(feeds.validate_info_polls(info), state_dir, "info", batch_id)
         status = df.where(F.col("feed") == "status").drop("feed")
         verdicts = snapshots.append_batch(status, latest, batch_id)
-        verdicts.where(~F.col("accepted")).withColumn("batch_id", F.lit(batch_id)).write.mode(
-            "append").parquet(f"{state_dir}/rejected_polls")
+        record_rejected(verdicts, state_dir, "status", batch_id)
         df.unpersist()
 
     return (source.writeStream.foreachBatch(batch)
