@@ -39,6 +39,7 @@ from velotide.llm.words import LOWER_ASCII, grams, mix, split_words, text_blocks
 SHINGLE_WORDS = 5
 DENSE_WORDS = 16   # of 64 bits, in the sketch that all sets have
 GROUP_CHUNK = 2_048
+BROADCAST_ROWS = 1_000_000
 LONGS = ArrayType(LongType())
 SET_ROW = StructType([StructField("size", LongType()), StructField("node", LongType()), StructField("sketch", LONGS)])
 OFFER = StructType([StructField("node", LongType()), StructField("keys", LONGS)])
@@ -154,7 +155,9 @@ def _shingles(texts: pa.Array) -> pa.Array:
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs of nodes ``a`` and ``b`` whose whole sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    rows = sets.groupBy("node").agg(F.min("row").alias("row")).join(wanted, "node")
+    rows = sets.groupBy("node").agg(F.min("row").alias("row")).join(wanted, "node").checkpoint()
+    if rows.count() <= BROADCAST_ROWS:  # two numbers each; saves a shuffle of all texts
+        rows = F.broadcast(rows)
     whole = texts.join(rows, "row").select("node", _shingles("text").alias("shingles"))
     both = (pairs.join(whole.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(whole.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"))
