@@ -154,6 +154,7 @@ def _shingles(texts: pa.Array) -> pa.Array:
 
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs of nodes ``a`` and ``b`` whose whole sets are similar enough."""
+    pairs = pairs.checkpoint()  # read twice below, and dear to find
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     rows = sets.groupBy("node").agg(F.min("row").alias("row")).join(wanted, "node").checkpoint()
     if rows.count() <= BROADCAST_ROWS:  # two numbers each; saves a shuffle of all texts
@@ -238,19 +239,18 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
     sets = rows.select("row", _set_row("text").alias("s")).select("row", "s.*").checkpoint()
     offered = (rows.select(_offer("text").alias("o")).select("o.node", F.explode("o.keys").alias("key"))
                .repartition("key"))
-    nodes = sets.groupBy("node").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch"))
+    nodes = sets.groupBy("node").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch")).checkpoint()
     groups = _frequent_keys_left_out(offered).checkpoint()
     ends = groups.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
     pairs = (groups.join(ends, "key").select("node", F.explode(F.array("first", "last")).alias("other"))
              .where("node <> other")
              .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-    links = _verified(_possible(pairs, nodes), sets, rows).checkpoint()
-    component = connected_components(links).checkpoint()
+    component = connected_components(_verified(_possible(pairs, nodes), sets, rows)).checkpoint()
     for closest in (True, False):  # the nearest pairs join most of what is left, so few remain for all pairs
         more = _verified(_left_apart(groups, nodes, component, closest), sets, rows).checkpoint()
         if not more.isEmpty():
-            links = links.unionByName(more)
-            component = connected_components(links).checkpoint()
+            known = component.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            component = connected_components(known.unionByName(more)).checkpoint()
     placed = (sets.select("row", "size", "node").join(component, "node", "left")
               .withColumn("component", F.when(F.col("size") > 0, F.coalesce("component", "node"))))
     smallest = placed.where("size > 0").groupBy("component").agg(F.min("row").alias("smallest"))
