@@ -1,22 +1,21 @@
 """Station archetypes: standardised usage features, k-means, silhouette, labels.
 
-Points are stations, so their number is bounded by the station dimension, not
-by the trip volume. The model search fits k-means for every k and restart:
-many small fits over the same bounded point set. Spark distributes the fits
-themselves, one task per (k, restart) over a grid DataFrame, each running
-Lloyd's iterations with k-means++ seeding in NumPy on the broadcast point
-matrix (its size is checked first). Running each fit as its own sequence of
-MLlib jobs would spend its time scheduling one tiny job per iteration.
-
-The silhouette needs plain Euclidean distances between all points: each task
-computes, for its batch of points, the mean distance to every cluster against
-the broadcast matrix, so no pair table is ever materialised.
+The k-means search moves the centres of all its fits in the same pass over the
+points: tasks sum up their points by nearest centre, and only those sums, a few
+rows for each fit, reach the driver.
+
+The silhouette needs plain Euclidean distances between all points. Points are
+dealt into blocks; each task compares two blocks and returns every point's
+summed distance to each cluster, so neither a pair table nor a copy of all
+points is ever held in one place.
 """
 
 from __future__ import annotations
 
 import sys
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +30,8 @@ USAGE_FEATURES = ["avg_trips_per_day", "weekday_weekend_ratio", "peak_hour",
                   "avg_trip_duration_min", "net_flow_variance"]
 K_CANDIDATES = range(2, 8)
 RESTARTS = 10
-# Largest point set the exact silhouette broadcasts (points x features doubles).
-MAX_SILHOUETTE_POINTS = 500_000
+SEED_POINTS = 1_000  # of which the first centres are drawn; every fit then runs over all points
+BLOCK_POINTS = 2_048  # points a task compares with as many others
 
 # Cluster names from the centre's weekday-weekend ratio and trips per day.
 COMMUTER_RATIO = 1.3
@@ -96,157 +95,135 @@ def label_clusters(raw: DataFrame, assignments: DataFrame) -> DataFrame:
                                      F.col("avg_trips_per_day")).alias("cluster_label"))
 
 
-def _silhouette_values(X, lab, k, rows):
-    """Silhouette of the points ``rows`` (indices into X) against all of X."""
-    import numpy as np
-    sizes = np.bincount(lab, minlength=k).astype(float)
-    P = X[rows]
-    dist = np.sqrt(((P[:, None, :] - X[None, :, :]) ** 2).sum(axis=2))
-    sums = np.zeros((len(rows), k))
-    for c in range(k):
-        sums[:, c] = dist[:, lab == c].sum(axis=1)
-    mine = lab[rows]
-    idx = np.arange(len(rows))
-    alone = sizes[mine] <= 1
-    a = np.where(alone, 0.0, sums[idx, mine] / np.maximum(sizes[mine] - 1, 1))
-    means = sums / sizes[None, :]
-    means[idx, mine] = np.inf
-    b = means.min(axis=1) if k > 1 else np.zeros(len(rows))
-    denom = np.maximum(a, b)
-    return np.where(alone | (denom == 0), 0.0, (b - a) / np.where(denom == 0, 1, denom))
-
-
-def collect_points(points: DataFrame, cols=USAGE_FEATURES, label: str = "cluster_id",
-                   key: str = "station_id", max_points: int = MAX_SILHOUETTE_POINTS):
-    """The point matrix as pandas, read in one pass and refused above ``max_points``."""
-    matrix = points.select(key, label, *cols).limit(max_points + 1).toPandas()
-    if len(matrix) > max_points:
-        raise ValueError(f"more than {max_points} points; the exact silhouette would not fit")
-    return matrix
-
-
-def silhouette_from_matrix(spark, matrix, cols=USAGE_FEATURES, label: str = "cluster_id",
-                           key: str = "station_id", chunk: int = 512) -> DataFrame:
-    """(key, silhouette) per point of a collected point matrix.
-
-    The matrix is broadcast and Spark spreads chunks of point indices over
-    tasks; each task compares its chunk with every point, so no pair table is
-    built.
-    """
-    import numpy as np
-    import pandas as pd
-    schema = T.StructType([T.StructField(key, T.StringType()),
-                           T.StructField("silhouette", T.DoubleType())])
-    if len(matrix) == 0:
-        return spark.createDataFrame([], schema)
-    codes, lab = np.unique(matrix[label].to_numpy(), return_inverse=True)
-    shared = spark.sparkContext.broadcast(
-        (matrix[list(cols)].to_numpy(dtype=float), lab, len(codes), matrix[key].tolist()))
-
-    def score(batches):
-        X, labels, k, keys = shared.value
-        for pdf in batches:
-            for start in pdf["id"].tolist():
-                rows = np.arange(start, min(start + chunk, len(X)))
-                values = _silhouette_values(X, labels, k, rows)
-                yield pd.DataFrame({key: [keys[r] for r in rows], "silhouette": values})
-
-    tasks = max(1, min((len(matrix) + chunk - 1) // chunk, spark.sparkContext.defaultParallelism))
-    starts = spark.range(0, len(matrix), chunk, numPartitions=tasks)
-    return starts.mapInPandas(score, schema)
+def _distance_sums(cols, label: str, key: str):
+    """Per left point of two blocks: its summed distance to the right points of
+    each cluster, and their number."""
+    def compare(block):
+        left, right = block[block["is_left"]], block[~block["is_left"]]
+        squares = np.zeros((len(left), len(right)))
+        for c in cols:
+            squares += (left[c].to_numpy(float)[:, None] - right[c].to_numpy(float)[None, :]) ** 2
+        distance = np.sqrt(squares)
+        found = [pd.DataFrame({key: left[key], label: left[label], "other": other,
+                               "total": distance[:, (right[label] == other).to_numpy()].sum(axis=1),
+                               "members": int((right[label] == other).sum())})
+                 for other in right[label].unique()]
+        return pd.concat(found) if found else pd.DataFrame(columns=[key, label, "other", "total", "members"])
+    return compare
 
 
 def silhouette_per_point(points: DataFrame, cols=USAGE_FEATURES, label: str = "cluster_id",
-                         key: str = "station_id") -> DataFrame:
-    """(key, silhouette) per point with plain Euclidean distance.
+                         key: str = "station_id", block_points: int = BLOCK_POINTS) -> DataFrame:
+    """(key, label, silhouette) per point with plain Euclidean distance.
 
     For a point, a is its mean distance to the other members of its cluster
     and b the least mean distance to another cluster; the value is
     (b - a) / max(a, b), and 0 for a point alone in its cluster or when
     a = b = 0.
     """
-    matrix = collect_points(points, cols, label, key)
-    return silhouette_from_matrix(points.sparkSession, matrix, cols, label, key)
+    cols = list(cols)
+    rows = points.select(key, F.col(label).cast("int").alias(label), *cols)
+    blocks = rows.agg(F.ceil(F.count(F.lit(1)) / block_points).cast("int").alias("blocks"))
+    meetings = F.expr("""flatten(transform(sequence(0, blocks - 1), other -> array(
+        named_struct('i', block, 'j', other, 'is_left', true),
+        named_struct('i', other, 'j', block, 'is_left', false))))""")
+    dealt = (rows.crossJoin(F.broadcast(blocks))
+             .withColumn("block", F.pmod(F.xxhash64(key), F.col("blocks")).cast("int"))
+             .select(key, label, *cols, F.inline(meetings)))
+    schema = T.StructType([points.schema[key], T.StructField(label, T.IntegerType()),
+                           T.StructField("other", T.IntegerType()), T.StructField("total", T.DoubleType()),
+                           T.StructField("members", T.LongType())])
+    sums = (dealt.groupBy("i", "j").applyInPandas(_distance_sums(cols, label, key), schema)
+            .groupBy(key, label, "other").agg(F.sum("total").alias("total"), F.sum("members").alias("members")))
+    own = F.col("other") == F.col(label)
+    a = F.col("own_total") / F.greatest(F.col("own_members") - 1, F.lit(1))
+    b = F.coalesce("nearest", F.lit(0.0))
+    value = F.coalesce((b - a) / F.nullif(F.greatest(a, b), F.lit(0.0)), F.lit(0.0))
+    return (sums.groupBy(key, label)
+            .agg(F.max(F.when(own, F.col("total"))).alias("own_total"),
+                 F.max(F.when(own, F.col("members"))).alias("own_members"),
+                 F.min(F.when(~own, F.col("total") / F.col("members"))).alias("nearest"))
+            .select(key, label, F.when(F.col("own_members") <= 1, 0.0).otherwise(value).alias("silhouette")))
 
 
 def silhouette_score(points: DataFrame, cols=USAGE_FEATURES, label: str = "cluster_id",
                      key: str = "station_id") -> DataFrame:
     """One row: mean silhouette over all points, point count, cluster count."""
-    matrix = collect_points(points, cols, label, key)
-    clusters = int(matrix[label].nunique())
-    if clusters < 2:
+    if points.select(label).distinct().limit(2).count() < 2:
         raise ValueError("silhouette needs at least two clusters")
-    per_point = silhouette_from_matrix(points.sparkSession, matrix, cols, label, key)
-    return per_point.agg(F.avg("silhouette").alias("silhouette_score"),
-                         F.count(F.lit(1)).alias("n")).withColumn(
-        "clusters", F.lit(clusters).cast("int"))
+    return silhouette_per_point(points, cols, label, key).agg(
+        F.avg("silhouette").alias("silhouette_score"), F.count(F.lit(1)).alias("n"),
+        F.count_distinct(label).cast("int").alias("clusters"))
 
 
-def _kmeans(X, k: int, seed: int, max_iter: int, tol: float):
-    """Lloyd's k-means with k-means++ seeding; returns (labels, centres, inertia)."""
-    import numpy as np
+def _first_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """k-means++ seeding: each next centre is likelier the farther it is from the others."""
     rng = np.random.default_rng(seed)
-    n = len(X)
-    centres = np.empty((k, X.shape[1]))
-    centres[0] = X[rng.integers(n)]
-    closest = ((X - centres[0]) ** 2).sum(axis=1)
-    for c in range(1, k):
-        total = closest.sum()
-        pick = rng.integers(n) if total <= 0 else rng.choice(n, p=closest / total)
-        centres[c] = X[pick]
-        closest = np.minimum(closest, ((X - centres[c]) ** 2).sum(axis=1))
-    scale = tol * float(np.mean(np.var(X, axis=0))) if n else 0.0
-    for _ in range(max_iter):
-        d2 = ((X[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-        labels = d2.argmin(axis=1)
-        moved = centres.copy()
-        for c in range(k):
-            members = X[labels == c]
-            if len(members):
-                moved[c] = members.mean(axis=0)
-        shift = ((moved - centres) ** 2).sum()
-        centres = moved
-        if shift <= scale:
-            break
-    d2 = ((X[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-    labels = d2.argmin(axis=1)
-    return labels, centres, float(d2[np.arange(n), labels].sum())
+    centres = sample[[rng.integers(len(sample))]]
+    while len(centres) < k:
+        away = _squares(sample, centres).min(axis=1)
+        chance = away / away.sum() if away.sum() > 0 else None
+        centres = np.vstack([centres, sample[rng.choice(len(sample), p=chance)]])
+    return centres
 
 
-def _fit_grid(shared, max_iter, tol):
-    def fit(pdf):
-        import pandas as pd
-        X = shared.value
-        out = []
-        for k, seed in zip(pdf["k"], pdf["seed"]):
-            labels, _, inertia = _kmeans(X, int(k), int(seed), max_iter, tol)
-            out.append((int(k), int(seed), inertia, labels.astype("int32").tolist()))
-        return pd.DataFrame(out, columns=["k", "seed", "inertia", "labels"])
-    return fit
+def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
 
 
-def fit_candidates(points: DataFrame, cols, ks, restarts: int, seed: int, max_iter: int = 300,
-                   tol: float = 1e-4, max_points: int = MAX_SILHOUETTE_POINTS,
-                   min_points: int = 1):
-    """Best labelling per k (lowest inertia over ``restarts`` seeds).
+def _sums_by_centre(cols, fits: dict[int, np.ndarray]):
+    """Per fit and centre: the number and sums of the points nearest to it."""
+    def add_up(batches):
+        for batch in batches:
+            points = batch[cols].to_numpy(float)
+            for fit, centres in fits.items():
+                squares = _squares(points, centres)
+                nearest = squares.argmin(axis=1)
+                sums = {c: np.bincount(nearest, points[:, i], len(centres)) for i, c in enumerate(cols)}
+                yield pd.DataFrame({"fit": fit, "centre": np.arange(len(centres)),
+                                    "members": np.bincount(nearest, minlength=len(centres)),
+                                    "inertia": np.bincount(nearest, squares.min(axis=1), len(centres)), **sums})
+    return add_up
 
-    Returns (point matrix as pandas, {k: labels in its row order}). One Spark
-    task fits each (k, restart) against the broadcast point matrix.
-    """
-    local = points.select("station_id", *cols).limit(max_points + 1).toPandas()
-    if len(local) > max_points:
-        raise ValueError(f"more than {max_points} points to cluster")
-    if len(local) < min_points:
-        raise TooFewStations(f"{len(local)} complete stations; at least {min_points} needed")
-    local = local.sort_values("station_id", kind="stable").reset_index(drop=True)
-    spark = points.sparkSession
-    shared = spark.sparkContext.broadcast(local[list(cols)].to_numpy(dtype=float))
-    grid = spark.createDataFrame([(k, seed + r) for k in ks for r in range(restarts)],
-                                 "k int, seed int").repartition(len(ks) * restarts)
-    schema = "k int, seed int, inertia double, labels array<int>"
-    fits = grid.groupBy("k", "seed").applyInPandas(_fit_grid(shared, max_iter, tol), schema)
-    best = fits.groupBy("k").agg(F.min_by("labels", F.struct("inertia", "seed")).alias("labels"))
-    return local, {r["k"]: r["labels"] for r in best.collect()}
+
+def fit_candidates(points: DataFrame, cols, ks, restarts: int, seed: int, max_iter: int = 300,
+                   tol: float = 1e-4) -> dict[int, np.ndarray]:
+    """Per k, the centres with the least within-cluster sum of squares of ``restarts`` fits."""
+    cols = list(cols)
+    sample = (points.orderBy(F.xxhash64("station_id"), "station_id").limit(SEED_POINTS)
+              .select(*cols).toPandas().to_numpy(float))
+    grid = [(k, seed + r) for k in ks for r in range(restarts)]
+    centres = {fit: _first_centres(sample, k, start) for fit, (k, start) in enumerate(grid)}
+    least = tol * sample.var(axis=0).mean()
+    schema = "fit long, centre long, members long, inertia double, " + ", ".join(f"{c} double" for c in cols)
+    moving, inertia = set(centres), {}
+    for _ in range(max_iter):
+        if not moving:
+            break
+        found = (points.select(*cols).mapInPandas(_sums_by_centre(cols, {f: centres[f] for f in moving}), schema)
+                 .groupBy("fit", "centre").agg(*[F.sum(c).alias(c) for c in ["members", "inertia", *cols]]).toPandas())
+        for fit, sums in found.groupby("fit"):
+            inertia[fit] = sums["inertia"].sum()
+            sums = sums[sums["members"] > 0]  # a centre without points stays where it is
+            moved = centres[fit].copy()
+            moved[sums["centre"]] = sums[cols].to_numpy() / sums[["members"]].to_numpy()
+            if ((moved - centres[fit]) ** 2).sum() <= least:
+                moving.discard(fit)
+            centres[fit] = moved
+    best = {k: min((f for f in centres if grid[f][0] == k), key=lambda f: (inertia[f], f)) for k in ks}
+    return {k: centres[fit] for k, fit in best.items()}
+
+
+def nearest_centres(points: DataFrame, cols, centres: dict[int, np.ndarray]) -> DataFrame:
+    """``points`` with a column ``of_<k>`` for each k: the nearest of its centres."""
+    cols = list(cols)
+
+    def place(batches):
+        for batch in batches:
+            yield batch.assign(**{f"of_{k}": _squares(batch[cols].to_numpy(float), c).argmin(axis=1)
+                                  for k, c in centres.items()})
+    labels = [T.StructField(f"of_{k}", T.IntegerType()) for k in centres]
+    return points.mapInPandas(place, T.StructType(points.schema.fields + labels))
 
 
 def cluster_stations(z: DataFrame, raw: DataFrame, ks=K_CANDIDATES, restarts: int = RESTARTS,
@@ -262,18 +239,18 @@ def cluster_stations(z: DataFrame, raw: DataFrame, ks=K_CANDIDATES, restarts: in
     DataFrame has (station_id, cluster_id, cluster_label).
     """
     ks = list(ks)
-    spark = z.sparkSession
-    local, best = fit_candidates(z, USAGE_FEATURES, ks, restarts, seed, max_iter,
-                                 min_points=max(ks) + 1)
+    points = z.select("station_id", *[F.col(c).cast("double").alias(c) for c in USAGE_FEATURES]).persist()
+    stations = points.count()
+    if stations <= max(ks):
+        raise TooFewStations(f"{stations} complete stations; at least {max(ks) + 1} needed")
+    centres = fit_candidates(points, USAGE_FEATURES, ks, restarts, seed, max_iter)
+    placed = nearest_centres(points, USAGE_FEATURES, centres).persist()
     scored = []
     for k in ks:
-        matrix = local.assign(cluster_id=best[k])
-        value = silhouette_from_matrix(spark, matrix).agg(F.avg("silhouette")).first()[0]
+        value = silhouette_per_point(placed, label=f"of_{k}").agg(F.avg("silhouette")).first()[0]
         scored.append((value, -k, k))
     value, _, k = max(scored)
-    chosen = spark.createDataFrame(
-        [(i, int(lab)) for i, lab in zip(local["station_id"].tolist(), best[k])],
-        "station_id string, raw int")
+    chosen = placed.select("station_id", F.col(f"of_{k}").alias("raw"))
     renumber = chosen.groupBy("raw").agg(F.min("station_id").alias("first_member"))
     # At most k rows: the renumbering window over them is tiny.
     order = renumber.select(

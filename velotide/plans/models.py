@@ -175,7 +175,7 @@ def silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean silhouette of the stored latest clustering over standardised features."""
     z = standardize_features(spark, base_dir)
     latest = report_ops.latest_clusters(table(spark, base_dir, "station_groups"))
-    points = z.join(latest.select("station_id", "cluster_id"), "station_id")
+    points = z.join(latest.select("station_id", "cluster_id"), "station_id").persist()
     return clustering.silhouette_score(points)
 
 
