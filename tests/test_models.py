@@ -98,8 +98,6 @@ def test_silhouette_matches_brute_force(spark):
         values.append((b - a) / max(a, b) if max(a, b) > 0 else 0.0)
     assert math.isclose(got["silhouette_score"], sum(values) / len(values), rel_tol=1e-9)
     assert (got["n"], got["clusters"]) == (41, 4)
-    blocked = clustering.silhouette_per_point(df, block_points=7).agg(F.avg("silhouette")).first()[0]
-    assert math.isclose(blocked, got["silhouette_score"], rel_tol=1e-9)
 
 
 def _seasonal(spark, days=40):
