@@ -113,6 +113,74 @@ def test_licences(spark):
                      5: ([], False), 6: ([], False)}
 
 
+MIT_FILE = """MIT License
+
+Copyright (c) 2020 Some Holder
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.
+"""
+BSD_FILE = """Copyright (c) 2020, Some Holder Inc
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """
+3. Neither the name of Some Holder Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+GNU_NOTICE = """    A program
+    Copyright (C) 2020  Some Holder
+
+    This program is free software{} you can redistribute it and/or modify
+    it under the terms of the GNU {} as published by
+    the Free Software Foundation{} either version {} of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY.
+"""
+
+
+def test_whole_licence_files_and_notices(spark):
+    wanted = [
+        ("MIT", MIT_FILE), ("MIT", MIT_FILE.removeprefix("MIT License\n\n")), ("MIT", MIT_FILE.replace("\n", "\r\n")),
+        ("MIT", "".join(f" * {line}\n" for line in MIT_FILE.removeprefix("MIT License\n\n").split("\n"))),
+        ("BSD-2-Clause", BSD_FILE), ("BSD-3-Clause", BSD_FILE + BSD_NAMES),
+        ("GPL-3.0", GNU_NOTICE.format(":", "General Public License", ",", "3")),
+        ("GPL-2.0", GNU_NOTICE.format(";", "General Public License", ";", "2")),
+        ("LGPL-2.1", GNU_NOTICE.format(";", "Lesser General Public\n    License", ";", "2.1")),
+        ("AGPL-3.0", GNU_NOTICE.format(":", "Affero General Public License", ",", "3")),
+        ("GPL-3.0", "          GNU GENERAL PUBLIC LICENSE\n            Version 3, 29 June 2007\n\n Copyright (C) 2007"),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy"),
+        ("ISC", "Copyright 2020 Some Holder\n\nPermission to use, copy, modify, and/or distribute this software for any\n"
+                "purpose with or without fee is hereby granted, provided that the above\ncopyright notice and this "
+                "permission notice appear in all copies.\n"),
+        ("CC0-1.0", "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n    CREATIVE COMMONS"),
+        ("Unlicense", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy"),
+        ("Apache-2.0", "# SPDX-License-Identifier: Apache-2.0\nimport os")]
+    frame = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(wanted)], TEXTS)
+    found = _rows(licences.find_licences(frame).select("doc_id", "licences", "unknown"))
+    assert found == {i: ([licence], False) for i, (licence, _) in enumerate(wanted)}
+
+
 def test_pieces_give_back_every_text(spark):
     vocabulary = pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     best = {}
