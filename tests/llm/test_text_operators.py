@@ -216,6 +216,12 @@ def test_forward_backward_equals_a_pass_word_by_word():
             assert np.allclose(found[a + i] / found[a + i].sum(), wanted / wanted.sum())
 
 
+def test_languages_of_any_size_are_drawn_by_chance(spark):
+    place = language.draw_order(F.col("id"), F.lit(1 << 34))
+    found = [r[0] / 2**74 for r in spark.range(200).select(place).collect()]
+    assert 0 <= min(found) < 0.1 and 0.9 < max(found) < 1
+
+
 def test_languages_and_quality_on_held_out_rows(spark, medium):
     documents = spark.read.parquet(medium + "/documents.parquet")
     held = F.col("doc_id") % 4 == 0

@@ -206,6 +206,12 @@ def fit(passages: list[str], labels: list[str], rounds: int = 40, rate: float =
     return model
 
 
+def draw_order(key: Column, rows: Column) -> Column:
+    """Where a text stands in the draw, by a hash of its key and the number of
+    texts in its language. A double, as the product can exceed a long."""
+    return F.pmod(F.xxhash64(key), F.lit(1 << 40)).cast("double") * rows
+
+
 def train(texts: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang",
           sample_passages: int = SAMPLE_PASSAGES) -> LanguageModel:
     """Fit on one passage each of up to ``sample_passages`` labelled texts.
@@ -217,11 +223,11 @@ def train(texts: DataFrame, key: str = "doc_id", text: str = "text", language: s
     known = texts.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(language).alias("language")
                          ).where("key is not null and text is not null and language is not null")
     spot = F.pmod(F.xxhash64("key", F.lit(1)), F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1)))
-    chance = F.pmod(F.xxhash64("key"), F.lit(1 << 40))
     drawn = (known.select("key", "language", F.substring("text", spot.cast("int") + 1, F.lit(PASSAGE_CHARS))
                           .alias("passage"))
              .join(known.groupBy("language").agg(F.count("*").alias("rows")), "language")
-             .orderBy(chance * F.col("rows"), "key").limit(sample_passages).select("passage", "language").toArrow())
+             .orderBy(draw_order(F.col("key"), F.col("rows")), "key").limit(sample_passages)
+             .select("passage", "language").toArrow())
     return fit(drawn["passage"].to_pylist(), drawn["language"].to_pylist())
 
 
