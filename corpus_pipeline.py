@@ -32,11 +32,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates. Rows
-    with a null id stay unless they are near one that has an id."""
-    found = near_duplicates.near_duplicates(docs).where(F.col("component").eqNullSafe(F.col("doc_id")))
-    kept = found.select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi")
+    """One row of each group of near duplicates: the one with the smallest id, of
+    rows with the same id any one text. Null ids come last. Texts without words
+    are in no group; of those, only repeats of the same id and text go."""
+    document = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    marked = docs.withColumn("__document", document)
+    found = near_duplicates.near_duplicates(marked, "__document").where(F.col("component") == F.col("__document"))
+    kept = found.select("__document").distinct()
+    return marked.join(kept, "__document", "left_semi").dropDuplicates(["__document"]).drop("__document")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

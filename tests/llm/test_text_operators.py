@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from velotide.llm import (contamination, language, licences, lines, near_duplicates, passages, pieces, quality,
                           sharding, topk)
 
@@ -63,6 +64,19 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert found == {key: (len(sets[key]), group[key]) for key in sets}
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    near, other, third = text + " end", "another text of some six words", "a third text of some seven words"
+    rows = [(1, text), (1, text), (1, near), (2, text), (None, near), (3, other), (3, other), (3, "lone"), (None, third),
+            (None, third), (4, ""), (4, ""), (5, ""), (6, None), (6, None)]
+    frame = spark.createDataFrame(rows, TEXTS).withColumn("source", F.lit("an extra column"))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, frame, "")
+    assert kept.columns == frame.columns
+    found = [(r["doc_id"], "group of 1" if r["text"] in (text, near) else r["text"]) for r in kept.collect()]
+    assert sorted(found, key=str) == sorted([(1, "group of 1"), (3, other), (3, "lone"), (None, third), (4, ""), (5, ""),
+                                             (6, None)], key=str)
+
+
 def test_repeated_passages_equal_all_windows(spark):
     rng, rows = random.Random(5), []
     known = [_some(rng, n) for n in (12, 13, 14, 30, 200)]

@@ -159,7 +159,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     rows = sets.groupBy("node").agg(F.min("row").alias("row")).join(wanted, "node").checkpoint()
     if rows.count() <= BROADCAST_ROWS:  # two numbers each; saves a shuffle of all texts
         rows = F.broadcast(rows)
-    whole = texts.join(rows, "row").select("node", _shingles("text").alias("shingles"))
+    whole = texts.join(rows, "row").select("node", _shingles("text").alias("shingles")).dropDuplicates(["node"])
     both = (pairs.join(whole.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(whole.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
