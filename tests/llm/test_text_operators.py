@@ -64,6 +64,13 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert found == {key: (len(sets[key]), group[key]) for key in sets}
 
 
+def test_rows_without_a_key_link_others(spark):
+    words = [f"w{i}" for i in range(76)]
+    rows = [(1, " ".join(words[:60])), (None, " ".join(words[:68])), (2, " ".join(words))]  # 1 and 2 are not near enough
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, TEXTS)).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 56, 1), (2, 72, 1), (None, 64, 1)]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(60))
     near, other, third = text + " end", "another text of some six words", "a third text of some seven words"

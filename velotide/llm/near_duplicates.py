@@ -157,7 +157,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = pairs.checkpoint()  # read twice below, and dear to find
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     rows = sets.groupBy("node").agg(F.min("row").alias("row")).join(wanted, "node").checkpoint()
-    if rows.count() <= BROADCAST_ROWS:  # two numbers each; saves a shuffle of all texts
+    if rows.count() <= BROADCAST_ROWS:  # a few numbers each; saves a shuffle of all texts
         rows = F.broadcast(rows)
     whole = texts.join(rows, "row").select("node", _shingles("text").alias("shingles")).dropDuplicates(["node"])
     both = (pairs.join(whole.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
@@ -235,7 +235,9 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
     """Per row: its key, ``n_shingles`` and ``component``, the smallest key that
     can be reached by links, its own included. A row with a null key links
     others; its component is null if no other row with a key is reached."""
-    rows = texts.select(F.col(key).alias("row"), F.col(text).alias("text"))
+    # Keys may be null or repeated with another text; with its text's hash, a key is neither.
+    row = F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("text_hash"))
+    rows = texts.select(row.alias("row"), F.col(text).alias("text"))
     sets = rows.select("row", _set_row("text").alias("s")).select("row", "s.*").checkpoint()
     offered = (rows.select(_offer("text").alias("o")).select("o.node", F.explode("o.keys").alias("key"))
                .repartition("key"))
@@ -253,6 +255,7 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
             component = connected_components(known.unionByName(more)).checkpoint()
     placed = (sets.select("row", "size", "node").join(component, "node", "left")
               .withColumn("component", F.when(F.col("size") > 0, F.coalesce("component", "node"))))
-    smallest = placed.where("size > 0").groupBy("component").agg(F.min("row").alias("smallest"))
+    smallest = placed.where("size > 0").groupBy("component").agg(F.min("row.key").alias("smallest"))
     return placed.join(smallest, "component", "left").select(
-        F.col("row").alias(key), F.col("size").alias("n_shingles"), F.coalesce("smallest", "row").alias("component"))
+        F.col("row.key").alias(key), F.col("size").alias("n_shingles"),
+        F.coalesce("smallest", "row.key").alias("component"))
