@@ -4,11 +4,14 @@
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotide.llm import contamination, language, licences, lines, near_duplicates, passages, pieces, quality, sharding, topk
+from velotide.llm import (contamination, digest_index, language, licences, lines, near_duplicates, passages, pieces,
+                          quality, sharding, topk)
+from velotide.session import shared_dir
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(256))
 GOOD = 0.7  # texts with at least this quality score pass
@@ -102,3 +105,13 @@ def document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all others."""
     return topk.top_k(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents have the same text, and which one of them stays; against a
+    new index of digests."""
+    index = digest_index.DigestIndex(spark, f"{shared_dir(spark)}/velotide-digests/{uuid4().hex}")
+    found = digest_index.mark_duplicates(_table(spark, base_dir, "documents"), index, "documents")
+    return found.select(F.col("duplicate.key").alias("doc_id"), F.col("duplicate.keep").alias("keep_id"),
+                        F.col("duplicate.copies").alias("group_size"), "duplicate.kept",
+                        F.lower(F.hex("duplicate.digest")).alias("text_sha256"))
