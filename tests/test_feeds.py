@@ -47,9 +47,9 @@ def _counts(bikes, docks, **more):
 
 
 def test_counts_are_read_however_they_are_written(spark):
-    polls = _polls(spark, _status(_counts(7, 7.0), _counts("7", "7.0"), {"station_id": "q"}))
+    polls = _polls(spark, _status(_counts(7, 7.9), _counts("7", "7.0"), _counts(None, True), {"station_id": "q"}))
     rows = feeds.parse_station_status(polls).orderBy("pos").collect()
-    assert [(r["num_bikes_available"], r["num_docks_available"]) for r in rows] == [(7, 7), (7, 7), (0, 0)]
+    assert [(r["num_bikes_available"], r["num_docks_available"]) for r in rows] == [(7, 7), (7, None), (None, None), (0, 0)]
 
 
 def test_flags_and_report_times(spark):
@@ -69,7 +69,10 @@ def test_the_first_broken_rule_decides(spark):
         ([_counts(499, 2)], "too_large"),
         ([_counts("499", 2.0)], "too_large"),
         ([_counts(3, 3), _counts(0, -1), _counts(900, 0)], "negative"),
-        ([_counts("many", 3)], "not_a_number"),
+        ([_counts(3, -3), _counts("many", 3)], "not_a_number"),
+        ([_counts(3, "3.0")], "not_a_number"),
+        ([_counts(None, 3)], "not_a_number"),
+        ([_counts(1e300, 3)], "too_large"),
         ([{"num_bikes_available": -4}], "empty_id"),
     ]
     polls = _polls(spark, *(_status(*stations) for stations, _ in cases))
@@ -83,3 +86,10 @@ def test_repeated_poll_counts_once(spark):
     twice = polls.unionByName(polls)
     assert feeds.parse_station_status(twice).count() == 1
     assert feeds.validate_feed(twice).count() == 1
+
+
+def test_the_fleet_at_each_poll(spark):
+    first = _status(_counts("4", 0), {"station_id": "r", "num_docks_available": 3.0}, _counts(9, 9))
+    polls = _polls(spark, first, _status(_counts("n/a", 1)), {"data": {}})
+    polls = polls.unionByName(polls).unionByName(spark.createDataFrame([("cut", FETCHED, json.dumps(first)[:-9])], POLLS))
+    assert [tuple(r) for r in feeds.fleet_availability(polls).collect()] == [("p0", FETCHED, 2, 4, 3, 1, 1)]

@@ -26,49 +26,59 @@ SNAPSHOT_KEY = ["station_id", "ts"]
 SNAPSHOT_COLUMNS = ["station_id", "ts", "num_bikes_available", "num_docks_available",
                     "is_renting", "is_returning"]
 
-_STATUS_JSON = ('{"data": {"stations": [{"station_id": "VARCHAR", '
-                '"num_bikes_available": "INTEGER", "num_docks_available": "INTEGER", '
-                '"is_renting": "VARCHAR", "is_returning": "VARCHAR", "last_reported": "DOUBLE"}]}}')
 _INFO_JSON = ('{"data": {"stations": [{"station_id": "VARCHAR", "short_name": "VARCHAR", '
               '"name": "VARCHAR", "lat": "DOUBLE", "lon": "DOUBLE", "capacity": "INTEGER"}]}}')
 
-STATUS_ELEMENTS_CTE = f"""
-polls AS (SELECT DISTINCT ON (poll_id) poll_id, fetched_at, payload FROM status_polls),
+def _count_sql(name: str) -> str:
+    """A listed count: 0 if missing, null if it is neither a number nor whole-number text."""
+    value = f"json_extract(s, '$.{name}')"
+    return f"""CASE WHEN {value} IS NULL THEN 0
+         WHEN json_type({value}) IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+           OR (json_type({value}) = 'VARCHAR' AND regexp_full_match(json_extract_string(s, '$.{name}'), '-?[0-9]+'))
+         THEN CAST(trunc(CAST(json_extract_string(s, '$.{name}') AS DOUBLE)) AS INTEGER) END"""
+
+
+def status_elements_cte(polls: str) -> str:
+    """Parsed station-status documents of a table of polls, and a verdict on each."""
+    return f"""
+polls AS (SELECT DISTINCT ON (poll_id) poll_id, fetched_at, payload FROM {polls}),
 parsed AS (
   SELECT poll_id, fetched_at,
-         coalesce(json_transform(payload, '{_STATUS_JSON}').data.stations, []) AS st
+         CASE WHEN json_valid(payload) AND json_type(payload, '$.data.stations') = 'ARRAY'
+              THEN CAST(json_extract(payload, '$.data.stations') AS JSON[]) ELSE [] END AS st
   FROM polls
 ),
 elements AS (
   SELECT poll_id, fetched_at, unnest(range(len(st))) AS pos, unnest(st) AS s FROM parsed
 ),
 snapshot_rows AS (
-  SELECT poll_id, fetched_at, CAST(pos AS INTEGER) AS pos, s.station_id,
-         CASE WHEN s.last_reported IS NULL OR s.last_reported = 0 THEN fetched_at
-              ELSE to_timestamp(s.last_reported) END AS ts,
-         coalesce(s.num_bikes_available, 0) AS num_bikes_available,
-         coalesce(s.num_docks_available, 0) AS num_docks_available,
-         coalesce(lower(s.is_renting) IN ('1', 'true'), false) AS is_renting,
-         coalesce(lower(s.is_returning) IN ('1', 'true'), false) AS is_returning
+  SELECT poll_id, fetched_at, CAST(pos AS INTEGER) AS pos, json_extract_string(s, '$.station_id') AS station_id,
+         coalesce(to_timestamp(nullif(TRY_CAST(json_extract_string(s, '$.last_reported') AS DOUBLE), 0)), fetched_at) AS ts,
+         {_count_sql("num_bikes_available")} AS num_bikes_available,
+         {_count_sql("num_docks_available")} AS num_docks_available,
+         coalesce(lower(json_extract_string(s, '$.is_renting')) IN ('1', 'true'), false) AS is_renting,
+         coalesce(lower(json_extract_string(s, '$.is_returning')) IN ('1', 'true'), false) AS is_returning
   FROM elements
 ),
 element_reasons AS (
-  SELECT poll_id, pos,
-         CASE WHEN s.station_id IS NULL OR s.station_id = '' THEN 'empty_id'
-              WHEN coalesce(s.num_bikes_available, 0) < 0
-                OR coalesce(s.num_docks_available, 0) < 0 THEN 'negative'
-              WHEN coalesce(s.num_bikes_available, 0) + coalesce(s.num_docks_available, 0) > 500
-                THEN 'too_large' END AS reason
-  FROM elements
+  SELECT poll_id, pos, num_bikes_available IS NULL OR num_docks_available IS NULL AS unreadable,
+         CASE WHEN station_id IS NULL OR station_id = '' THEN 'empty_id'
+              WHEN num_bikes_available < 0 OR num_docks_available < 0 THEN 'negative'
+              WHEN num_bikes_available + num_docks_available > 500 THEN 'too_large' END AS reason
+  FROM snapshot_rows
 ),
 verdicts AS (
   SELECT p.poll_id, p.fetched_at, CAST(len(p.st) AS INTEGER) AS stations,
          CASE WHEN len(p.st) = 0 THEN 'empty'
+              WHEN (SELECT bool_or(r.unreadable) FROM element_reasons r WHERE r.poll_id = p.poll_id) THEN 'not_a_number'
               ELSE (SELECT arg_min(r.reason, r.pos) FROM element_reasons r
                     WHERE r.poll_id = p.poll_id AND r.reason IS NOT NULL) END AS reason
   FROM parsed p
 )"""
 
+
+STATUS_ELEMENTS_CTE = status_elements_cte("status_polls")
+
 PARSE_STATION_STATUS_SQL = f"WITH {STATUS_ELEMENTS_CTE} SELECT * FROM snapshot_rows"
 
 VALIDATE_FEED_SQL = f"""WITH {STATUS_ELEMENTS_CTE}
@@ -266,6 +276,16 @@ FROM endpoint_counts e WHERE e.code NOT IN (SELECT code FROM held)
 """
 
 REFRESH_HOURLY_DEMAND_SQL = f"""WITH {LOADING_CTE},
+named AS (
+  SELECT start_station_id AS code FROM csv_rows WHERE start_station_name IS NOT NULL
+  UNION SELECT end_station_id FROM csv_rows WHERE end_station_name IS NOT NULL
+),
+known_stations AS (
+  SELECT station_id, short_name FROM station_registry
+  UNION ALL
+  SELECT 'legacy:' || code, code FROM named WHERE code IS NOT NULL
+    AND code NOT IN (SELECT short_name FROM station_registry WHERE short_name IS NOT NULL)
+),
 span AS (SELECT min(month_start) AS lo, max(month_end) AS hi FROM loading),
 ends AS (
   SELECT start_station_id AS code, started_at AS ts, 1 AS dep FROM trips
@@ -281,9 +301,10 @@ counted AS (
 )
 SELECT s.station_id, c.date, c.hour, CAST(c.departures AS INTEGER) AS departures,
        CAST(c.arrivals AS INTEGER) AS arrivals, CAST(c.departures - c.arrivals AS INTEGER) AS net_flow
-FROM counted c JOIN station_registry s ON s.short_name = c.code
+FROM counted c JOIN known_stations s ON s.short_name = c.code
 """
 
+
 def _dup_rows_sql(table: str, keys: str, where: str = "true") -> str:
     return (f"(SELECT CAST(coalesce(sum(n), 0) AS BIGINT) FROM (SELECT count(*) AS n FROM {table} "
             f"WHERE {where} GROUP BY {keys} HAVING count(*) > 1))")
@@ -434,16 +455,18 @@ def record_loaded_months(spark: SparkSession, base_dir: str, as_of=ledger.DEFAUL
 
 def refresh_hourly_demand(spark: SparkSession, base_dir: str,
                           as_of=ledger.DEFAULT_AS_OF) -> DataFrame:
-    """Hourly demand recomputed over the span of the newly loaded months.
+    """Hourly demand recomputed over the span of the newly loaded months, for stored
+    stations and the placeholders of named codes that none of them has.
 
     The span is a single aggregate row read back as two dates, so the time
     filter reaches the trip scan as literals.
     """
+    known = stations(spark, base_dir)
+    known = known.unionByName(register_legacy_stations(spark, base_dir, as_of))
     span = ledger.refresh_range(loading_months(spark, base_dir, as_of)).first()
     if span is None or span["start"] is None:
-        return hourly_station_demand(trips(spark, base_dir), stations(spark, base_dir)).limit(0)
-    return hourly_station_demand(trips(spark, base_dir), stations(spark, base_dir),
-                                 span["start"], span["end"])
+        return hourly_station_demand(trips(spark, base_dir), known).limit(0)
+    return hourly_station_demand(trips(spark, base_dir), known, span["start"], span["end"])
 
 
 def historical_backfill_trips(records: DataFrame, loading: DataFrame,

@@ -18,6 +18,7 @@ TRIP_ROWS = _struct(
     ("end_lat", D), ("end_lng", D), ("member_casual", S))
 ARCHIVE_MEMBERS = _struct(("archive", S), ("member", S), ("header_line", S), ("size_bytes", L))
 ARCHIVE_KEYS = _struct(("key", S), ("size_bytes", L), ("last_modified", TS))
+LANDED_FILES = _struct(("path", S), ("modification_time", TS), ("length", L), ("content", T.BinaryType()))
 LOADED_MONTHS = _struct(("yyyymm", S), ("row_count", I), ("loaded_at", TS))
 STATIONS = _struct(
     ("station_id", S), ("short_name", S), ("name", S), ("lat", D), ("lon", D),
@@ -45,6 +46,8 @@ TRIPS = _struct(
 HOURLY_DEMAND = _struct(
     ("station_id", S), ("date", DT), ("hour", I), ("departures", I), ("arrivals", I),
     ("net_flow", I))
+SEASONAL_DEMAND = _struct(
+    ("station_id", S), ("month", S), ("day_of_week", I), ("hour", I), ("net_flow_sum", L), ("hours", L))
 
 # Stored table name -> schema, as landed under a base folder as <name>.parquet.
 TABLES = {
@@ -60,4 +63,7 @@ TABLES = {
     "forecast_history": PREDICTIONS,
     "risk_flags": FLAGS,
     "station_groups": CLUSTERS,
+    "landed_archives": LANDED_FILES,
+    "stored_demand": HOURLY_DEMAND,
+    "collector_polls": POLLS,
 }

@@ -1,8 +1,8 @@
 """Landed station-feed documents: discovery, station information, station status.
 
 Each landed document is a row ``(poll_id, fetched_at, payload)`` with the raw
-JSON text. Parsing uses ``from_json`` with declared schemas (unknown fields are
-ignored) and array functions evaluated per document, so a poll is judged
+JSON text. Parsing uses ``from_json`` with declared schemas, or variants where the
+JSON type of a value matters (unknown fields are ignored), and array functions evaluated per document, so a poll is judged
 without any shuffle; only the flattening to one row per station explodes.
 
 Identifier and flag fields are declared as strings: Spark's JSON reader keeps
@@ -27,15 +27,6 @@ INFO_ELEMENT = T.StructType([
 INFO_SCHEMA = T.StructType([T.StructField("data", T.StructType([
     T.StructField("stations", T.ArrayType(INFO_ELEMENT))]))])
 
-STATUS_ELEMENT = T.StructType([
-    T.StructField("station_id", T.StringType()),
-    T.StructField("num_bikes_available", T.StringType()),  # 5, 5.0 and "5" all occur
-    T.StructField("num_docks_available", T.StringType()),
-    T.StructField("is_renting", T.StringType()), T.StructField("is_returning", T.StringType()),
-    T.StructField("last_reported", T.DoubleType())])
-STATUS_SCHEMA = T.StructType([T.StructField("data", T.StructType([
-    T.StructField("stations", T.ArrayType(STATUS_ELEMENT))]))])
-
 # Largest plausible bikes + docks total at one station.
 MAX_STATION_TOTAL = 500
 
@@ -91,20 +82,39 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
     return polls.dropDuplicates(["poll_id"])
 
 
-def _status_stations(status_polls: DataFrame) -> DataFrame:
-    return distinct_polls(status_polls).select(
-        "poll_id", "fetched_at",
-        F.coalesce(F.from_json("payload", STATUS_SCHEMA)["data"]["stations"],
-                   F.array().cast(T.ArrayType(STATUS_ELEMENT))).alias("stations"))
+def _count(element: Column, name: str) -> Column:
+    """A listed count as a whole number: 0 if missing, null if it is unreadable.
+
+    A JSON number loses its fraction, and text must hold a whole number. Numbers no
+    station can have are cut to a billion, which the rules then reject.
+    """
+    path = f"$.{name}"
+    kind = F.schema_of_variant(F.try_variant_get(element, path, "variant"))
+    number = F.greatest(F.lit(-1e9), F.least(F.lit(1e9), F.try_variant_get(element, path, "double"))).cast("int")
+    text = F.try_variant_get(element, path, "string")
+    return (F.when(kind.isNull(), F.lit(0))
+            .when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)") | ((kind == "STRING") & text.rlike("^-?[0-9]+$")), number))
 
 
-def _flag(value: Column) -> Column:
-    return F.coalesce(F.lower(value).isin("1", "true"), F.lit(False))
+def _flag(element: Column, name: str) -> Column:
+    return F.coalesce(F.lower(F.try_variant_get(element, f"$.{name}", "string")).isin("1", "true"), F.lit(False))
 
 
-def _count(value: Column) -> Column:
-    """A listed count as a whole number: 0 if missing, null if it is no number."""
-    return F.when(value.isNull(), F.lit(0)).otherwise(value.try_cast("double").try_cast("int"))
+def _status_element(element: Column) -> Column:
+    return F.struct(
+        F.try_variant_get(element, "$.station_id", "string").alias("station_id"),
+        _count(element, "num_bikes_available").alias("bikes"), _count(element, "num_docks_available").alias("docks"),
+        _flag(element, "is_renting").alias("is_renting"), _flag(element, "is_returning").alias("is_returning"),
+        F.try_variant_get(element, "$.last_reported", "double").alias("last_reported"))
+
+
+def _status_stations(status_polls: DataFrame) -> DataFrame:
+    """Each distinct poll with its typed ``stations``; none if the payload isn't valid
+    JSON with a station list. Values are read as variants, which keep their JSON type."""
+    listed = F.try_variant_get(F.try_parse_json("payload"), "$.data.stations", "array<variant>")
+    return distinct_polls(status_polls).select(
+        "poll_id", "fetched_at",
+        F.transform(F.coalesce(listed, F.array().cast("array<variant>")), _status_element).alias("stations"))
 
 
 def _explode_status(polls: DataFrame) -> DataFrame:
@@ -113,10 +123,8 @@ def _explode_status(polls: DataFrame) -> DataFrame:
     return rows.select(
         "poll_id", "fetched_at", "pos", F.col("s.station_id").alias("station_id"),
         F.coalesce(F.timestamp_seconds(F.when(last != 0, last)), F.col("fetched_at")).alias("ts"),
-        F.coalesce(_count(F.col("s.num_bikes_available")), F.lit(0)).alias("num_bikes_available"),
-        F.coalesce(_count(F.col("s.num_docks_available")), F.lit(0)).alias("num_docks_available"),
-        _flag(F.col("s.is_renting")).alias("is_renting"),
-        _flag(F.col("s.is_returning")).alias("is_returning"))
+        F.col("s.bikes").alias("num_bikes_available"), F.col("s.docks").alias("num_docks_available"),
+        F.col("s.is_renting").alias("is_renting"), F.col("s.is_returning").alias("is_returning"))
 
 
 def parse_station_status(status_polls: DataFrame) -> DataFrame:
@@ -124,17 +132,16 @@ def parse_station_status(status_polls: DataFrame) -> DataFrame:
 
     ``ts`` is ``last_reported`` as UTC epoch seconds, or the poll's
     ``fetched_at`` when it is missing or 0, so a replayed poll yields the same
-    keys. Missing counts are 0. Nothing is validated or deduplicated here.
+    keys. Missing counts are 0, unreadable ones null. Nothing is validated or
+    deduplicated here.
     """
     return _explode_status(_status_stations(status_polls))
 
 
 def _element_reason(s: Column) -> Column:
-    bikes, docks = _count(s["num_bikes_available"]), _count(s["num_docks_available"])
     return (F.when(s["station_id"].isNull() | (s["station_id"] == ""), F.lit("empty_id"))
-            .when(bikes.isNull() | docks.isNull(), F.lit("not_a_number"))
-            .when((bikes < 0) | (docks < 0), F.lit("negative"))
-            .when(bikes.cast("long") + docks.cast("long") > MAX_STATION_TOTAL, F.lit("too_large")))
+            .when((s["bikes"] < 0) | (s["docks"] < 0), F.lit("negative"))
+            .when(s["bikes"] + s["docks"] > MAX_STATION_TOTAL, F.lit("too_large")))
 
 
 def _judged(status_polls: DataFrame) -> DataFrame:
@@ -142,15 +149,16 @@ def _judged(status_polls: DataFrame) -> DataFrame:
     when accepted), judged per document without a shuffle."""
     stations = F.col("stations")
     reasons = F.filter(F.transform(stations, _element_reason), lambda r: r.isNotNull())
-    reason = F.when(F.size(stations) == 0, F.lit("empty")).otherwise(
-        F.try_element_at(reasons, F.lit(1)))
+    unreadable = F.exists(stations, lambda s: s["bikes"].isNull() | s["docks"].isNull())
+    reason = (F.when(F.size(stations) == 0, F.lit("empty")).when(unreadable, F.lit("not_a_number"))
+              .otherwise(F.try_element_at(reasons, F.lit(1))))
     return _status_stations(status_polls).withColumn("reason", reason)
 
 
 def validate_feed(status_polls: DataFrame) -> DataFrame:
     """Verdict per distinct status poll: rejected with the first reason found
-    (``empty``, then per element in list order ``empty_id``,
-    ``not_a_number``, ``negative``, ``too_large``), else accepted."""
+    (``empty``, ``not_a_number`` for any unreadable count, then per element in
+    list order ``empty_id``, ``negative``, ``too_large``), else accepted."""
     return _judged(status_polls).select(
         "poll_id", "fetched_at", F.size("stations").alias("stations"),
         F.col("reason").isNull().alias("accepted"), "reason")
@@ -159,3 +167,15 @@ def validate_feed(status_polls: DataFrame) -> DataFrame:
 def accepted_snapshots(status_polls: DataFrame) -> DataFrame:
     """Parsed snapshot rows of the accepted polls only (one parse per poll)."""
     return _explode_status(_judged(status_polls).where(F.col("reason").isNull()))
+
+
+def fleet_availability(status_polls: DataFrame) -> DataFrame:
+    """The whole network at each accepted poll: ``stations``, ``bikes``, ``docks``,
+    ``empty_stations`` and ``full_stations``. A station listed again counts by its
+    first element."""
+    first = (accepted_snapshots(status_polls).groupBy("poll_id", "fetched_at", "station_id")
+             .agg(F.min_by(F.struct(F.col("num_bikes_available").alias("bikes"), F.col("num_docks_available").alias("docks")),
+                           "pos").alias("s")).select("poll_id", "fetched_at", "s.*"))
+    return first.groupBy("poll_id", "fetched_at").agg(
+        F.count("*").alias("stations"), F.sum("bikes").alias("bikes"), F.sum("docks").alias("docks"),
+        F.count_if(F.col("bikes") == 0).alias("empty_stations"), F.count_if(F.col("docks") == 0).alias("full_stations"))
