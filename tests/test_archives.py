@@ -1,97 +1,49 @@
-"""Trip archives: zip round trip, member rules, header checks, month listing.
+"""Archive listings and directories: which members count, and which months are offered.
 
-The archives and trip records here are made up for the tests.
+All names and records are made up for the tests.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-import zipfile
 
-import pytest
-from pyspark.sql import functions as F
-
-from velotide.operators.trips import trips_from_records
+from velotide.operators.ledger import month_window, with_month_bounds
+from velotide.schemas import ARCHIVE_MEMBERS
 from velotide.sources import archives
 
 HEADER = archives.EXPECTED_HEADER
-ROW1 = "r1,classic_bike,2024-01-01 00:00:00,2024-01-01 00:10:00,A St,1.01,B St,2.01,40.7,-73.9,40.8,-74.0,member"
-ROW2 = ('r2,electric_bike,2024-01-01 01:00:00.250,2024-01-01 01:30:00,"Quoted, St",5329.10,,,'
-        '40.7,-73.9,NA,,casual')
 
 
-def _zip(folder, name, members):
-    path = os.path.join(folder, name)
-    with zipfile.ZipFile(path, "w") as zf:
-        for member, text in members.items():
-            zf.writestr(member, text)
-    return path
+def _directory(spark, archive_members):
+    return spark.createDataFrame([(a, m, h, 1) for a, m, h in archive_members], ARCHIVE_MEMBERS)
 
 
-@pytest.mark.parametrize("by_path", [True, False])
-def test_zip_round_trip_and_validation(spark, scratch_dir, by_path):
-    _zip(scratch_dir, "202401-rivercycle-tripdata.zip", {
-        "202401-rivercycle-tripdata_1.csv": f"{HEADER}\n{ROW1}\n{ROW2}\n",
-        "202401-rivercycle-tripdata_2.CSV": f"{HEADER}\n{ROW1}\n",
-        "__MACOSX/._202401-rivercycle-tripdata_1.csv": "Mac OS X",
-        "notes.txt": "Trip histories are released monthly.",
-    })
-    _zip(scratch_dir, "202402-rivercycle-tripdata.zip", {
-        "a.csv": "﻿" + HEADER + "\n" + ROW1 + "\n"})
-    _zip(scratch_dir, "202403-rivercycle-tripdata.zip", {"readme.txt": "nothing"})
-    members, records = archives.read_zip_archives(spark, scratch_dir + "/*.zip", partitions=4,
-                                                  open_by_path=by_path)
-    verdicts = {r["archive"]: (r["reason"], r["member"])
-                for r in archives.archive_verdicts(members).collect()}
-    assert verdicts == {"202401-rivercycle-tripdata.zip": (None, None),
-                        "202402-rivercycle-tripdata.zip": ("bad_header", "a.csv"),
-                        "202403-rivercycle-tripdata.zip": ("no_csv_member", None)}
-    valid = archives.read_trips_csv(members, records)
-    assert valid.count() == 3
-    r2 = valid.where(F.col("ride_id") == "r2").first()
-    assert r2["start_station_name"] == "Quoted, St" and r2["start_station_id"] == "5329.10"
-    assert r2["started_at"] == dt.datetime(2024, 1, 1, 1, 0, 0, 250000)
-    assert r2["end_station_id"] is None and r2["end_lat"] is None
-    trips = trips_from_records(valid).collect()
-    assert sorted(t["ride_id"] for t in trips) == ["r1", "r2"]
-    order = archives.unpack_trip_archives(members, records).where(
-        F.col("archive") == "202401-rivercycle-tripdata.zip").orderBy("member_order").collect()
-    assert [(o["member"], o["records"]) for o in order] == [
-        ("202401-rivercycle-tripdata_1.csv", 2), ("202401-rivercycle-tripdata_2.CSV", 1)]
+def test_one_bad_header_condemns_the_archive(spark):
+    members = _directory(spark, [
+        ("good.zip", "b.Csv", HEADER), ("good.zip", "a.csv", HEADER), ("good.zip", "__MACOSX/a.csv", "Mac"),
+        ("good.zip", "about.txt", "Hello"), ("bad.zip", "a.csv", HEADER), ("bad.zip", "b.csv", HEADER.upper()),
+        ("bad.zip", "c.csv", None), ("bare.zip", "x/__MACOSX/a.csv", HEADER)])
+    verdicts = {r.archive: (r.reason, r.member) for r in archives.archive_verdicts(members).collect()}
+    assert verdicts == {"good.zip": (None, None), "bad.zip": ("bad_header", "b.csv"), "bare.zip": ("no_csv_member", None)}
+    assert {tuple(r) for r in archives.valid_data_members(members).collect()} == {("good.zip", "a.csv"), ("good.zip", "b.Csv")}
 
 
-def test_loose_csv_files_read_like_single_member_archives(spark, scratch_dir):
-    with open(os.path.join(scratch_dir, "202405-trips.csv"), "w", encoding="utf-8") as fh:
-        fh.write(f"{HEADER}\n{ROW1}\n{ROW2}\n")
-    with open(os.path.join(scratch_dir, "202406-trips.csv"), "w", encoding="utf-8") as fh:
-        fh.write('"ride_id",' + HEADER.split(",", 1)[1] + "\n" + ROW1 + "\n")
-    members, records = archives.read_zip_archives(spark, scratch_dir + "/*.csv",
-                                                  source_tz="America/New_York")
-    verdicts = {r["archive"]: r["reason"] for r in archives.archive_verdicts(members).collect()}
-    assert verdicts == {"202405-trips.csv": None, "202406-trips.csv": "bad_header"}
-    sizes = {r["member"]: r["size_bytes"] for r in members.collect()}
-    assert sizes["202405-trips.csv"] == os.path.getsize(os.path.join(scratch_dir,
-                                                                      "202405-trips.csv"))
-    valid = archives.read_trips_csv(members, records)
-    r1 = valid.where(F.col("ride_id") == "r1").first()
-    assert r1["started_at"] == dt.datetime(2024, 1, 1, 5, 0)
-    assert r1["line_no"] == 2 and valid.count() == 2
+def test_members_are_numbered_in_byte_order(spark):
+    members = _directory(spark, [("x.zip", name, HEADER) for name in ("b.csv", "B.csv", "a.csv")])
+    rows = spark.createDataFrame([("x.zip", "a.csv")] * 3, "archive string, member string")
+    found = archives.unpack_trip_archives(members, rows).orderBy("member_order").collect()
+    assert [(r.member, r.records) for r in found] == [("B.csv", 0), ("a.csv", 3), ("b.csv", 0)]
 
 
-def test_available_months_ignores_variants(spark):
-    keys = spark.createDataFrame(
-        [(k,) for k in ["202401-rivercycle-tripdata.zip", "202402-rivercycle-tripdata.zip",
-                        "JC-202401-rivercycle-tripdata.csv.zip", "202403-rivercycle-TRIPDATA.ZIP",
-                        "archive/202404-rivercycle-tripdata.zip", "202402-rivercycle-tripdata.zip",
-                        "202405-rivercycle-tripdata.csv.zip"]], "key string")
-    got = sorted(r["yyyymm"] for r in archives.available_months(keys).collect())
-    assert got == ["202401", "202402"]
+def test_only_plain_monthly_keys_offer_months(spark):
+    monthly = "-rivercycle-tripdata.zip"
+    keys = ["201908" + monthly, "201908" + monthly, "202010" + monthly, "JC-201909" + monthly, "old/201911" + monthly,
+            "201912-RIVERCYCLE-tripdata.zip", "2020" + monthly, "202001-rivercycle-tripdata.csv.zip"]
+    offered = archives.available_months(spark.createDataFrame([(k,) for k in keys], "key string"))
+    assert sorted(r.yyyymm for r in offered.collect()) == ["201908", "202010"]
 
 
-def test_month_window_and_bounds(spark):
-    from velotide.operators.ledger import month_window, with_month_bounds
-    months = sorted(r["yyyymm"] for r in month_window(spark, dt.datetime(2026, 3, 15), 3).collect())
-    assert months == ["202512", "202601", "202602"]
-    b = with_month_bounds(spark.createDataFrame([("202512",)], "yyyymm string")).first()
-    assert (b["month_start"], b["month_end"]) == (dt.date(2025, 12, 1), dt.date(2026, 1, 1))
+def test_months_before_a_day(spark):
+    months = with_month_bounds(month_window(spark, dt.datetime(2020, 2, 29, 23), 4)).orderBy("yyyymm").collect()
+    assert [r.yyyymm for r in months] == ["201910", "201911", "201912", "202001"]
+    assert (months[1].month_start, months[1].month_end) == (dt.date(2019, 11, 1), dt.date(2019, 12, 1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from velotide.operators import merge, stations as station_ops
 from velotide.schemas import POLLS, STATIONS
@@ -33,21 +34,16 @@ def test_insert_first_write_wins(spark):
 
 
 def test_station_upsert_keeps_first_seen_and_stores_nulls(spark):
-    # Station rows and the information poll are made up for the test.
-    stored = spark.createDataFrame(
-        [("1", "test.01", "Test Station", 40.0, -74.0, 10, T0, T0)], STATIONS)
-    poll = ('{"data": {"stations": [{"station_id": 1, "short_name": "test.01", '
-            '"name": "Test Station", "lat": 40.0, "lon": -74.0}, '
-            '{"station_id": "2", "name": "New"}]}}')
-    later = T0 + dt.timedelta(days=1)
-    polls = spark.createDataFrame([("p", later, poll)], POLLS)
-    once = station_ops.upsert_stations(stored, polls)
-    twice = station_ops.upsert_stations(once, polls)
-    rows = {r["station_id"]: r for r in twice.collect()}
-    assert set(rows) == {"1", "2"}
-    assert rows["1"]["capacity"] is None and rows["1"]["first_seen"] == T0
-    assert rows["1"]["last_seen"] == later and rows["2"]["first_seen"] == later
-    assert once.count() == twice.count() == 2
+    # The stations and the information poll are made up for the test.
+    kept, moved = ("ferry", "F9", "Ferry landing", 51.5, 4.25, 31, T0, T0), ("lock", "L2", "Old lock", 51.0, 4.0, 8, T0, T0)
+    listed = [{"station_id": "lock", "name": "New lock", "lat": 51.25}, {"station_id": 404, "name": "Tower", "capacity": 6}]
+    fetched = T0 + dt.timedelta(hours=7)
+    polls = spark.createDataFrame([("only", fetched, json.dumps({"data": {"stations": listed}}))], POLLS)
+    once = station_ops.upsert_stations(spark.createDataFrame([kept, moved], STATIONS), polls)
+    expected = {kept, ("lock", None, "New lock", 51.25, None, None, T0, fetched),
+                ("404", None, "Tower", None, None, 6, fetched, fetched)}
+    for table in (once, station_ops.upsert_stations(once, polls)):
+        assert {tuple(r) for r in table.collect()} == expected and table.count() == 3
 
 
 def test_legacy_registration_and_conflicts(spark):

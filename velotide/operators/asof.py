@@ -97,16 +97,18 @@ def next_hour(as_of) -> _dt.datetime:
     return t.replace(minute=0, second=0, microsecond=0)
 
 
-def live_features(spark, stations: DataFrame, snapshots: DataFrame, demand: DataFrame,
+def live_features(spark, stations: DataFrame, snapshots: DataFrame, demand: DataFrame | None,
                   as_of=DEFAULT_AS_OF,
-                  tolerance_minutes: int = DEFAULT_TOLERANCE_MINUTES) -> DataFrame:
+                  tolerance_minutes: int = DEFAULT_TOLERANCE_MINUTES,
+                  seasonal: DataFrame | None = None) -> DataFrame:
     """Next-hour forecasting features per station with a capacity.
 
     The target hour T is the top of the hour after ``as_of``. Lags are flow
     proxies over (T-1h, as_of), (T-24h, T-23h) and (T-168h, T-167h), using
     snapshots up to ``as_of`` only; the seasonal mean uses demand hours before
     T. Missing seasonal means become 0.0 and missing lags take the seasonal
-    mean, so no feature is null.
+    mean, so no feature is null. Who keeps seasonal means can give them as
+    ``seasonal`` (``station_id`` and ``hist``) instead of ``demand``.
     """
     as_of = parse_utc(as_of)
     target = next_hour(as_of)
@@ -127,13 +129,14 @@ def live_features(spark, stations: DataFrame, snapshots: DataFrame, demand: Data
             .groupBy("station_id")
             .pivot("lag", list(windows))
             .agg(F.first("flow")))
-    slot = (demand.where(hour_ts("date", "hour") < ts_literal(target))
-            .where((F.col("hour") == target.hour)
-                   & (day_of_week("date") == target.weekday()))
-            .groupBy("station_id").agg(F.avg("net_flow").alias("hist")))
+    if seasonal is None:
+        seasonal = (demand.where(hour_ts("date", "hour") < ts_literal(target))
+                    .where((F.col("hour") == target.hour)
+                           & (day_of_week("date") == target.weekday()))
+                    .groupBy("station_id").agg(F.avg("net_flow").alias("hist")))
     t = ts_literal(target)
     base = stations.where(F.col("capacity").isNotNull()).select("station_id", "capacity")
-    out = base.join(slot, "station_id", "left").join(lags, "station_id", "left")
+    out = base.join(seasonal, "station_id", "left").join(lags, "station_id", "left")
     hist = F.coalesce(F.col("hist"), F.lit(0.0))
     return out.select(
         "station_id", t.alias("target_ts"), "capacity",

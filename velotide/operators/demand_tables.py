@@ -9,10 +9,12 @@ few rows per station instead of going through hours or trips.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotide.functions.calendar import day_of_week
+from velotide.functions.calendar import day_of_week, hour_ts, ts_literal
 from velotide.operators.merge import upsert
 from velotide.schemas import HOURLY_DEMAND, SEASONAL_DEMAND
 from velotide.sources.swap import SwapTable
@@ -65,3 +67,12 @@ class DemandTables:
 
     def seasonal(self) -> DataFrame:
         return seasonal_demand(self.monthly.read())
+
+    def slot_mean(self, target: datetime) -> DataFrame:
+        """Each station's mean net flow (``hist``) over all earlier hours of the weekday and
+        hour of ``target`` (UTC): whole months as summed, and its own month by the hour."""
+        month = target.strftime("%Y%m")
+        of_month = self.hourly.read([month]).where(hour_ts("date", "hour") < ts_literal(target))
+        sums = self.monthly.read([m for m in self.monthly.versions() if m < month]).unionByName(monthly_sums(of_month))
+        return (sums.where((F.col("day_of_week") == target.weekday()) & (F.col("hour") == target.hour))
+                .groupBy("station_id").agg((F.sum("net_flow_sum") / F.sum("hours")).alias("hist")))

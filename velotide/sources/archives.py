@@ -5,23 +5,14 @@ directory (``archive_members``: archive, member, header_line) decides which
 members are data and whether the archive is valid; the split CSV records
 (``trip_rows``) carry each record's place as (archive, member, line_no).
 
-``read_zip_archives`` unpacks real zip files into that same pair of tables, so
-jobs can start either from landed zips or from already split records.
+``velotide.sources.landed`` reads the zip files themselves.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
-from pyspark import cloudpickle
-
-# Executor-side functions of this module travel with their tasks by value, so
-# workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The exact CSV header of a trip archive member: names, order and case, with
 # no byte-order mark, quotes or blanks.
@@ -36,11 +27,6 @@ EXPECTED_HEADER = ",".join(TRIP_CSV_COLUMNS)
 # over the whole key.
 MONTHLY_KEY_PATTERN = r"^([0-9]{6})-rivercycle-tripdata\.zip$"
 
-# Field texts read as missing values: the default missing-value markers of the
-# pandas CSV reader.
-NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
-               "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
-
 
 def is_data_member(member: Column) -> Column:
     """A member holds trip records when its name ends in ``.csv`` (any case)
@@ -125,156 +111,3 @@ def available_months(archive_keys: DataFrame, key_pattern: str = MONTHLY_KEY_PAT
     month = F.regexp_extract("key", key_pattern, 1)
     return (archive_keys.where(F.col("key").rlike(key_pattern))
             .select(month.alias("yyyymm")).distinct())
-
-
-# Reading landed zip files -------------------------------------------------
-
-_MEMBER_SCHEMA = T.StructType([
-    T.StructField("archive", T.StringType()), T.StructField("member", T.StringType()),
-    T.StructField("header_line", T.StringType()), T.StructField("size_bytes", T.LongType()),
-])
-_LINE_SCHEMA = T.StructType([
-    T.StructField("archive", T.StringType()), T.StructField("member", T.StringType()),
-    T.StructField("line_no", T.IntegerType()), T.StructField("line", T.StringType()),
-])
-
-
-def _sources(batch):
-    """Executor side: (file name, opener, size) per landed file of an Arrow batch.
-
-    A local path is opened by path, so a large archive streams from disk; for
-    other file systems the bytes come from the ``content`` column.
-    """
-    import io
-    import os
-
-    paths = batch.column("path").to_pylist()
-    contents = (batch.column("content").to_pylist() if "content" in batch.schema.names
-                else [None] * len(paths))
-    for path, content in zip(paths, contents):
-        local = path[len("file:"):] if path.startswith("file:") else path
-        name = os.path.basename(local)
-        if content is None:
-            yield name, (lambda p=local: open(p, "rb")), os.path.getsize(local)
-        else:
-            yield name, (lambda c=content: io.BytesIO(c)), len(content)
-
-
-def _members(name, opener, size):
-    """(member name, opener, size) of each member of a landed file: the
-    members of a zip, or the file itself when it is a loose CSV file."""
-    import zipfile
-
-    if not name.lower().endswith(".zip"):
-        yield name, opener, size
-        return
-    zf = zipfile.ZipFile(opener())
-    for info in sorted(zf.infolist(), key=lambda i: i.filename.encode()):
-        if not info.is_dir():
-            yield info.filename, (lambda i=info: zf.open(i)), info.file_size
-
-
-def _zip_records(batches):
-    """Executor side: turn landed files into CSV records of every data member.
-
-    Records are split with the ``csv`` module, so quoted fields may hold
-    newlines; ``line_no`` is the 1-based position of the record in the member,
-    the header being record 1. Records leave in bounded Arrow batches.
-    """
-    import csv
-    import io
-
-    import pyarrow as pa
-
-    schema = pa.schema([("archive", pa.string()), ("member", pa.string()),
-                        ("line_no", pa.int32()), ("line", pa.string())])
-    for batch in batches:
-        for name, opener, size in _sources(batch):
-            for member, open_member, _ in _members(name, opener, size):
-                if not member.lower().endswith(".csv") or "__MACOSX" in member.split("/"):
-                    continue
-                rows = {"archive": [], "member": [], "line_no": [], "line": []}
-                with open_member() as fh:
-                    text = io.TextIOWrapper(fh, encoding="utf-8", newline="")
-                    for no, record in enumerate(csv.reader(text), start=1):
-                        buf = io.StringIO()
-                        csv.writer(buf, lineterminator="").writerow(record)
-                        rows["archive"].append(name)
-                        rows["member"].append(member)
-                        rows["line_no"].append(no)
-                        rows["line"].append(buf.getvalue())
-                        if len(rows["line"]) >= 50_000:
-                            yield pa.RecordBatch.from_pydict(rows, schema=schema)
-                            rows = {k: [] for k in rows}
-                if rows["line"]:
-                    yield pa.RecordBatch.from_pydict(rows, schema=schema)
-
-
-def _zip_directory(batches):
-    """Executor side: one directory row (archive, member, header_line, size)
-    per member of every landed file."""
-    import io
-
-    import pyarrow as pa
-
-    schema = pa.schema([("archive", pa.string()), ("member", pa.string()),
-                        ("header_line", pa.string()), ("size_bytes", pa.int64())])
-    for batch in batches:
-        out = {"archive": [], "member": [], "header_line": [], "size_bytes": []}
-        for name, opener, file_size in _sources(batch):
-            for member, open_member, size in _members(name, opener, file_size):
-                with open_member() as fh:
-                    first = io.TextIOWrapper(fh, encoding="utf-8", newline="").readline()
-                out["archive"].append(name)
-                out["member"].append(member)
-                out["header_line"].append(first.rstrip("\r\n"))
-                out["size_bytes"].append(size)
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
-
-
-def read_zip_archives(spark: SparkSession, paths: list[str] | str,
-                      partitions: int | None = None,
-                      source_tz: str = "UTC",
-                      open_by_path: bool | None = None) -> tuple[DataFrame, DataFrame]:
-    """Unpack landed zip archives (or loose CSV files, each read as an archive
-    with one member) into (archive_members, trip_rows) DataFrames.
-
-    Only file paths travel through the plan; each task opens its zip on the
-    executor and streams members out in bounded Arrow batches, so an archive
-    is never held whole in memory. Zips do not split, so records are
-    repartitioned afterwards to spread the parsing work. Trip times carry no
-    zone in the files; ``source_tz`` names the zone they were written in and
-    they are stored as UTC. ``open_by_path`` (default: only for local paths)
-    chooses between opening files by path in the task and carrying their
-    bytes in the plan.
-    """
-    files = spark.read.format("binaryFile").load(paths)
-    local = open_by_path if open_by_path is not None else all(
-        str(p).startswith("file:") for p in (paths if isinstance(paths, list) else [paths]))
-    # Local files are opened by path inside the task; elsewhere the bytes are
-    # carried in the content column (one file per value, under 2 GB).
-    listing = files.select("path") if local else files.select("path", "content")
-    listing = listing.repartition(partitions or spark.sparkContext.defaultParallelism, "path")
-    members = listing.mapInArrow(_zip_directory, _MEMBER_SCHEMA)
-    lines = listing.mapInArrow(_zip_records, _LINE_SCHEMA)
-    records = lines.where(F.col("line_no") > 1)
-    if partitions:
-        records = records.repartition(partitions)
-    csv_schema = ("ride_id string, rideable_type string, started_at string, ended_at string, "
-                  "start_station_name string, start_station_id string, end_station_name string, "
-                  "end_station_id string, start_lat string, start_lng string, end_lat string, "
-                  "end_lng string, member_casual string")
-    parsed = records.select("archive", "member", "line_no",
-                            F.from_csv("line", csv_schema, {"mode": "FAILFAST", "escape": '"'}).alias("r"))
-    cols = [F.col("archive"), F.col("member"), F.col("line_no")]
-    for name in TRIP_CSV_COLUMNS:
-        raw = F.col(f"r.{name}")
-        value = F.when(raw.isin(NULL_TOKENS), F.lit(None)).otherwise(raw)
-        if name in ("started_at", "ended_at"):
-            value = F.to_timestamp(value)
-            if source_tz != "UTC":
-                value = F.to_utc_timestamp(value, source_tz)
-        elif name.endswith(("_lat", "_lng")):
-            value = value.cast("double")
-        cols.append(value.alias(name))
-    return members, parsed.select(*cols)

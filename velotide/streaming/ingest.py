@@ -2,23 +2,23 @@
 
 Landed polls are Parquet files of ``(poll_id, fetched_at, payload)`` rows in a
 landing folder; each stream reads the files of one feed with a declared schema
-(a path glob on the feed's name picks its files or folders). Every micro-batch is merged with
-``foreachBatch`` into stored tables under a state folder:
-
-- ``stations/version=<n>``: the whole station dimension after batch n (it is
-  small); readers take the greatest version. Rewriting a version is
-  idempotent, so a retried batch leaves the same table.
-- ``snapshots_appended/batch=<n>``: the new rows of batch n beside the stored
-  history (read in place, never copied); a batch writes only keys not stored
-  yet, a replayed poll adds nothing, and a retried batch rewrites its own
-  folder.
-- ``predictions``: append-only log of forecast upserts; the table is the last
-  logged row per (station_id, target_ts, model_version).
-
-Stream checkpoints live under ``<state>/checkpoints`` so a restart resumes
-after the last committed batch. Deduplication happens in the merges, not with
-a watermark, because a station may report a very old time that a watermark
-would drop.
+(a path glob on the feed's name picks its files or folders). Every micro-batch is
+merged with ``foreachBatch`` into tables under a state folder:
+
+- ``stations``: the station dimension.
+- ``snapshots``: the new snapshots, by day, beside the stored history, which is read
+  in place and never copied. A batch adds only keys not stored yet.
+- ``latest_status`` and ``board``: one current row per station.
+- ``predictions``: forecasts, by day of the target hour.
+- ``rejected_polls``: polls that were refused, by month, with the reason.
+
+All are ``SwapTable``s. A batch's number is its version: a batch that is retried
+reads what earlier batches left and writes the same again. A table keeps two
+versions of each partition, so state doesn't grow with the number of batches.
+
+Stream checkpoints live under ``<state>/checkpoints`` so a restart resumes after the
+last committed batch. Deduplication happens in the merges, not with a watermark,
+because a station may report a very old time that a watermark would drop.
 """
 
 from __future__ import annotations
@@ -27,26 +27,36 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from velotide.operators import stations as station_ops
-from velotide.operators.merge import last_per_key, new_rows
+from velotide.operators.demand_tables import DemandTables
+from velotide.operators.merge import insert_new, new_rows, upsert
+from velotide.operators.reports import latest_status
 from velotide.schemas import POLLS, PREDICTIONS, SNAPSHOTS, STATIONS
 from velotide.sources import feeds
-from velotide.sources.store import read_if_exists
+from velotide.sources.swap import SwapTable
 
 SNAPSHOT_KEY = ["station_id", "ts"]
-SNAPSHOT_COLUMNS = [f.name for f in SNAPSHOTS.fields]
+SNAPSHOT_COLUMNS = SNAPSHOTS.fieldNames()
 PREDICTION_KEY = ["station_id", "target_ts", "model_version"]
+REJECTED = StructType([StructField("feed", StringType()), StructField("poll_id", StringType()),
+                       StructField("fetched_at", TimestampType()), StructField("reason", StringType())])
+# Where a current row came from, null for stored ones.
+ORIGIN = ["fetched_at", "poll_id", "pos"]
+BOARD = StructType([*SNAPSHOTS.fields, StructField("fetched_at", TimestampType()), StructField("poll_id", StringType()),
+                    StructField("pos", IntegerType())])
 
 
-def _exists(spark: SparkSession, path: str, schema) -> bool:
-    return read_if_exists(spark, path, schema) is not None
+def _version(batch_id: int) -> int:
+    """Version 1 is what a table began with."""
+    return batch_id + 2
 
 
 def poll_stream(spark: SparkSession, landing_dir: str, feed: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of landed poll rows of one feed: every Parquet file or folder in
-    the landing folder whose name starts with the feed's name."""
+    """Stream of landed poll rows of one feed, or of several as ``{one,other}``: every
+    Parquet file or folder in the landing folder whose name starts with the feed's name."""
     reader = spark.readStream.schema(POLLS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -54,144 +64,162 @@ def poll_stream(spark: SparkSession, landing_dir: str, feed: str,
 
 
 class StationStore:
-    """The station dimension kept as one full version per merged batch."""
+    """The station dimension."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
-        self.spark = spark
-        self.path = f"{state_dir}/stations"
+        self.table = SwapTable(spark, f"{state_dir}/stations", STATIONS)
 
     def seed(self, stations: DataFrame) -> None:
-        if not _exists(self.spark, self.path, STATIONS):
-            stations.select(*[f.name for f in STATIONS.fields]).write.mode("overwrite").parquet(
-                f"{self.path}/version=0")
-
-    def current(self, before: int | None = None) -> DataFrame:
-        """The newest version; for a batch, the newest that earlier ones left."""
-        stored = self.spark.read.parquet(self.path)
-        if before is not None:
-            stored = stored.where(F.col("version") <= before)
-        newest = stored.agg(F.max("version").alias("version"))
-        return stored.join(F.broadcast(newest), "version", "left_semi").drop("version").select(
-            *[f.name for f in STATIONS.fields])
+        if not self.table.version():
+            self.table.replace(stations, 1)
+
+    def current(self) -> DataFrame:
+        return self.table.read()
 
     def merge_batch(self, polls: DataFrame, batch_id: int) -> None:
-        merged = station_ops.upsert_stations(self.current(batch_id), polls)
-        # Written to its own version folder: the current version is still being
-        # read by this plan, so it is never overwritten in place.
-        merged.write.mode("overwrite").parquet(f"{self.path}/version={batch_id + 1}")
+        version = _version(batch_id)
+        self.table.replace(station_ops.upsert_stations(self.table.read(before=version), polls), version)
 
 
 class SnapshotStore:
-    """The stored snapshot history plus an append-only folder of new rows.
+    """The stored snapshot history plus a table of new snapshots by day.
 
-    The history is read in place, never copied; first write wins per
-    (station_id, ts). A batch's anti join reads only stored keys inside the
-    batch's own time range (two literal bounds from a one-row aggregate), so
-    the history scan is pruned to the row groups, or date partitions, that
-    can hold a duplicate.
+    First write wins per (station_id, ts). A batch's anti join reads only stored keys
+    inside the batch's own time range (two literal bounds from a one-row aggregate), so
+    the history scan is pruned to the row groups that can hold a duplicate.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, stored: DataFrame):
-        self.spark = spark
         self.stored = stored.select(*SNAPSHOT_COLUMNS)
-        self.path = f"{state_dir}/snapshots_appended"
-
-    def _appended_with_batch(self) -> DataFrame:
-        stored = read_if_exists(self.spark, self.path)
-        if stored is None:
-            return self.spark.createDataFrame([], SNAPSHOTS).withColumn("batch", F.lit(None).cast("long"))
-        return stored.select(*SNAPSHOT_COLUMNS, "batch")
-
-    def appended(self) -> DataFrame:
-        return self._appended_with_batch().select(*SNAPSHOT_COLUMNS)
+        self.added = SwapTable(spark, f"{state_dir}/snapshots", SNAPSHOTS, F.date_format("ts", "yyyyMMdd"))
 
     def current(self) -> DataFrame:
-        return self.stored.unionByName(self.appended())
+        return self.stored.unionByName(self.added.read())
 
     def append_batch(self, polls: DataFrame, latest: "LatestStatusStore | None" = None,
                      batch_id: int = 0) -> DataFrame:
-        """Write accepted polls' new keys as this batch's own folder (and fold
-        them into ``latest``); returns the poll verdicts.
-
-        The batch's folder is excluded from its own anti join and rewritten
-        whole, so a retried batch replaces its earlier attempt exactly.
-        """
+        """Add accepted polls' new keys (and fold them into ``latest``); returns the
+        poll verdicts."""
+        version = _version(batch_id)
         batch = feeds.accepted_snapshots(polls).persist()
         span = batch.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
         if span["lo"] is not None:
-            lo = F.lit(span["lo"]).cast("timestamp")
-            hi = F.lit(span["hi"]).cast("timestamp")
-            others = self._appended_with_batch().where(
-                F.col("batch") != F.lit(batch_id)).select(*SNAPSHOT_COLUMNS)
-            known = self.stored.unionByName(others).where(
-                (F.col("ts") >= lo) & (F.col("ts") <= hi))
-            fresh = new_rows(known, batch, SNAPSHOT_KEY, ["fetched_at", "poll_id", "pos"])
-            own = f"{self.path}/batch={batch_id}"
-            fresh.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(own)
+            lo, hi = (F.lit(span[end]).cast("timestamp") for end in ("lo", "hi"))
+            known = self.stored.where((F.col("ts") >= lo) & (F.col("ts") <= hi))
+            fresh = new_rows(known, batch, SNAPSHOT_KEY, ["fetched_at", "poll_id", "pos"]).select(*SNAPSHOT_COLUMNS)
+            days = self.added.parts(batch)
+            self.added.replace(insert_new(self.added.read(days, version), fresh, SNAPSHOT_KEY), version)
             if latest is not None:
-                latest.merge_batch(self.spark.read.schema(SNAPSHOTS).parquet(own), batch_id)
+                latest.merge_batch(self.added.read(days), batch_id)
         batch.unpersist()
         return feeds.validate_feed(polls)
 
 
 class LatestStatusStore:
-    """Each station's newest snapshot, kept current from every batch's new rows.
+    """Each station's newest snapshot, kept current from every batch's new rows, so that
+    current-status reports never scan the history again."""
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.table = SwapTable(spark, f"{state_dir}/latest_status", SNAPSHOTS)
+
+    def seed(self, snapshots: DataFrame) -> None:
+        if not self.table.version():
+            self.table.replace(latest_status(snapshots), 1)
+
+    def current(self) -> DataFrame:
+        return self.table.read()
+
+    def merge_batch(self, fresh: DataFrame, batch_id: int) -> None:
+        version = _version(batch_id)
+        self.table.replace(latest_status(self.table.read(before=version).unionByName(fresh)), version)
+
 
-    The full history is aggregated once, when the state folder is created;
-    afterwards a batch only merges its appended rows into the one-row-per-
-    station table, so current-status reports never rescan the history.
-    Versions are written like the station dimension: one folder per batch.
+class StationBoard:
+    """One current row per station from the polls of several collectors.
+
+    The greatest report time wins. Of snapshots with the same time the stored one wins,
+    then that of the earliest poll, then the first listed, so neither late nor repeated
+    polls nor their order change the board.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
-        self.spark = spark
-        self.path = f"{state_dir}/latest_status"
+        self.table = SwapTable(spark, f"{state_dir}/board", BOARD)
+
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        values = [c for c in BOARD.fieldNames() if c != "station_id"]
+        order = F.struct((-F.unix_micros("ts")).alias("age"), *ORIGIN)  # nulls come first
+        return rows.groupBy("station_id").agg(F.min_by(F.struct(*values), order).alias("row")).select("station_id", "row.*")
 
     def seed(self, snapshots: DataFrame) -> None:
-        from velotide.operators.reports import latest_status
-        if not _exists(self.spark, self.path, SNAPSHOTS):
-            latest_status(snapshots).select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(
-                f"{self.path}/version=0")
-
-    def current(self, before: int | None = None) -> DataFrame:
-        """The newest version; for a batch, the newest that earlier ones left."""
-        stored = self.spark.read.parquet(self.path)
-        if before is not None:
-            stored = stored.where(F.col("version") <= before)
-        newest = stored.agg(F.max("version").alias("version"))
-        return stored.join(F.broadcast(newest), "version", "left_semi").select(
-            *SNAPSHOT_COLUMNS)
+        if not self.table.version():
+            stored = snapshots.select(*SNAPSHOT_COLUMNS, *[F.lit(None).cast(BOARD[c].dataType).alias(c) for c in ORIGIN])
+            self.table.replace(self._newest(stored), 1)
 
-    def merge_batch(self, fresh: DataFrame, batch_id: int) -> None:
-        from velotide.operators.reports import latest_status
-        merged = latest_status(self.current(batch_id).unionByName(fresh.select(*SNAPSHOT_COLUMNS)))
-        merged.write.mode("overwrite").parquet(f"{self.path}/version={batch_id + 1}")
+    def current(self) -> DataFrame:
+        return self.table.read().select(*SNAPSHOT_COLUMNS)
+
+    def merge_batch(self, polls: DataFrame, batch_id: int) -> None:
+        version = _version(batch_id)
+        fresh = feeds.accepted_snapshots(polls).select(*BOARD.fieldNames())
+        self.table.replace(self._newest(self.table.read(before=version).unionByName(fresh)), version)
 
 
-class PredictionLog:
-    """Predictions as an append-only upsert log, read as last row per key."""
+class PredictionStore:
+    """Forecasts by key; a later batch overwrites an earlier one's."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
-        self.spark = spark
-        self.path = f"{state_dir}/predictions"
+        self.table = SwapTable(spark, f"{state_dir}/predictions", PREDICTIONS, F.date_format("target_ts", "yyyyMMdd"))
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*[f.name for f in PREDICTIONS.fields]).withColumn(
-            "batch_id", F.lit(batch_id)).write.mode("append").parquet(self.path)
+    def merge_batch(self, rows: DataFrame, batch_id: int) -> None:
+        version, rows = _version(batch_id), rows.select(*PREDICTIONS.fieldNames()).persist()
+        days = self.table.parts(rows)
+        self.table.replace(upsert(self.table.read(days, version), rows, PREDICTION_KEY), version)
+        rows.unpersist()
 
     def current(self) -> DataFrame:
-        if not _exists(self.spark, self.path, PREDICTIONS):
-            return self.spark.createDataFrame([], PREDICTIONS)
-        log = self.spark.read.parquet(self.path)
-        return last_per_key(log, PREDICTION_KEY, ["generated_at", "batch_id"]).select(
-            *[f.name for f in PREDICTIONS.fields])
+        return self.table.read()
+
+
+def rejected_polls(spark: SparkSession, state_dir: str, stream: str) -> SwapTable:
+    """The polls that a stream refused, with the reason."""
+    return SwapTable(spark, f"{state_dir}/rejected_polls/{stream}", REJECTED, F.date_format("fetched_at", "yyyyMM"))
 
 
 def record_rejected(verdicts: DataFrame, state_dir: str, feed: str, batch_id: int) -> None:
-    """Write a batch's rejected polls to a folder of their own, so that a retried
-    batch replaces what it wrote before."""
-    verdicts.where(~F.col("accepted")).select("poll_id", "fetched_at", "reason").write.mode(
-        "overwrite").parquet(f"{state_dir}/rejected_polls/feed={feed}/batch_id={batch_id}")
+    """Add a batch's rejected polls to those of earlier batches."""
+    table, version = rejected_polls(verdicts.sparkSession, state_dir, feed), _version(batch_id)
+    rejected = verdicts.where(~F.col("accepted")).select(F.lit(feed).alias("feed"), "poll_id", "fetched_at", "reason")
+    months = table.parts(rejected)
+    if months:
+        table.replace(insert_new(table.read(months, version), rejected, ["poll_id"]), version)
+
+
+def _run(frame: DataFrame, handler, checkpoint: str, available_now: bool):
+    """Start a stream; wait for it if it only takes what has landed."""
+    writer = frame.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="12 minutes")).start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
+def run_station_board(spark: SparkSession, landing_dir: str, stored_snapshots: DataFrame, state_dir: str,
+                      feed_names: tuple[str, ...] = ("status_polls", "collector_polls"), available_now: bool = True,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep one current row per station from all collectors' polls; returns the board."""
+    board = StationBoard(spark, state_dir)
+    board.seed(stored_snapshots)
+
+    def batch(polls: DataFrame, batch_id: int) -> None:
+        polls = polls.persist()
+        board.merge_batch(polls, batch_id)
+        record_rejected(feeds.validate_feed(polls), state_dir, "board", batch_id)
+        polls.unpersist()
+
+    _run(poll_stream(spark, landing_dir, "{" + ",".join(feed_names) + "}", max_files_per_trigger), batch,
+         f"{state_dir}/checkpoints/board", available_now)
+    return board.current()
 
 
 def run_live_status_ingest(spark: SparkSession, landing_dir: str, stored_stations: DataFrame,
@@ -221,32 +249,27 @@ def run_live_status_ingest(spark: SparkSession, landing_dir: str, stored_station
         df.unpersist()
 
     for feed, handler in (("info_polls", info_batch), ("status_polls", status_batch)):
-        writer = (poll_stream(spark, landing_dir, feed).writeStream
-                  .foreachBatch(handler)
-                  .option("checkpointLocation", f"{state_dir}/checkpoints/{feed}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-            processingTime="12 minutes")
-        query = writer.start()
-        if available_now:
-            query.awaitTermination()
+        _run(poll_stream(spark, landing_dir, feed), handler, f"{state_dir}/checkpoints/{feed}", available_now)
     return snapshots.current()
 
 
 def run_live_demand_forecast(spark: SparkSession, landing_dir: str, stations: DataFrame,
-                             stored_snapshots: DataFrame, demand: DataFrame, model_root: str,
-                             state_dir: str, available_now: bool = True) -> DataFrame:
+                             stored_snapshots: DataFrame, demand: DemandTables, model_root: str,
+                             state_dir: str, available_now: bool = True,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Forecast every station's next hour after each accepted status batch.
 
     Each batch first appends its accepted snapshots, then builds live features
     at the batch's greatest accepted ``fetched_at`` and scores them with the
     newest forecaster trained on data up to that time; a later batch for the
-    same target hour overwrites the prediction. Returns the predictions table.
+    same target hour overwrites the prediction. Seasonal means come from the maintained
+    demand tables and cover all hours before the target. Returns the predictions table.
     """
     from velotide.models import forecast
-    from velotide.operators.asof import live_features
+    from velotide.operators.asof import live_features, next_hour
 
     snapshots = SnapshotStore(spark, state_dir, stored_snapshots)
-    log = PredictionLog(spark, state_dir)
+    predictions = PredictionStore(spark, state_dir)
 
     def status_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
@@ -257,20 +280,14 @@ def run_live_demand_forecast(spark: SparkSession, landing_dir: str, stations: Da
             return
         as_of = as_of.replace(tzinfo=None) if isinstance(as_of, _dt.datetime) else as_of
         model, version = forecast.load_forecaster(spark, model_root, as_of)
-        feats = live_features(spark, stations, snapshots.current(), demand, as_of)
+        feats = live_features(spark, stations, snapshots.current(), None, as_of, seasonal=demand.slot_mean(next_hour(as_of)))
         scored = forecast.score(model, feats, version).withColumn(
             "generated_at", F.to_timestamp(F.lit(as_of.isoformat(sep=" "))))
-        log.append(scored, batch_id)
-
-    writer = (poll_stream(spark, landing_dir, "status_polls").writeStream
-              .foreachBatch(status_batch)
-              .option("checkpointLocation", f"{state_dir}/checkpoints/forecast"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="12 minutes")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return log.current()
+        predictions.merge_batch(scored, batch_id)
+
+    _run(poll_stream(spark, landing_dir, "status_polls", max_files_per_trigger), status_batch,
+         f"{state_dir}/checkpoints/forecast", available_now)
+    return predictions.current()
 
 
 def start_live_status_ingest(spark: SparkSession, landing_dir: str, stored_stations: DataFrame,
