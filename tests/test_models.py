@@ -11,6 +11,7 @@ import datetime as dt
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from velotide.models import clustering, forecast, isolation, store
@@ -58,7 +59,9 @@ def _blobs(spark, per=12):
         rows, "station_id string, " + ", ".join(f"{f} double" for f in clustering.USAGE_FEATURES))
 
 
-def test_clustering_recovers_planted_groups(spark):
+def test_clustering_recovers_planted_groups(spark, monkeypatch):
+    # Fewer points than there are, so that fits move on over all of them.
+    monkeypatch.setattr(clustering, "SAMPLE_POINTS", 15)
     raw = _blobs(spark)
     stats = clustering.standardization_stats(raw)
     z = clustering.standardize(raw, stats)
@@ -75,7 +78,9 @@ def test_clustering_recovers_planted_groups(spark):
                for a, b in zip(back, orig))
 
 
-def test_silhouette_matches_brute_force(spark):
+@pytest.mark.parametrize("block_points", [7, 2048])
+def test_silhouette_matches_brute_force(spark, monkeypatch, block_points):
+    monkeypatch.setattr(clustering, "BLOCK_POINTS", block_points)
     rng = random.Random(9)
     pts = [(f"p{i}", rng.randrange(3), *[rng.random() for _ in range(5)]) for i in range(40)]
     pts.append(("alone", 3, 9.0, 9.0, 9.0, 9.0, 9.0))
@@ -136,3 +141,36 @@ def test_forecaster_beats_baseline_and_reloads(spark, scratch_dir):
         raise AssertionError("a model trained on later data must not be chosen")
     except store.NoModel:
         pass
+
+
+def test_outputs_are_merged_by_version(spark, scratch_dir):
+    from velotide.operators.outputs import PREDICTION_KEY
+    from velotide.schemas import PREDICTIONS
+    at = dt.datetime(2024, 5, 1)
+    first = spark.createDataFrame([("a", at, 1.0, "v1", at), ("b", at, 2.0, "v1", at), ("a", at, 3.0, "v2", at)], PREDICTIONS)
+    second = spark.createDataFrame([("a", at, 9.0, "v1", at)], PREDICTIONS)
+    for batch in (first, second, second):
+        store.merge_output(spark, scratch_dir, "predictions", batch, PREDICTION_KEY)
+    found = store.outputs(spark, scratch_dir, "predictions", PREDICTIONS).read().collect()
+    assert {(r.station_id, r.model_version): r.predicted_value for r in found} == {
+        ("a", "v1"): 9.0, ("b", "v1"): 2.0, ("a", "v2"): 3.0} and len(found) == 3
+
+
+def test_training_stores_what_it_predicts(spark, medium):
+    """The stored tables after training, and reloading, don't depend on what ran before."""
+    from velotide.plans import models
+    from velotide.schemas import CLUSTERS, PREDICTIONS
+    root = store.store_root(spark, medium)
+    found = {(r.station_id, r.target_ts): r.predicted_value for r in models.train_demand_forecast(spark, medium).collect()}
+    stored = store.outputs(spark, root, "model_predictions", PREDICTIONS).read().where(F.col("model_version") == models.RUN_VERSION)
+    assert {(r.station_id, r.target_ts): r.predicted_value for r in stored.collect()} == found
+    clusters = {tuple(r) for r in models.cluster_stations(spark, medium).collect()}
+    kept = store.outputs(spark, root, "station_clusters", CLUSTERS).read().where(F.col("model_version") == models.RUN_VERSION)
+    assert {tuple(r)[:4] for r in kept.collect()} == clusters
+    logged = store.run_log(spark, root).where("metric_name = 'silhouette_score'").collect()
+    assert logged and all(r.baseline_metric_value is None for r in logged)
+    listed = models.versioned_models(spark, medium).collect()
+    assert [(r.model_version, r.reloaded) for r in listed] == [(models.RUN_VERSION, True)]
+    live = models.predict_live(spark, medium).collect()
+    assert live and all(math.isfinite(r.predicted_value) for r in live)
+    assert len({r.station_id for r in live}) == len(live) and {r.model_version for r in live} == {"20241230T000000Z"}

@@ -1,27 +1,25 @@
 """Station archetypes: standardised usage features, k-means, silhouette, labels.
 
-Points are stations, so their number is bounded by the station dimension, not
-by the trip volume. The model search fits k-means for every k and restart:
-many small fits over the same bounded point set. Spark distributes the fits
-themselves, one task per (k, restart) over a grid DataFrame, each running
-Lloyd's iterations with k-means++ seeding in NumPy on the broadcast point
-matrix (its size is checked first). Running each fit as its own sequence of
-MLlib jobs would spend its time scheduling one tiny job per iteration.
-
-The silhouette needs plain Euclidean distances between all points: each task
-computes, for its batch of points, the mean distance to every cluster against
-the broadcast matrix, so no pair table is ever materialised.
+Points stay on the executors. The fits of all k and restarts move forward together:
+one pass over the points gives every fit's cluster sums, and only these and the
+centres pass through Spark's driver. The fits begin with centres fitted on a bounded
+sample, so few passes are left.
+
+The silhouette needs the distances between all points. Points are packed into blocks;
+each block meets all others in turn, one pair of blocks in memory at a time, and adds
+up its points' distances to every cluster, for several clusterings at once.
 """
 
 from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
-from pyspark import cloudpickle
 
 # Executor-side functions of this module travel with their tasks by value, so
 # workers need not have the package installed.
@@ -31,8 +29,8 @@ USAGE_FEATURES = ["avg_trips_per_day", "weekday_weekend_ratio", "peak_hour",
                   "avg_trip_duration_min", "net_flow_variance"]
 K_CANDIDATES = range(2, 8)
 RESTARTS = 10
-# Largest point set the exact silhouette broadcasts (points x features doubles).
-MAX_SILHOUETTE_POINTS = 500_000
+SAMPLE_POINTS = 2_000   # first centres are fitted on so many points
+BLOCK_POINTS = 2_048    # points that meet others together
 
 # Cluster names from the centre's weekday-weekend ratio and trips per day.
 COMMUTER_RATIO = 1.3
@@ -96,157 +94,160 @@ def label_clusters(raw: DataFrame, assignments: DataFrame) -> DataFrame:
                                      F.col("avg_trips_per_day")).alias("cluster_label"))
 
 
-def _silhouette_values(X, lab, k, rows):
-    """Silhouette of the points ``rows`` (indices into X) against all of X."""
-    import numpy as np
-    sizes = np.bincount(lab, minlength=k).astype(float)
-    P = X[rows]
-    dist = np.sqrt(((P[:, None, :] - X[None, :, :]) ** 2).sum(axis=2))
-    sums = np.zeros((len(rows), k))
-    for c in range(k):
-        sums[:, c] = dist[:, lab == c].sum(axis=1)
-    mine = lab[rows]
-    idx = np.arange(len(rows))
-    alone = sizes[mine] <= 1
-    a = np.where(alone, 0.0, sums[idx, mine] / np.maximum(sizes[mine] - 1, 1))
-    means = sums / sizes[None, :]
-    means[idx, mine] = np.inf
-    b = means.min(axis=1) if k > 1 else np.zeros(len(rows))
-    denom = np.maximum(a, b)
-    return np.where(alone | (denom == 0), 0.0, (b - a) / np.where(denom == 0, 1, denom))
-
-
-def collect_points(points: DataFrame, cols=USAGE_FEATURES, label: str = "cluster_id",
-                   key: str = "station_id", max_points: int = MAX_SILHOUETTE_POINTS):
-    """The point matrix as pandas, read in one pass and refused above ``max_points``."""
-    matrix = points.select(key, label, *cols).limit(max_points + 1).toPandas()
-    if len(matrix) > max_points:
-        raise ValueError(f"more than {max_points} points; the exact silhouette would not fit")
-    return matrix
-
-
-def silhouette_from_matrix(spark, matrix, cols=USAGE_FEATURES, label: str = "cluster_id",
-                           key: str = "station_id", chunk: int = 512) -> DataFrame:
-    """(key, silhouette) per point of a collected point matrix.
-
-    The matrix is broadcast and Spark spreads chunks of point indices over
-    tasks; each task compares its chunk with every point, so no pair table is
-    built.
-    """
-    import numpy as np
-    import pandas as pd
-    schema = T.StructType([T.StructField(key, T.StringType()),
-                           T.StructField("silhouette", T.DoubleType())])
-    if len(matrix) == 0:
-        return spark.createDataFrame([], schema)
-    codes, lab = np.unique(matrix[label].to_numpy(), return_inverse=True)
-    shared = spark.sparkContext.broadcast(
-        (matrix[list(cols)].to_numpy(dtype=float), lab, len(codes), matrix[key].tolist()))
-
-    def score(batches):
-        X, labels, k, keys = shared.value
-        for pdf in batches:
-            for start in pdf["id"].tolist():
-                rows = np.arange(start, min(start + chunk, len(X)))
-                values = _silhouette_values(X, labels, k, rows)
-                yield pd.DataFrame({key: [keys[r] for r in rows], "silhouette": values})
-
-    tasks = max(1, min((len(matrix) + chunk - 1) // chunk, spark.sparkContext.defaultParallelism))
-    starts = spark.range(0, len(matrix), chunk, numPartitions=tasks)
-    return starts.mapInPandas(score, schema)
-
-
-def silhouette_per_point(points: DataFrame, cols=USAGE_FEATURES, label: str = "cluster_id",
-                         key: str = "station_id") -> DataFrame:
-    """(key, silhouette) per point with plain Euclidean distance.
+def silhouette_values(points: DataFrame, labels: list[str], cols=USAGE_FEATURES,
+                      key: str = "station_id") -> DataFrame:
+    """Each point's silhouette under each clustering: ``key`` and ``labels`` as columns.
 
     For a point, a is its mean distance to the other members of its cluster
     and b the least mean distance to another cluster; the value is
     (b - a) / max(a, b), and 0 for a point alone in its cluster or when
     a = b = 0.
     """
-    matrix = collect_points(points, cols, label, key)
-    return silhouette_from_matrix(points.sparkSession, matrix, cols, label, key)
+    known = [sorted(r[0] for r in points.select(c).distinct().collect()) for c in labels]
+    starts = np.cumsum([0, *map(len, known)])  # each clustering has its own columns of sums
+    width, blocks = len(cols), max(1, -(-points.count() // BLOCK_POINTS))
+    row = F.struct(F.col(key).alias("key"), F.array(*[F.col(c).cast("double") for c in cols]).alias("at"),
+                   F.array(*[F.array_position(F.lit(ids), F.col(c)).cast("int") - 1 for c, ids in zip(labels, known)]).alias("of"))
+    packed = points.groupBy(F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")).agg(F.collect_list(row).alias("rows"))
+
+    def parts(block: str) -> list[Column]:
+        return [F.col(f"{block}.rows.key").alias(f"{block}_keys"), F.flatten(f"{block}.rows.at").alias(f"{block}_at"),
+                F.flatten(f"{block}.rows.of").alias(f"{block}_of")]
+
+    pairs = (packed.alias("own").join(packed.withColumn("meets", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).alias("other"),
+                                      F.col("own.block") == F.col("other.meets"))
+             .select(F.col("own.block").alias("own_block"), *parts("own"), *parts("other")[1:])
+             .repartition("own_block").sortWithinPartitions("own_block"))
+
+    def read(row: pa.RecordBatch, block: str) -> tuple[np.ndarray, np.ndarray]:
+        at, of = (row.column(f"{block}_{name}").flatten().to_numpy() for name in ("at", "of"))
+        return at.reshape(-1, width), of.reshape(-1, len(labels)) + starts[:-1]
+
+    def finish(keys, of, sums, sizes):
+        columns = []
+        for n, (start, end) in enumerate(zip(starts, starts[1:])):
+            own, at = of[:, n] - start, np.arange(len(of))
+            size, total = sizes[start:end], sums[:, start:end]
+            alone = size[own] <= 1
+            a = total[at, own] / np.maximum(size[own] - 1, 1)
+            means = total / size
+            means[at, own] = np.inf
+            b = means.min(axis=1)
+            most = np.maximum(a, b)
+            columns.append(pa.array(np.where(alone | (most == 0), 0.0, (b - a) / np.where(most == 0, 1, most))))
+        return pa.RecordBatch.from_arrays([keys, *columns], [key, *labels])
+
+    def score(batches):
+        block = None
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1)
+                if row.column("own_block")[0].as_py() != block:
+                    if block is not None:
+                        yield finish(keys, of, sums, sizes)
+                    block, keys, (at, of) = row.column("own_block")[0].as_py(), row.column("own_keys").flatten(), read(row, "own")
+                    sums, sizes = np.zeros((len(at), starts[-1])), np.zeros(starts[-1])
+                others, groups = read(row, "other")
+                distance = np.sqrt(sum((x[:, None] - y) ** 2 for x, y in zip(at.T, others.T)))
+                member = np.zeros((len(others), starts[-1]))
+                member[np.arange(len(others))[:, None], groups] = 1
+                sums += distance @ member
+                sizes += member.sum(axis=0)
+        if block is not None:
+            yield finish(keys, of, sums, sizes)
+
+    return pairs.mapInArrow(score, f"{key} string, " + ", ".join(f"{c} double" for c in labels))
 
 
 def silhouette_score(points: DataFrame, cols=USAGE_FEATURES, label: str = "cluster_id",
                      key: str = "station_id") -> DataFrame:
     """One row: mean silhouette over all points, point count, cluster count."""
-    matrix = collect_points(points, cols, label, key)
-    clusters = int(matrix[label].nunique())
+    points = points.select(key, label, *cols).persist()
+    clusters = points.select(label).distinct().count()
     if clusters < 2:
         raise ValueError("silhouette needs at least two clusters")
-    per_point = silhouette_from_matrix(points.sparkSession, matrix, cols, label, key)
-    return per_point.agg(F.avg("silhouette").alias("silhouette_score"),
-                         F.count(F.lit(1)).alias("n")).withColumn(
+    return silhouette_values(points, [label], cols, key).agg(
+        F.avg(label).alias("silhouette_score"), F.count(F.lit(1)).alias("n")).withColumn(
         "clusters", F.lit(clusters).cast("int"))
 
 
-def _kmeans(X, k: int, seed: int, max_iter: int, tol: float):
-    """Lloyd's k-means with k-means++ seeding; returns (labels, centres, inertia)."""
-    import numpy as np
+def _first_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Centres spread over a sample (k-means++), then fitted to it."""
     rng = np.random.default_rng(seed)
-    n = len(X)
-    centres = np.empty((k, X.shape[1]))
-    centres[0] = X[rng.integers(n)]
-    closest = ((X - centres[0]) ** 2).sum(axis=1)
-    for c in range(1, k):
-        total = closest.sum()
-        pick = rng.integers(n) if total <= 0 else rng.choice(n, p=closest / total)
-        centres[c] = X[pick]
-        closest = np.minimum(closest, ((X - centres[c]) ** 2).sum(axis=1))
-    scale = tol * float(np.mean(np.var(X, axis=0))) if n else 0.0
-    for _ in range(max_iter):
-        d2 = ((X[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-        labels = d2.argmin(axis=1)
-        moved = centres.copy()
-        for c in range(k):
-            members = X[labels == c]
-            if len(members):
-                moved[c] = members.mean(axis=0)
-        shift = ((moved - centres) ** 2).sum()
+    centres = sample[[rng.integers(len(sample))]]
+    while len(centres) < k:
+        nearest = _distances(sample, centres).min(axis=1)
+        chance = nearest / nearest.sum() if nearest.any() else None
+        centres = np.vstack([centres, sample[rng.choice(len(sample), p=chance)]])
+    for _ in range(100):
+        own = _distances(sample, centres).argmin(axis=1)
+        moved = np.array([sample[own == c].mean(axis=0) if (own == c).any() else centres[c] for c in range(k)])
+        if np.allclose(moved, centres):
+            break
         centres = moved
-        if shift <= scale:
+    return centres
+
+
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances of all points (rows) to all centres (columns)."""
+    return sum((x[:, None] - y) ** 2 for x, y in zip(points.T, centres.T))
+
+
+def _cluster_sums(points: DataFrame, cols, fits: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the clusters of all ``fits``, one after another: the number of points, the sums
+    of their coordinates and of their squared distances, from one pass over the points."""
+    starts, centres = np.cumsum([0, *map(len, fits)]), np.vstack(fits)
+    names = ["points", "spread", *[f"sum_{i}" for i in range(len(cols))]]
+
+    def add_up(batches):
+        total = np.zeros((len(centres), len(names)))
+        for batch in batches:
+            at = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            distance = _distances(at, centres)
+            for start, end in zip(starts, starts[1:]):
+                own = start + distance[:, start:end].argmin(axis=1)
+                terms = np.column_stack([np.ones(len(at)), distance[np.arange(len(at)), own], at])
+                np.add.at(total, own, terms)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), *map(pa.array, total.T)], ["cluster", *names])
+
+    rows = (points.select(*[F.col(c).cast("double") for c in cols])
+            .mapInArrow(add_up, "cluster long, " + ", ".join(f"{n} double" for n in names))
+            .groupBy("cluster").agg(*[F.sum(n).alias(n) for n in names]).orderBy("cluster").collect())
+    found = np.array([tuple(r)[1:] for r in rows])
+    return found[:, 0], found[:, 2:], found[:, 1]
+
+
+def fit_centres(points: DataFrame, cols, ks, restarts: int, seed: int, max_iter: int = 300,
+                tol: float = 1e-4) -> dict[int, np.ndarray]:
+    """For each k, the centres with the least sum of squares among ``restarts`` k-means
+    fits over all points."""
+    sample = np.array([tuple(r) for r in points.orderBy(F.xxhash64("station_id"), "station_id").limit(SAMPLE_POINTS)
+                       .select(*[F.col(c).cast("double") for c in cols]).collect()])
+    fits = {(k, r): _first_centres(sample, k, seed + r) for k in ks for r in range(restarts)}
+    small_move = tol * sample.var(axis=0).mean()
+    best, moving = {}, dict(fits)
+    for step in range(max_iter):
+        counts, sums, spread = _cluster_sums(points, cols, list(moving.values()))
+        at, left = 0, {}
+        for (k, restart), centres in moving.items():
+            own = slice(at, at + k)
+            at += k
+            moved = np.where(counts[own, None] > 0, sums[own] / np.maximum(counts[own, None], 1), centres)
+            if ((moved - centres) ** 2).sum() > small_move and step < max_iter - 1:
+                left[k, restart] = moved
+                continue
+            found = (spread[own].sum(), restart, centres)
+            best[k] = min(best.get(k, found), found, key=lambda f: f[:2])
+        moving = left
+        if not moving:
             break
-    d2 = ((X[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-    labels = d2.argmin(axis=1)
-    return labels, centres, float(d2[np.arange(n), labels].sum())
-
-
-def _fit_grid(shared, max_iter, tol):
-    def fit(pdf):
-        import pandas as pd
-        X = shared.value
-        out = []
-        for k, seed in zip(pdf["k"], pdf["seed"]):
-            labels, _, inertia = _kmeans(X, int(k), int(seed), max_iter, tol)
-            out.append((int(k), int(seed), inertia, labels.astype("int32").tolist()))
-        return pd.DataFrame(out, columns=["k", "seed", "inertia", "labels"])
-    return fit
-
-
-def fit_candidates(points: DataFrame, cols, ks, restarts: int, seed: int, max_iter: int = 300,
-                   tol: float = 1e-4, max_points: int = MAX_SILHOUETTE_POINTS,
-                   min_points: int = 1):
-    """Best labelling per k (lowest inertia over ``restarts`` seeds).
-
-    Returns (point matrix as pandas, {k: labels in its row order}). One Spark
-    task fits each (k, restart) against the broadcast point matrix.
-    """
-    local = points.select("station_id", *cols).limit(max_points + 1).toPandas()
-    if len(local) > max_points:
-        raise ValueError(f"more than {max_points} points to cluster")
-    if len(local) < min_points:
-        raise TooFewStations(f"{len(local)} complete stations; at least {min_points} needed")
-    local = local.sort_values("station_id", kind="stable").reset_index(drop=True)
-    spark = points.sparkSession
-    shared = spark.sparkContext.broadcast(local[list(cols)].to_numpy(dtype=float))
-    grid = spark.createDataFrame([(k, seed + r) for k in ks for r in range(restarts)],
-                                 "k int, seed int").repartition(len(ks) * restarts)
-    schema = "k int, seed int, inertia double, labels array<int>"
-    fits = grid.groupBy("k", "seed").applyInPandas(_fit_grid(shared, max_iter, tol), schema)
-    best = fits.groupBy("k").agg(F.min_by("labels", F.struct("inertia", "seed")).alias("labels"))
-    return local, {r["k"]: r["labels"] for r in best.collect()}
+    return {k: centres for k, (_, _, centres) in best.items()}
+
+
+def nearest_centre(centres: np.ndarray, cols) -> Column:
+    """The number of the nearest centre, the first of equally near ones."""
+    distances = F.array(*[sum(((F.col(c) - F.lit(float(x))) ** 2 for c, x in zip(cols, centre)), F.lit(0.0)) for centre in centres])
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
 def cluster_stations(z: DataFrame, raw: DataFrame, ks=K_CANDIDATES, restarts: int = RESTARTS,
@@ -261,26 +262,22 @@ def cluster_stations(z: DataFrame, raw: DataFrame, ks=K_CANDIDATES, restarts: in
     Returns ``{"k", "silhouette", "assignments", "labels"}``; the assignments
     DataFrame has (station_id, cluster_id, cluster_label).
     """
-    ks = list(ks)
-    spark = z.sparkSession
-    local, best = fit_candidates(z, USAGE_FEATURES, ks, restarts, seed, max_iter,
-                                 min_points=max(ks) + 1)
-    scored = []
-    for k in ks:
-        matrix = local.assign(cluster_id=best[k])
-        value = silhouette_from_matrix(spark, matrix).agg(F.avg("silhouette")).first()[0]
-        scored.append((value, -k, k))
-    value, _, k = max(scored)
-    chosen = spark.createDataFrame(
-        [(i, int(lab)) for i, lab in zip(local["station_id"].tolist(), best[k])],
-        "station_id string, raw int")
-    renumber = chosen.groupBy("raw").agg(F.min("station_id").alias("first_member"))
+    points = z.select("station_id", *USAGE_FEATURES).persist()
+    stations = points.count()
+    if stations <= max(ks):
+        raise TooFewStations(f"{stations} complete stations; at least {max(ks) + 1} needed")
+    centres = fit_centres(points, USAGE_FEATURES, list(ks), restarts, seed, max_iter)
+    names = {f"k{k}": k for k in ks}
+    labelled = points.select("*", *[nearest_centre(centres[k], USAGE_FEATURES).alias(n) for n, k in names.items()]).persist()
+    means = silhouette_values(labelled, list(names)).agg(*[F.avg(n).alias(n) for n in names]).first()
+    best = max(names, key=lambda n: (means[n], -names[n]))
+    chosen = labelled.select("station_id", F.col(best).alias("raw"))
     # At most k rows: the renumbering window over them is tiny.
-    order = renumber.select(
+    order = chosen.groupBy("raw").agg(F.min("station_id").alias("first_member")).select(
         "raw", (F.row_number().over(Window.orderBy("first_member")) - 1).alias("cluster_id"))
     assignments = chosen.join(F.broadcast(order), "raw").select(
         "station_id", F.col("cluster_id").cast("int").alias("cluster_id")).persist()
     labels = label_clusters(raw, assignments).persist()
     out = assignments.join(F.broadcast(labels.select("cluster_id", "cluster_label")),
                            "cluster_id").select("station_id", "cluster_id", "cluster_label")
-    return {"k": k, "silhouette": value, "assignments": out, "labels": labels}
+    return {"k": names[best], "silhouette": means[best], "assignments": out, "labels": labels}

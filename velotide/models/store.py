@@ -15,12 +15,16 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from velotide.functions.calendar import parse_utc, ts_literal
+from velotide.operators.merge import upsert
 from velotide.sources.store import read_if_exists
+from velotide.sources.swap import SwapTable
 
 REGISTRY_SCHEMA = ("model_name string, model_version string, path string, "
                    "trained_until timestamp, saved_at timestamp")
@@ -101,3 +105,16 @@ def run_log(spark: SparkSession, root: str) -> DataFrame:
     return (logged.groupBy("model_name", "run_ts", "metric_name")
             .agg(F.max_by(F.struct("metric_value", "baseline_metric_value"), "logged_at").alias("last"))
             .select("model_name", "run_ts", "metric_name", "last.*"))
+
+
+def outputs(spark: SparkSession, root: str, name: str, schema: StructType) -> SwapTable:
+    """A stored table of model outputs, in one partition per model version."""
+    return SwapTable(spark, f"{root}/_outputs/{name}", schema, F.col("model_version"))
+
+
+def merge_output(spark: SparkSession, root: str, name: str, batch: DataFrame, keys: Sequence[str]) -> None:
+    """Merge a run's outputs into the stored table; other versions aren't touched."""
+    table = outputs(spark, root, name, batch.schema)
+    versions = table.parts(batch)
+    if versions:
+        table.replace(upsert(table.read(versions), batch, keys))

@@ -9,6 +9,7 @@ standardisation, silhouette of stored clusters, cluster labels).
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,9 +195,11 @@ def _cluster(spark, base_dir, **kwargs):
 
 def cluster_stations(spark: SparkSession, base_dir: str,
                      model_version: str = RUN_VERSION) -> DataFrame:
-    """Usage archetypes by k-means with k chosen by silhouette."""
-    result, _ = _cluster(spark, base_dir)
-    return result["assignments"].withColumn("model_version", F.lit(model_version))
+    """Usage archetypes by k-means with k chosen by silhouette, merged into the stored
+    clusters of the version; the silhouette is logged."""
+    batch = cluster_batch(spark, base_dir, parse_utc(model_version)).persist()
+    store.merge_output(spark, store.store_root(spark, base_dir), "station_clusters", batch, CLUSTER_KEY)
+    return batch.drop("computed_at")
 
 
 def cluster_batch(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF) -> DataFrame:
@@ -293,12 +296,15 @@ def _forecast_runs(predictions: DataFrame, split: DataFrame, as_of) -> DataFrame
 
 
 def train_demand_forecast(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF) -> DataFrame:
-    """Fit the forecast forest, log its errors beside the baseline's, and
-    predict every test hour's net flow."""
+    """Fit the forecast forest, log its errors beside the baseline's, predict every
+    test hour's net flow, and merge that into the stored predictions."""
     _, predictions, split = fit_forecaster(spark, base_dir, as_of)
     predictions = predictions.persist()
     store.log_runs(store.store_root(spark, base_dir), _forecast_runs(predictions, split, as_of))
-    return predictions.select("station_id", "target_ts", "predicted_value", "model_version")
+    found = predictions.select("station_id", "target_ts", "predicted_value", "model_version")
+    store.merge_output(spark, store.store_root(spark, base_dir), "model_predictions",
+                       found.withColumn("generated_at", ts_literal(parse_utc(as_of))), PREDICTION_KEY)
+    return found
 
 
 LIVE_MODEL_AS_OF = _dt.datetime(2024, 12, 30)
@@ -317,16 +323,15 @@ def predict_live(spark: SparkSession, base_dir: str, as_of=asof.DEFAULT_AS_OF,
 
 
 def versioned_models(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF) -> DataFrame:
-    """Save the forecaster under its version, reload the newest one, and list
+    """Save a forecaster under its version in a new store, reload the newest one, and list
     the registry with the version that was reloaded."""
-    fit_forecaster(spark, base_dir, as_of)
-    root = store.store_root(spark, base_dir)
+    root = f"{store.store_root(spark, base_dir)}/listed-{uuid.uuid4().hex}"
+    model, _, _ = forecast.train_forecaster(forecast_training_rows(spark, base_dir, as_of))
+    forecast.save_forecaster(spark, root, model, format_version(as_of), as_of)
     _, loaded = forecast.load_forecaster(spark, root)
     return (store.registry(spark, root)
-            .groupBy("model_name", "model_version")
-            .agg(F.max("trained_until").alias("trained_until"), F.max("path").alias("path"))
-            .withColumn("reloaded", (F.col("model_name") == forecast.MODEL_NAME)
-                        & (F.col("model_version") == loaded)))
+            .select("model_name", "model_version", "trained_until", "path")
+            .withColumn("reloaded", F.col("model_version") == loaded))
 
 
 def training_run(spark: SparkSession, base_dir: str, as_of=RUN_AS_OF) -> dict:
