@@ -7,10 +7,12 @@ word of a match that is long enough is removed.
 The earlier texts are a whole corpus, too large for automata that are broadcast.
 So each text gets an automaton of just the passages it may share:
 
-1. Each window of 13 words is stood for by the least hash of its six-word runs.
+1. An exact copy of an earlier text goes whole, if it has 13 words. Only the first
+   text of each group of copies takes part in what follows.
+2. Each window of 13 words is stood for by the least hash of its six-word runs.
    Only windows whose least run stands in several texts can be repeated.
-2. Those windows' hashes tell the first text, and the place in it, of each.
-3. The first texts' passages travel to the texts that repeat them, which build
+3. Those windows' hashes tell the first text, and the place in it, of each.
+4. The first texts' passages travel to the texts that repeat them, which build
    their automaton and are streamed through it.
 
 "Earlier" means a smaller key. Texts with a null key neither lose words nor stand
@@ -21,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -160,8 +162,9 @@ class SuffixAutomaton:
 
 
 @F.arrow_udf(KEPT)
-def _without(texts: pa.Array, references: pa.Array) -> pa.Array:
-    """The number of words, how many the reference passages take, and the rest."""
+def _without(texts: pa.Array, references: pa.Array, first: pa.Array) -> pa.Array:
+    """The number of words, how many go (those in reference passages, or all that an
+    exact copy has), and the rest."""
     totals, removed, kept, text = [], [], [], 0
     for data, offsets in text_blocks(texts):
         words = split_words(data, offsets)
@@ -174,6 +177,8 @@ def _without(texts: pa.Array, references: pa.Array) -> pa.Array:
                 np.add.at(change, ends + 1 - matched[ends], 1)
                 np.add.at(change, ends + 1, -1)
                 keep[a:b] = np.cumsum(change)[:-1] == 0
+            elif b - a >= WINDOW and not first[text].as_py():
+                keep[a:b] = False
             text += 1
         # Keep each word's bytes and, between words of a text, one byte as a space.
         data = np.append(data, np.uint8(0))
@@ -199,21 +204,24 @@ def _without(texts: pa.Array, references: pa.Array) -> pa.Array:
 def remove_repeated_passages(texts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: its key, ``n_words``, ``n_removed`` and ``kept``, the other words
     joined by one space."""
-    rows = texts.select(F.col(key).alias("row"), F.col(text).alias("text"))
-    runs = (rows.where("row is not null").select("row", F.explode(_least_runs("text")).alias("run"))
-            .repartition("run"))
+    rows = texts.select(F.col(key).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    named = rows.where("row is not null")
+    firsts = named.groupBy(F.unhex(F.sha2("text", 256)).alias("digest")).agg(F.min("row").alias("row")).select("row").distinct()
+    # One shuffle of the texts serves all joins.
+    placed = named.repartition("row").join(firsts.withColumn("first", F.lit(True)), "row", "left").withColumn(
+        "first", F.coalesce("first", F.lit(False)))
+    originals = placed.where("first").select("row", "text")
+    runs = originals.select("row", F.explode(_least_runs("text")).alias("run")).repartition("run")
     several = runs.groupBy("run").agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a < b").select("run")
     shared = runs.join(several.hint("shuffle_hash"), "run").groupBy("row").agg(F.collect_set("run").alias("shared"))
-    placed = rows.where("row is not null").repartition("row")  # one shuffle of the texts serves all three joins
-    windows = placed.join(shared, "row").select("row", F.inline(_candidates("text", "shared"))).repartition("window")
-    first = (windows.groupBy("window").agg(F.min(F.struct("row", "at")).alias("first"), F.max("row").alias("last"))
-             .where("first.row < last").select("window", F.col("first.row").alias("source"), F.col("first.at").alias("place")))
-    repeats = (windows.select("row", "window").join(first.hint("shuffle_hash"), "window").where("source < row")
-               .groupBy("row", "source").agg(F.collect_set("place").alias("places")))
-    references = (repeats.withColumnRenamed("row", "repeated_in").join(placed, F.col("source") == F.col("row"))
-                  .select("repeated_in", _passages(F.coalesce("text", F.lit("")), "places").alias("words"))
+    windows = originals.join(shared, "row").select("row", F.inline(_candidates("text", "shared")))
+    earliest = F.first(F.struct("row", "at")).over(Window.partitionBy("window").orderBy("row", "at"))
+    repeats = (windows.select("row", earliest.alias("from")).where("from.row < row")
+               .groupBy("row", F.col("from.row").alias("source")).agg(F.collect_set("from.at").alias("places")))
+    references = (repeats.withColumnRenamed("row", "repeated_in").join(originals, F.col("source") == F.col("row"))
+                  .select("repeated_in", _passages("text", "places").alias("words"))
                   .groupBy("repeated_in").agg(F.flatten(F.collect_list("words")).alias("references")))
-    known = placed.join(references, F.col("row") == F.col("repeated_in"), "left").select("row", "text", "references")
-    nameless = rows.where("row is null").withColumn("references", F.lit(None).cast(LONGS))
-    return (known.unionByName(nameless).select("row", _without("text", "references").alias("r"))
+    known = placed.join(references, F.col("row") == F.col("repeated_in"), "left").select("row", "text", "references", "first")
+    nameless = rows.where("row is null").select("row", "text", F.lit(None).cast(LONGS).alias("references"), F.lit(True).alias("first"))
+    return (known.unionByName(nameless).select("row", _without("text", "references", "first").alias("r"))
             .select(F.col("row").alias(key), "r.*"))
