@@ -103,9 +103,9 @@ def silhouette_values(points: DataFrame, labels: list[str], cols=USAGE_FEATURES,
     (b - a) / max(a, b), and 0 for a point alone in its cluster or when
     a = b = 0.
     """
-    known = [sorted(r[0] for r in points.select(c).distinct().collect()) for c in labels]
+    *known, count = points.agg(*[F.sort_array(F.collect_set(c)) for c in labels], F.count("*")).first()
     starts = np.cumsum([0, *map(len, known)])  # each clustering has its own columns of sums
-    width, blocks = len(cols), max(1, -(-points.count() // BLOCK_POINTS))
+    width, blocks = len(cols), max(1, -(-count // BLOCK_POINTS))
     row = F.struct(F.col(key).alias("key"), F.array(*[F.col(c).cast("double") for c in cols]).alias("at"),
                    F.array(*[F.array_position(F.lit(ids), F.col(c)).cast("int") - 1 for c, ids in zip(labels, known)]).alias("of"))
     packed = points.groupBy(F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")).agg(F.collect_list(row).alias("rows"))
