@@ -83,7 +83,7 @@ def train(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str =
     """Fit on up to ``sample_rows`` labelled texts, drawn by a hash of their key.
 
     Rows with a null key, text or label take no part. Without any labelled
-    text every score is 0.5.
+    text every score is 0.5. The texts stay on an executor; only the weights return.
     """
     drawn = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
              .groupBy(F.col(key).alias("key")).agg(F.max(label).cast("int").alias("label"))
@@ -91,10 +91,18 @@ def train(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str =
     sample = (texts.select(F.col(key).alias("key"), F.col(text).alias("text"))
               .where(F.col("text").isNotNull())
               .join(F.broadcast(drawn), "key")  # at most sample_rows small rows
-              .orderBy(F.xxhash64("key"), "key").limit(sample_rows)
-              .select("text", "label").toArrow())
-    return fit(sample["text"].combine_chunks() if len(sample) else pa.array([], pa.string()),
-               sample["label"].to_numpy().astype(float))
+              .orderBy(F.xxhash64("key"), "key").limit(sample_rows).select("text", "label"))
+
+    def fitted(batches):
+        rows = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("label", pa.int32())]))
+        model = fit(rows["text"].combine_chunks(), rows["label"].to_numpy().astype(float))
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([float(model.intercept)])],
+                                         ["weights", "intercept"])
+
+    row = sample.coalesce(1).mapInArrow(fitted, "weights binary, intercept double").first()
+    if row is None:
+        return fit(pa.array([], pa.string()), np.zeros(0))
+    return QualityModel(np.frombuffer(row["weights"], np.float32), row["intercept"])
 
 
 def score(spark: SparkSession, model: QualityModel, text: Column) -> Column:
