@@ -93,6 +93,8 @@ def test_repeated_passages_equal_all_windows(spark):
             words += rng.choice(known)[rng.choice([0, 0, 1, 5]):] if rng.random() < 0.5 else _some(rng, rng.randint(0, 40))
         rows.append((1000 - 3 * i, rng.choice([" ", "  ", "\n "]).join(words)))
     rows += [(5000, None), (5001, ""), (5002, rows[3][1]), (5003, "a " * 40), (5004, "a " * 14)]
+    very_long = " ".join(_some(rng, 200_000))  # words are read block by block
+    rows += [(5005, very_long), (5006, very_long), (5007, very_long[:90_000] + "end"), (5008, rows[9][1]), (5009, "short " * 12)]
     first, wanted = {}, {}
     for key, text in sorted(rows):
         words, gone = _words(text), set()
@@ -100,7 +102,7 @@ def test_repeated_passages_equal_all_windows(spark):
             if first.setdefault(tuple(words[i: i + 13]), key) < key:
                 gone |= set(range(i, i + 13))
         wanted[key] = (len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone))
-    assert _rows(passages.remove_repeated_passages(spark.createDataFrame(rows, TEXTS))) == wanted
+    assert _rows(passages.remove_repeated_passages(spark.createDataFrame(rows, TEXTS).coalesce(1))) == wanted
 
 
 def test_repeated_lines(spark):

@@ -162,7 +162,7 @@ class SuffixAutomaton:
 
 
 @F.arrow_udf(KEPT)
-def _without(texts: pa.Array, references: pa.Array, first: pa.Array) -> pa.Array:
+def _without(texts: pa.Array, references: pa.Array, original: pa.Array) -> pa.Array:
     """The number of words, how many go (those in reference passages, or all that an
     exact copy has), and the rest."""
     totals, removed, kept, text = [], [], [], 0
@@ -177,7 +177,7 @@ def _without(texts: pa.Array, references: pa.Array, first: pa.Array) -> pa.Array
                 np.add.at(change, ends + 1 - matched[ends], 1)
                 np.add.at(change, ends + 1, -1)
                 keep[a:b] = np.cumsum(change)[:-1] == 0
-            elif b - a >= WINDOW and not first[text].as_py():
+            elif b - a >= WINDOW and not original[text].as_py():
                 keep[a:b] = False
             text += 1
         # Keep each word's bytes and, between words of a text, one byte as a space.
