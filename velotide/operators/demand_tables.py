@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from velotide.functions.calendar import day_of_week, hour_ts, ts_literal
 from velotide.operators.merge import upsert
+from velotide.operators.stations import hand_over
 from velotide.schemas import HOURLY_DEMAND, SEASONAL_DEMAND
 from velotide.sources.swap import SwapTable
 
@@ -58,6 +59,14 @@ class DemandTables:
             self.hourly.replace(upsert(self.hourly.read(months), counted, DEMAND_KEY))
         self._sum_up()
 
+    def hand_over(self, takeovers: DataFrame) -> None:
+        """Give the hours of taken-over placeholders to the stations that took over. Only
+        months with such hours are written."""
+        months = self.hourly.parts(self.hourly.read().join(takeovers, "station_id", "left_semi"))
+        if months:
+            self.hourly.replace(hand_over(self.hourly.read(months), takeovers, ["date", "hour"]))
+        self._sum_up()
+
     def _sum_up(self) -> None:
         """Take the sums afresh for every month that changed since they were taken."""
         summed = self.monthly.versions()

@@ -100,3 +100,28 @@ def station_code_conflicts(stations: DataFrame, trips: DataFrame) -> DataFrame:
         F.lit("unregistered_code").alias("kind"), "code",
         F.array().cast(T.ArrayType(T.StringType())).alias("stations"), "endpoints")
     return duplicates.unionByName(unregistered)
+
+
+def placeholder_takeovers(stations: DataFrame) -> DataFrame:
+    """(station_id, taken_by) of each placeholder whose code exactly one other station
+    has: the live station has since appeared, and both count the same rides."""
+    is_placeholder = F.col("station_id") == F.concat(F.lit(LEGACY_PREFIX), F.col("short_name"))
+    codes = stations.where(F.col("short_name").isNotNull()).groupBy("short_name").agg(
+        F.count("*").alias("holders"), F.max(F.when(is_placeholder, F.col("station_id"))).alias("station_id"),
+        F.max(F.when(~is_placeholder, F.col("station_id"))).alias("taken_by"))
+    return codes.where("holders = 2 and station_id is not null").select("station_id", "taken_by")
+
+
+def shared_codes(stations: DataFrame) -> DataFrame:
+    """Codes that several live stations hold, so that no placeholder can be handed over:
+    ``short_name`` and their ids."""
+    live = stations.where(F.col("short_name").isNotNull() & (F.col("station_id") != F.concat(F.lit(LEGACY_PREFIX), F.col("short_name"))))
+    return live.groupBy("short_name").agg(F.array_sort(F.collect_set("station_id")).alias("stations")).where(F.size("stations") > 1)
+
+
+def hand_over(rows: DataFrame, takeovers: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with those of taken-over placeholders given to the stations that took over.
+    Where such a station has a row with the same ``keys``, its own stays."""
+    moved = rows.join(takeovers, "station_id").withColumn("station_id", F.col("taken_by")).select(*rows.columns)
+    return (rows.join(takeovers, "station_id", "left_anti").select(*rows.columns)
+            .unionByName(moved.join(rows.select("station_id", *keys), ["station_id", *keys], "left_anti").select(*rows.columns)))
