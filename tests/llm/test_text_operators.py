@@ -182,6 +182,18 @@ GNU_NOTICE = """    A program
 """
 
 
+def test_own_sentences_need_no_usual_words(spark):
+    sentences = {"beer": ["Buy me a beer!"], "wine": ["Trinken Sie\nWein, ÜBERALL."]}
+    rules = [("Beerware", ["beer"]), ("Wine", ["wine"])]
+    rows = [(1, "Hm. BUY me   a beer. Bye"), (2, "trinken sie wein, überall"), (3, "a beer"), (4, None), (5, "Copyright me")]
+    found = _rows(licences.find_licences(spark.createDataFrame(rows, TEXTS), sentences=sentences, rules=rules)
+                  .select("doc_id", "licences", "unknown"))
+    assert found == {1: (["Beerware"], False), 2: (["Wine"], False), 3: ([], False), 4: ([], False), 5: ([], True)}
+    assert licences.marking_words(["the license of x", "a license", "to be", ""]) in (["license", "to"], ["license", "be"])
+    none = licences.find_licences(spark.createDataFrame(rows, TEXTS), sentences={}, rules=[])
+    assert none.where("size(licences) > 0").count() == 0
+
+
 def test_whole_licence_files_and_notices(spark):
     wanted = [
         ("MIT", MIT_FILE), ("MIT", MIT_FILE.removeprefix("MIT License\n\n")), ("MIT", MIT_FILE.replace("\n", "\r\n")),

@@ -12,6 +12,7 @@ Everything runs as DataFrame functions.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -134,7 +135,7 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("BSD-3-Clause", ("bsd3-ref",)),
     ("BSD-2-Clause", ("bsd2-ref",)),
 )
-MAY_HOLD_LICENCE = r"(?i)licen[cs]e|copyright|redistribution|unencumbered\s+software|CC0 1\.0"
+SPEAKS_OF_LICENCE = r"(?i)licen[cs]e|copyright|redistribution|unencumbered\s+software|CC0 1\.0"
 # After a stop, but not within an SPDX line; and at lines without a letter or digit, comment marks or not.
 SENTENCE_END = r"(?<=[.:;!?])(?<!(?i:SPDX-License-Identifier):)\s+|\n[^\p{L}\p{N}\n]*(?=\n)"
 HOLDER = "^(.* )?nor the names of (its|their) contributors "  # whose name it is differs from text to text
@@ -145,6 +146,18 @@ def normalise(sentence: Column) -> Column:
     return F.regexp_replace(plain, HOLDER, "nor the names of its contributors ")
 
 
+def marking_words(sentences: Sequence[str]) -> list[str]:
+    """A few words of which every sentence has at least one. Words that many sentences
+    share come first, but no short ones, which all texts have."""
+    left = [{w for w in s.split() if len(w) > 5} or {max(s.split(), key=len)} for s in sentences if s]
+    chosen = []
+    while left:
+        counts = Counter(w for words in left for w in words)
+        chosen.append(max(counts, key=lambda w: (counts[w], len(w), w)))
+        left = [words for words in left if chosen[-1] not in words]
+    return chosen
+
+
 def find_licences(texts: DataFrame, key: str = "doc_id", text: str = "text",
                   sentences: Mapping[str, Sequence[str]] = SENTENCES,
                   rules: Sequence[tuple[str, Sequence[str]]] = RULES) -> DataFrame:
@@ -155,10 +168,13 @@ def find_licences(texts: DataFrame, key: str = "doc_id", text: str = "text",
     table = session.createDataFrame([(i, s) for i, many in sentences.items() for s in many],
                                     "id string, sentence string")
     known = table.select("id", normalise(F.col("sentence")).alias("sentence")).distinct()
+    # Only texts with such a word can hold a sentence; the others aren't cut up.
+    marks = marking_words([r.sentence for r in known.select("sentence").collect()])
+    holds = F.col("text").rlike("(?iu)" + "|".join(marks)) if marks else F.lit(False)
     row = texts.select(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).alias("text"),
-                       F.coalesce(F.col(text).rlike(MAY_HOLD_LICENCE), F.lit(False)).alias("speaks"))
+                       F.coalesce(F.col(text).rlike(SPEAKS_OF_LICENCE), F.lit(False)).alias("speaks"))
     # A sentence may run over several lines, or be one line of what looks like a longer sentence.
-    cut = (row.where("speaks").select("key", "text_hash", F.posexplode(F.split("text", SENTENCE_END)).alias("at", "s"))
+    cut = (row.where(holds).select("key", "text_hash", F.posexplode(F.split("text", SENTENCE_END)).alias("at", "s"))
            .select("key", "text_hash", "at", F.posexplode(F.array_distinct(
                F.concat(F.array("s"), F.split("s", "\n")))).alias("line", "s")))
     found = (cut.select("key", "text_hash", "at", "line", normalise(F.col("s")).alias("sentence"))
