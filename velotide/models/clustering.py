@@ -262,7 +262,7 @@ def cluster_stations(z: DataFrame, raw: DataFrame, ks=K_CANDIDATES, restarts: in
     Returns ``{"k", "silhouette", "assignments", "labels"}``; the assignments
     DataFrame has (station_id, cluster_id, cluster_label).
     """
-    points = z.select("station_id", *USAGE_FEATURES).persist()
+    points = z.select("station_id", *USAGE_FEATURES).checkpoint()  # the fits read it again and again
     stations = points.count()
     if stations <= max(ks):
         raise TooFewStations(f"{stations} complete stations; at least {max(ks) + 1} needed")
@@ -276,7 +276,7 @@ def cluster_stations(z: DataFrame, raw: DataFrame, ks=K_CANDIDATES, restarts: in
     order = chosen.groupBy("raw").agg(F.min("station_id").alias("first_member")).select(
         "raw", (F.row_number().over(Window.orderBy("first_member")) - 1).alias("cluster_id"))
     assignments = chosen.join(F.broadcast(order), "raw").select(
-        "station_id", F.col("cluster_id").cast("int").alias("cluster_id")).persist()
+        "station_id", F.col("cluster_id").cast("int").alias("cluster_id")).checkpoint()
     labels = label_clusters(raw, assignments).persist()
     out = assignments.join(F.broadcast(labels.select("cluster_id", "cluster_label")),
                            "cluster_id").select("station_id", "cluster_id", "cluster_label")

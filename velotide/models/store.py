@@ -114,6 +114,7 @@ def outputs(spark: SparkSession, root: str, name: str, schema: StructType) -> Sw
 
 def merge_output(spark: SparkSession, root: str, name: str, batch: DataFrame, keys: Sequence[str]) -> None:
     """Merge a run's outputs into the stored table; other versions aren't touched."""
+    batch = batch.checkpoint()  # read several times below, and its plan can be long
     table = outputs(spark, root, name, batch.schema)
     versions = table.parts(batch)
     if versions:

@@ -187,7 +187,7 @@ def label_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _cluster(spark, base_dir, **kwargs):
-    rows = _usage_complete(spark, base_dir).persist()
+    rows = _usage_complete(spark, base_dir).checkpoint()
     stats = clustering.standardization_stats(rows).persist()
     z = clustering.standardize(rows, stats)
     return clustering.cluster_stations(z, rows, **kwargs), stats
