@@ -6,8 +6,7 @@ training data ends. Loading picks, through that registry, the newest version
 whose training data ends no later than the scoring time, so a replayed past
 ``as_of`` never scores with a model that saw later data.
 
-The store lives in the cluster's shared folder (``spark.checkpoint.dir``, else
-``spark.sql.warehouse.dir``), namespaced by the input folder the models were
+The store lives in the cluster's shared folder (``spark.checkpoint.dir``), namespaced by the input folder the models were
 trained from.
 """
 
@@ -23,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from velotide.functions.calendar import parse_utc, ts_literal
 from velotide.operators.merge import upsert
+from velotide.session import shared_dir
 from velotide.sources.store import read_if_exists
 from velotide.sources.swap import SwapTable
 
@@ -34,15 +34,6 @@ class NoModel(LookupError):
     """Raised when no saved model qualifies."""
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder: ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory), else the SQL warehouse folder."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        shared = spark.conf.get("spark.sql.warehouse.dir")
-    return shared.rstrip("/")
-
-
 def input_tag(base_dir: str) -> str:
     """A short stable tag naming the input folder models and state came from."""
     return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
@@ -50,7 +41,7 @@ def input_tag(base_dir: str) -> str:
 
 def store_root(spark: SparkSession, base_dir: str) -> str:
     """The model store for models trained from the tables under ``base_dir``."""
-    return f"{shared_root(spark)}/velotide-models/{input_tag(base_dir)}"
+    return f"{shared_dir(spark)}/velotide-models/{input_tag(base_dir)}"
 
 
 def model_path(root: str, model_name: str, version: str) -> str:

@@ -16,16 +16,16 @@ held by several stations, since that would count the code's trips twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from velotide.models.store import shared_root
 from velotide.operators import ledger, stations as station_ops
 from velotide.operators.demand import hourly_station_demand
 from velotide.operators.trips import trip_station_codes, trips_from_records
 from velotide.plans.common import stations, table, valid_records
 from velotide.plans.ingest import historical_backfill_trips
 from velotide.schemas import HOURLY_DEMAND, LOADED_MONTHS, STATIONS
+from velotide.session import shared_dir
 from velotide.sources import archives
 from velotide.sources.store import append_missing, merge_into, read_if_exists, read_or_empty
 
@@ -75,7 +75,7 @@ def run_trip_backfill(spark: SparkSession, base_dir: str, out_dir: str,
         # Upsert by date partition: refreshed hours overwrite, stored hours
         # outside the range (or now idle) are kept.
         merge_into(spark, written["demand"], demand, ["station_id", "date", "hour"], ["date"],
-                   shared_root(spark), HOURLY_DEMAND)
+                   shared_dir(spark), HOURLY_DEMAND)
     written["ledger"] = append_missing(
         spark, ledger_path, ledger.record_loaded_months(loaded, months, records, as_of), ["yyyymm"], LOADED_MONTHS)
     months.unpersist()
@@ -93,7 +93,7 @@ def run_daily_training(spark: SparkSession, base_dir: str, out_dir: str, as_of=N
     from velotide.plans import models
     from velotide.schemas import CLUSTERS, FLAGS, MODEL_RUNS, PREDICTIONS
     as_of = as_of or models.RUN_AS_OF
-    staging = shared_root(spark)
+    staging = shared_dir(spark)
     out = out_dir.rstrip("/")
     run = models.training_run(spark, base_dir, as_of)
     written = {"model_runs": merge_into(spark, f"{out}/model_runs", run["runs"], RUN_KEY,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from velotide.models import store
 from velotide.operators.demand_tables import DemandTables
 from velotide.plans.common import hourly_demand, stations, table
+from velotide.session import shared_dir
 from velotide.streaming.ingest import run_live_demand_forecast, run_live_status_ingest, run_station_board
 
 # When no stored forecaster predates the landed polls, the live stream first
@@ -22,7 +23,7 @@ LIVE_MODEL_AS_OF = _dt.datetime(2024, 12, 29)
 
 
 def new_state_dir(spark: SparkSession, base_dir: str, job: str) -> str:
-    return (f"{store.shared_root(spark)}/velotide-streams/{store.input_tag(base_dir)}/"
+    return (f"{shared_dir(spark)}/velotide-streams/{store.input_tag(base_dir)}/"
             f"{job}-{uuid.uuid4().hex[:12]}")
 
 
