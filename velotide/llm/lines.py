@@ -6,32 +6,36 @@ of all other occurrences are removed, overlapping windows together. Windows of
 blank lines alone don't count, and texts of fewer than three lines have none.
 
 Rows with both the same key and the same text count as one text. A null key
-comes before all others; a null text stays null.
+comes before all others; a null text stays null. Column names that begin with two
+underscores are reserved.
+
+Everything runs as DataFrame functions, on texts of any length.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 WINDOW = 3
 
 
-@F.arrow_udf(StringType())
-def _without(texts: pa.Array, starts: pa.Array) -> pa.Array:
-    """The texts without the lines of the windows that begin at ``starts``."""
-    kept = []
-    for text, windows in zip(texts, starts):
-        lines = text.as_py().split("\n")
-        change = np.zeros(len(lines) + 1, np.int64)
-        begins = windows.values.to_numpy()
-        np.add.at(change, begins, 1)
-        np.add.at(change, begins + WINDOW, -1)
-        kept.append("\n".join(line for line, n in zip(lines, np.cumsum(change)) if not n))
-    return pa.array(kept, pa.string())
+def _without(text: Column, starts: Column) -> Column:
+    """The text without the lines of the windows that begin at ``starts``.
+
+    In order, each window ends after the one before it, so what stays are the
+    slices between neighbouring windows. That takes one pass over the lines.
+    """
+    def between(x: Column, i: Column) -> Column:
+        begin = F.coalesce(F.get(x["starts"], i - 1) + WINDOW, F.lit(0))
+        end = F.coalesce(F.get(x["starts"], i), F.size(x["lines"]))
+        return F.slice(x["lines"], begin + 1, F.greatest(end - begin, F.lit(0)))
+
+    # An array of one struct, so that the text is split once and not for every slice.
+    whole = F.array(F.struct(F.split(text, "\n").alias("lines"), F.array_sort(starts).alias("starts")))
+    kept = F.transform(whole, lambda x: F.flatten(F.transform(
+        F.sequence(F.lit(0), F.size(x["starts"])), lambda i: between(x, i))))
+    return F.array_join(F.flatten(kept), "\n")
 
 
 def later_windows(texts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -63,9 +67,9 @@ def remove_repeated_lines(texts: DataFrame, key: str = "doc_id", text: str = "te
         F.col("key").alias("__key"), F.col("text_hash").alias("__hash"), F.col("starts").alias("__starts"))
     joined = texts.join(found, F.col(key).eqNullSafe(F.col("__key"))
                         & (F.xxhash64(F.col(text)) == F.col("__hash")), "left")
-    shorter = F.when(F.col("__starts").isNotNull(), _without(
-        F.coalesce(F.col(text), F.lit("")), F.coalesce("__starts", F.array().cast("array<int>")))).otherwise(F.col(text))
-    columns = [shorter.alias(c) if c == text else F.col(f"`{c}`") for c in texts.columns if c != removed]
+    shorter = F.when(F.col("__starts").isNotNull(), _without(F.col(text), F.col("__starts"))).otherwise(F.col(text))
+    columns = [shorter.alias(c) if c.lower() == text.lower() else F.col(f"`{c}`")
+               for c in texts.columns if removed is None or c.lower() != removed.lower()]
     if removed:
         columns.append(F.coalesce(F.size("__starts"), F.lit(0)).alias(removed))
     return joined.select(columns)
