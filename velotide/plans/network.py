@@ -11,7 +11,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotide.operators import flows, outages
+from velotide.operators import flows, nearby, outages
+from velotide.operators.reports import latest_status
 from velotide.plans import reports
 from velotide.plans.common import stations, table, trips
 from velotide.plans.ingest import status_elements_cte
@@ -54,6 +55,29 @@ OUTAGE_EPISODES_SQL = f"""WITH {EPISODES_CTE}
 SELECT *, (epoch_us(ended_at) - epoch_us(started_at)) / 6e7 AS minutes FROM episodes
 """
 
+OUTAGE_RELIEF_SQL = f"""WITH {EPISODES_CTE},
+places AS (
+  SELECT DISTINCT station_id, lat, lon FROM station_registry WHERE lat IS NOT NULL AND lon IS NOT NULL
+),
+others AS (
+  SELECT e.station_id, e.risk_type, e.started_at, b.station_id AS relief_station_id,
+         CAST(round(2 * 6371000.0 * asin(sqrt(least(1.0, pow(sin(radians(b.lat - a.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))))) AS INTEGER) AS distance_m
+  FROM episodes e JOIN places a USING (station_id) JOIN places b ON b.station_id <> e.station_id
+),
+nearest AS (
+  SELECT o.* FROM others o ASOF JOIN status_history h ON h.station_id = o.relief_station_id AND h.ts <= o.started_at
+  WHERE CASE o.risk_type WHEN 'stockout' THEN h.num_bikes_available > 0 AND h.is_renting
+        ELSE h.num_docks_available > 0 AND h.is_returning END
+  QUALIFY row_number() OVER (PARTITION BY o.station_id, o.risk_type, o.started_at
+                             ORDER BY o.distance_m, o.relief_station_id) = 1
+)
+SELECT e.station_id, e.risk_type, e.started_at, (epoch_us(e.ended_at) - epoch_us(e.started_at)) / 6e7 AS minutes,
+       n.relief_station_id, n.distance_m
+FROM episodes e LEFT JOIN nearest n USING (station_id, risk_type, started_at)
+WHERE e.station_id IN (SELECT station_id FROM places)
+"""
+
 FLAG_LEAD_TIME_SQL = """
 WITH found AS (
   SELECT f.station_id, f.ts, f.risk_type, f.model_version, f.severity_score,
@@ -141,6 +165,17 @@ def outage_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return outages.outage_episodes(table(spark, base_dir, "status_history"))
 
 
+def outage_relief(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nearest station that could have helped riders when each outage began."""
+    return nearby.outage_relief(outage_episodes(spark, base_dir), table(spark, base_dir, "status_history"),
+                                stations(spark, base_dir))
+
+
+def truck_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Truck moves that bring stations to half full, by each station's newest snapshot."""
+    return nearby.truck_moves(latest_status(table(spark, base_dir, "status_history")), stations(spark, base_dir))
+
+
 def flag_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """How soon after each stored risk flag the station really ran out."""
     return outages.flag_lead_time(table(spark, base_dir, "risk_flags"), table(spark, base_dir, "status_history"))
