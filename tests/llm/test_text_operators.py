@@ -235,6 +235,13 @@ def test_pieces_give_back_every_text(spark):
     assert [r["back"] for r in back] == [r["text"] for r in back]
 
 
+def test_first_word_is_spelled_like_any_other(spark):
+    vocabulary = pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rows = spark.createDataFrame([("house",), ("house house",), ("",)], "text string")
+    first, both, empty = (r[0] for r in rows.select(pieces.encode(spark, vocabulary, F.col("text"))).collect())
+    assert vocabulary.leading_space and both == first + first and empty == []
+
+
 def test_forward_backward_equals_a_pass_word_by_word():
     rng = np.random.default_rng(0)
     scores, bounds, moves = rng.normal(size=(700, 3)) * 2, np.array([0, 0, 5, 5, 205, 206, 700]), rng.normal(size=(3, 3))

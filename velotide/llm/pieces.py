@@ -4,7 +4,9 @@ An Aho-Corasick automaton over the pieces' bytes reads a text once. At each
 position its output links give every piece that ends there, and each of them
 relaxes the best total score so far (Viterbi). The vocabulary's byte pieces are
 in the automaton too, as a last resort, so every text can be encoded and decoding
-gives it back exactly. Null texts have null ids; empty texts have none.
+gives it back exactly. Null texts have null ids; empty texts have none. Where the
+vocabulary's model puts a space before every text, so that a first word is spelled
+like any other, that is done here too; decoding takes one leading space off again.
 
 No piece reaches from one stretch of ``spaces + other characters`` into the next,
 so each different stretch of a block of texts is encoded once, all at a time.
@@ -38,10 +40,12 @@ class Automaton:
 
 @dataclass
 class Vocabulary:
-    """What each id stands for (nothing, for control pieces) and its score."""
+    """What each id stands for (nothing, for control pieces) and its score, and
+    whether texts get a leading space."""
 
     spelled: list[bytes]
     scores: np.ndarray
+    leading_space: bool
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
@@ -62,11 +66,11 @@ class Vocabulary:
             scores[i] = scores[i] if is_plain else BYTE_SCORE
         if len({s for s in spelled if len(s) == 1}) < 256:
             raise ValueError("the vocabulary has no piece for some bytes")
-        return cls(spelled, scores)
+        return cls(spelled, scores, model.encode("a", out_type=str)[0].startswith(SPACE))
 
     def __getstate__(self) -> dict:
         """The automaton doesn't travel; each worker builds it once."""
-        return {"spelled": self.spelled, "scores": self.scores}
+        return {"spelled": self.spelled, "scores": self.scores, "leading_space": self.leading_space}
 
     @cached_property
     def sizes(self) -> np.ndarray:
@@ -201,7 +205,7 @@ def encode(spark: SparkSession, vocabulary: Vocabulary, text: Column) -> Column:
         found, bounds = encode_texts(shared.value, texts)
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found), mask=texts.is_null())
 
-    return ids(text)
+    return ids(F.when(text != "", F.concat(F.lit(" "), text)).otherwise(text) if vocabulary.leading_space else text)
 
 
 def decode(spark: SparkSession, vocabulary: Vocabulary, ids: Column) -> Column:
@@ -212,4 +216,4 @@ def decode(spark: SparkSession, vocabulary: Vocabulary, ids: Column) -> Column:
     def texts(arrays: pa.Array) -> pa.Array:
         return decode_ids(shared.value, arrays)
 
-    return texts(ids)
+    return F.regexp_replace(texts(ids), r"\A ", "") if vocabulary.leading_space else texts(ids)
