@@ -8,7 +8,8 @@ import random
 
 import pytest
 
-from velotide.operators.nearby import outage_relief, truck_moves
+from velotide.operators import nearby
+from velotide.operators.nearby import nearest_stations, outage_relief, truck_moves
 from velotide.plans import network
 
 STATIONS = "station_id string, short_name string, name string, lat double, lon double, capacity int"
@@ -90,3 +91,30 @@ def test_relief_equals_a_walk_over_all_stations(spark):
             metres, other = min(could, default=(None, None))
             expected.add((station, kind, at, minutes, other, metres))
     assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_relief_asks_a_few_stations_however_dense_they_stand(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(nearby, "nearest_stations", lambda *a: asked.append(found := nearest_stations(*a)) or found)
+    rng = random.Random(5)
+    stations = [(f"s{i}", None, "n", 48 + rng.uniform(0, 0.005), 11 + rng.uniform(0, 0.005), 10) for i in range(300)]
+    status = [(s[0], NOW, i % 2, 3, True, True) for i, s in enumerate(stations)]
+    outages = [(s[0], "stockout", NOW, 1.5) for s in stations[::2]]
+    found = outage_relief(spark.createDataFrame(outages, "station_id string, risk_type string, started_at timestamp, minutes double"),
+                          spark.createDataFrame(status, STATUS), spark.createDataFrame(stations, STATIONS))
+    assert found.where("relief_station_id is not null").count() == 150
+    assert sum(a.count() for a in asked) < 20 * 150
+
+
+@pytest.mark.parametrize("spread,count", [(0.001, 3), (0.2, 8), (80.0, 20), (0.2, 500)])
+def test_nearest_stations_equal_sorting_them_all(spark, spread, count):
+    """Among them are many at one place and two on the other side of the Earth."""
+    rng = random.Random(6)
+    places = [(f"s{i}", rng.uniform(0, spread), 179.9 + rng.uniform(0, spread / 10)) for i in range(60)]
+    places += [(f"t{i}", 0.0, 179.9) for i in range(10)] + [("far", -0.1, -0.1), ("further", 3.0, 0.5)]
+    table = spark.createDataFrame(places, "station_id string, lat double, lon double")
+    found = {}
+    for lat, lon, relief, metres in nearest_stations(table.select("lat", "lon").distinct(), table, count).collect():
+        found.setdefault((lat, lon), []).append((metres, relief))
+    expected = {p[1:]: sorted((_metres(p[1:], q[1:]), q[0]) for q in places)[:count] for p in places}
+    assert {spot: sorted(near) for spot, near in found.items()} == expected

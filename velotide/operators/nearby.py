@@ -1,8 +1,10 @@
 """Jobs that look for the nearest other station: truck moves and relief in outages.
 
-Stations are compared in rings: first with those within a kilometre, then, for what is
-still open, within four times as far, and so on. Within a ring, stations meet by the cell
-of a grid they lie in, so most pairs of a large network are never formed.
+Stations meet by the cell of a grid that they lie in, and the cells are as small as the
+network is dense. So a station meets a few others only, however many there are in a city.
+Truck moves compare in rings: first with the closest stations, then, for what is still
+open, within four times as far, and so on. Relief asks the nearest few stations first, then
+more of them for the outages that none of those could relieve.
 """
 
 from __future__ import annotations
@@ -17,7 +19,13 @@ from pyspark.sql import functions as F
 from velotide.operators.reports import located_stations
 
 EARTH_M = 6_371_000.0
-FIRST_RING_M = 1_000
+SMALLEST_CELL_M = 8
+FLAT_LEVEL = 15  # cells so small that the ground in them is about flat
+WIDEST_LEVEL = 21  # cells wider than the Earth
+FIRST_ASKED = 8
+# A cell and those that touch it.
+AROUND = ("transform(sequence(0, 26), i -> named_struct("
+          "'x', x + i % 3 - 1, 'y', y + i div 3 % 3 - 1, 'z', z + i div 9 - 1))")
 
 
 def distance_m(lat_a, lon_a, lat_b, lon_b) -> Column:
@@ -34,12 +42,27 @@ def _position() -> list[Column]:
     return [EARTH_M * F.cos(lat) * F.cos(lon), EARTH_M * F.cos(lat) * F.sin(lon), EARTH_M * F.sin(lat)]
 
 
+def _cells(places: DataFrame) -> DataFrame:
+    """``places`` once for each ``level`` with the cell ``x``, ``y``, ``z`` they lie in. The cells
+    of a level are twice as wide as those of the level below."""
+    width = SMALLEST_CELL_M * F.pow(F.lit(2.0), F.col("level"))
+    return (places.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(WIDEST_LEVEL))))
+            .withColumns({n: F.floor(c / width) for n, c in zip("xyz", _position())}))
+
+
+def _first_ring_m(places: DataFrame) -> int:
+    """The width of the widest cells that hold a few of ``places`` each, as most of them see it."""
+    shared = _cells(places).groupBy("level", *"xyz").agg(F.count("*").alias("n")).groupBy("level")
+    met = shared.agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("met"))
+    return SMALLEST_CELL_M * 2 ** (met.where("met <= 4").agg(F.max("level")).first()[0] or 0)
+
+
 def rings(places: DataFrame) -> Iterator[tuple[int, int]]:
     """Distances (above, up to) that together cover every two of ``places``."""
     widths = places.agg(*[F.max(c) - F.min(c) for c in _position()]).first()
     across = math.hypot(*(w or 0.0 for w in widths))
     longest = 2 * EARTH_M * math.asin(min(1.0, across / (2 * EARTH_M))) + 1
-    above, up_to = -1, FIRST_RING_M
+    above, up_to = -1, _first_ring_m(places)
     while above < longest:
         yield above, up_to
         above, up_to = up_to, 4 * up_to
@@ -50,9 +73,7 @@ def pairs_in_ring(left: DataFrame, right: DataFrame, above: int, up_to: int) ->
     ``up_to`` metres apart, with ``distance_m``. Both sides have ``lat`` and ``lon``, which go;
     their other columns need different names."""
     cell = [F.floor(c / (up_to + 1)) for c in _position()]
-    near = F.expr("transform(sequence(0, 26), i -> named_struct("
-                  "'x', x + i % 3 - 1, 'y', y + i div 3 % 3 - 1, 'z', z + i div 9 - 1))")
-    a = (left.withColumns(dict(zip("xyz", cell))).withColumn("cell", F.explode(near)).drop("x", "y", "z")
+    a = (left.withColumns(dict(zip("xyz", cell))).withColumn("cell", F.explode(F.expr(AROUND))).drop("x", "y", "z")
          .withColumnsRenamed({"lat": "lat_a", "lon": "lon_a"}))
     b = (right.withColumn("cell", F.struct(*[c.alias(n) for n, c in zip("xyz", cell)]))
          .withColumnsRenamed({"lat": "lat_b", "lon": "lon_b"}))
@@ -136,6 +157,33 @@ def _changes(snapshots: DataFrame) -> DataFrame:
             .where(~F.col("helps").eqNullSafe(F.col("before"))).drop("before"))
 
 
+def nearest_stations(spots: DataFrame, places: DataFrame, count: int) -> DataFrame:
+    """The ``count`` stations of ``places`` nearest to each of ``spots`` (``lat``, ``lon``, all of them
+    in ``places``), as ``relief`` and ``distance_m``. Ties go to the least id.
+
+    The smallest cell that a spot shares with ``count`` stations gives a distance within which
+    they all lie. No station further off than the next wider cells around it can be nearer.
+    """
+    sites = (places.groupBy("lat", "lon").agg(F.sort_array(F.collect_list("station_id")).alias("ids"))
+             .withColumn("ids", F.slice("ids", 1, count)))
+    cells = _cells(sites).checkpoint()
+    enough = cells.groupBy("level", *"xyz").agg(F.sum(F.size("ids")).alias("n")).where(F.col("n") >= count)
+    level = (cells.join(spots, ["lat", "lon"], "left_semi").join(enough, ["level", *"xyz"], "left")
+             .groupBy("lat", "lon").agg(F.min(F.when(F.col("n").isNotNull(), F.col("level"))).alias("shared"))
+             .select("lat", "lon", F.least(F.coalesce(F.col("shared") + 1, F.lit(WIDEST_LEVEL)), F.lit(WIDEST_LEVEL)).alias("level")))
+    # These few rows meet many others, so they are spread by number, not by size.
+    tasks = 4 * places.sparkSession.sparkContext.defaultParallelism
+    asking = (cells.drop("ids").join(level, ["lat", "lon", "level"]).withColumn("cell", F.explode(F.expr(AROUND)))
+              .select(F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"), "level", "cell.*").repartition(tasks, "level", *"xyz"))
+    order = Window.partitionBy("lat_a", "lon_a").orderBy("distance_m", "relief")
+    near_enough = (F.col("distance_m") <= SMALLEST_CELL_M * F.pow(F.lit(2.0), F.col("level"))) | (F.col("level") > FLAT_LEVEL)
+    return (asking.join(cells, ["level", *"xyz"])
+            .withColumn("distance_m", distance_m("lat_a", "lon_a", "lat", "lon")).where(near_enough)
+            .select("lat_a", "lon_a", "distance_m", F.explode("ids").alias("relief"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+            .select(F.col("lat_a").alias("lat"), F.col("lon_a").alias("lon"), "relief", "distance_m"))
+
+
 def outage_relief(episodes: DataFrame, snapshots: DataFrame, stations: DataFrame) -> DataFrame:
     """Each outage of a located station with ``relief_station_id``, the nearest other station
     that had what was lacking when it began, and ``distance_m``; null if there was none.
@@ -144,26 +192,27 @@ def outage_relief(episodes: DataFrame, snapshots: DataFrame, stations: DataFrame
     changes are kept, and sorted together with the outages that ask for them.
     """
     places = located_stations(stations).select("station_id", "lat", "lon").distinct().checkpoint()
-    outage = ["station_id", "risk_type", "started_at"]
+    outage, relief = ["station_id", "risk_type", "started_at"], F.col("station_id").alias("relief_station_id")
     wanted = (episodes.join(places, "station_id", "left_semi").select(*outage, "minutes")).checkpoint()
-    changes, left, found = _changes(snapshots).checkpoint(), wanted.select(*outage), []
+    changes, left, found = _changes(snapshots).checkpoint(), wanted.select(*outage).join(places, "station_id"), []
     latest = (Window.partitionBy("station_id").orderBy("ts", F.col("outage").isNotNull())
               .rowsBetween(Window.unboundedPreceding, 0))
-    for above, up_to in rings(places):
-        if left.isEmpty():
-            break
-        short = places.join(left.select("station_id").distinct(), "station_id", "left_semi")
-        near = (pairs_in_ring(short, places.withColumnRenamed("station_id", "relief"), above, up_to)
-                .where("station_id <> relief"))
-        asked = left.join(near, "station_id").select(
-            F.col("relief").alias("station_id"), F.col("started_at").alias("ts"), "distance_m", F.struct(*outage).alias("outage"))
+    everyone, count = places.count(), FIRST_ASKED
+    while not left.isEmpty():
+        near = nearest_stations(left.select("lat", "lon").distinct(), places, count)
+        asked = left.join(near, ["lat", "lon"]).where("station_id <> relief").select(
+            F.col("relief").alias("station_id"), F.col("started_at").alias("ts"), "distance_m",
+            F.struct(*outage, "lat", "lon").alias("outage"))
         seen = (changes.unionByName(asked, allowMissingColumns=True)
                 .withColumn("helps", F.last("helps", ignorenulls=True).over(latest)).where("outage is not null")
                 .where(F.when(F.col("outage.risk_type") == "stockout", F.col("helps.stockout")).otherwise(F.col("helps.overflow"))))
-        nearest = (seen.groupBy("outage").agg(F.min(F.struct("distance_m", "station_id")).alias("nearest"))
-                   .select("outage.*", F.col("nearest.station_id").alias("relief_station_id"), "nearest.distance_m").checkpoint())
+        nearest = (seen.groupBy("outage").agg(F.min(F.struct("distance_m", relief)).alias("nearest"))
+                   .select("outage.*", "nearest").checkpoint())
         found.append(nearest)
-        left = left.join(nearest, outage, "left_anti").checkpoint()
+        if count >= everyone:
+            break
+        left, count = left.join(nearest, [*outage, "lat", "lon"], "left_anti").checkpoint(), 8 * count
     if not found:
         return wanted.select("*", F.lit(None).cast("string").alias("relief_station_id"), F.lit(None).cast("int").alias("distance_m"))
-    return wanted.join(reduce(DataFrame.unionByName, found), outage, "left")
+    nearest = reduce(DataFrame.unionByName, found).groupBy(*outage).agg(F.min("nearest").alias("nearest"))
+    return wanted.join(nearest.select(*outage, "nearest.relief_station_id", "nearest.distance_m"), outage, "left")
