@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from velotide.models import clustering, forecast, isolation, store
 from velotide.operators import features as feature_ops
+from velotide.plans import models
 
 
 def test_isolation_forest_ranks_planted_outliers(spark):
@@ -174,3 +175,15 @@ def test_training_stores_what_it_predicts(spark, medium):
     live = models.predict_live(spark, medium).collect()
     assert live and all(math.isfinite(r.predicted_value) for r in live)
     assert len({r.station_id for r in live}) == len(live) and {r.model_version for r in live} == {"20241230T000000Z"}
+
+
+def test_forest_draws_a_full_sample_for_each_tree_from_many_rows(spark):
+    rows = spark.range(3000).selectExpr("cast(id as string) as station_id", "cast(id as double) as a", "cast(id % 7 as double) as b")
+    trees, m = isolation.fit_isolation_forest(rows, ["a", "b"], ["station_id"], num_trees=5, max_samples=16)
+    roots = trees.where("node = 0").collect()
+    assert m == 16 and sorted((r["tree"], r["size"]) for r in roots) == [(t, 16) for t in range(5)]
+
+
+def test_rows_are_scored_once_however_often_they_are_read(spark, small):
+    rows = models.complete_anomaly_rows(spark, small)
+    assert models._fit_and_score(rows, num_trees=3)[2].is_cached

@@ -3,11 +3,11 @@
 MLlib has no isolation forest. The fit is split the Spark way:
 
 1. Sampling. Each tree needs ``m = min(256, n)`` rows drawn without
-   replacement. Rows are paired with every tree id inside one codegen stage
-   and kept only when a hash of (row key, tree, seed) falls below a threshold
-   chosen to keep about four times ``m`` rows per tree, so the 200 copies are
-   never materialised or shuffled; per tree, the ``m`` smallest hashes win.
-   Hashing the row key (not its position) makes the sample independent of
+   replacement. A hash of the row key keeps about four times ``m`` rows per
+   tree; per tree, the ``m`` smallest hashes win. With few rows, a row is
+   hashed once for each tree. With many, one hash decides which tree, if any,
+   a row may go to, so the work per row doesn't grow with the trees. Hashing
+   the row key (not its position) makes the sample independent of
    partitioning and of task retries.
 2. Building. ``groupBy("tree").applyInPandas`` grows each tree from its
    sample on an executor; a tree has at most ``2m - 1`` nodes.
@@ -119,11 +119,19 @@ def fit_isolation_forest(rows: DataFrame, features: list[str], key: list[str],
     m = min(max_samples, n)
     max_depth = int(math.ceil(math.log2(m))) if m > 1 else 0
     keep = min(1.0, oversample * m / n + 64.0 / n)
-    h = F.xxhash64(*[F.col(c) for c in key], F.col("tree"), F.lit(seed))
-    u = (h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53))
-    paired = (rows.select(*key, *features,
-                          F.explode(F.sequence(F.lit(0), F.lit(num_trees - 1))).alias("tree"))
-              .withColumn("u", u).where(F.col("u") < F.lit(keep)))
+
+    def draw(*salt):
+        h = F.xxhash64(*[F.col(c) for c in key], *salt, F.lit(seed))
+        return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+
+    if keep * num_trees <= 1.0:
+        # Each tree owns an equal share of the hashes, and so gets rows of its own.
+        paired = (rows.select(*key, *features, draw().alias("u")).where(F.col("u") < F.lit(keep * num_trees))
+                  .withColumn("tree", F.least(F.floor(F.col("u") / keep), F.lit(num_trees - 1)).cast("int")))
+    else:
+        paired = (rows.select(*key, *features,
+                              F.explode(F.sequence(F.lit(0), F.lit(num_trees - 1))).alias("tree"))
+                  .withColumn("u", draw(F.col("tree"))).where(F.col("u") < F.lit(keep)))
     ranked = paired.withColumn("r", F.row_number().over(
         Window.partitionBy("tree").orderBy("u", *key)))
     sample = ranked.where(F.col("r") <= m).select("tree", *features)
@@ -133,19 +141,26 @@ def fit_isolation_forest(rows: DataFrame, features: list[str], key: list[str],
 
 
 def _pack(tree_rows):
-    """Tree node rows (pandas) -> dense arrays indexed [tree, node]."""
+    """Tree node rows (pandas) -> dense arrays indexed [tree, node], and the number of steps
+    from a root to the deepest leaf.
+
+    ``next`` holds both children of a node. A leaf is followed by itself, so all rows can
+    take the same number of steps; ``path`` is the length of a path that ends there.
+    """
     import numpy as np
     t = tree_rows["tree"].to_numpy()
     nd = tree_rows["node"].to_numpy()
     shape = (int(t.max()) + 1, int(nd.max()) + 1)
-    arrays = {}
-    for name, fill, dtype in (("feature", -1, np.int32), ("threshold", 0.0, float),
-                              ("left", -1, np.int32), ("right", -1, np.int32),
-                              ("size", 0, np.int32), ("depth", 0, np.int32)):
-        a = np.full(shape, fill, dtype=dtype)
-        a[t, nd] = tree_rows[name].to_numpy()
-        arrays[name] = a
-    return arrays
+    inner = tree_rows["feature"].to_numpy() >= 0
+    feature, threshold, path = np.zeros(shape, dtype=np.int32), np.zeros(shape), np.zeros(shape)
+    following = np.zeros((*shape, 2), dtype=np.int32)
+    feature[t, nd] = np.where(inner, tree_rows["feature"], 0)
+    threshold[t, nd] = tree_rows["threshold"].to_numpy()
+    path[t, nd] = tree_rows["depth"].to_numpy() + average_path_length(tree_rows["size"].to_numpy())
+    following[t, nd, 0] = np.where(inner, tree_rows["right"], nd)
+    following[t, nd, 1] = np.where(inner, tree_rows["left"], nd)
+    return {"feature": feature, "threshold": threshold, "path": path, "steps": int(tree_rows["depth"].max()),
+            "next": following.reshape(shape[0], -1)}
 
 
 def score_isolation_forest(rows: DataFrame, trees: DataFrame, m: int, features: list[str],
@@ -163,25 +178,17 @@ def score_isolation_forest(rows: DataFrame, trees: DataFrame, m: int, features:
     def score(batches):
         import numpy as np
         model = shared.value
-        feature, threshold = model["feature"], model["threshold"]
-        left, right = model["left"], model["right"]
-        leaf_size, depth = model["size"], model["depth"]
-        n_trees = feature.shape[0]
+        n_trees = len(model["path"])
         for pdf in batches:
             X = pdf[features].to_numpy(dtype=float)
+            values, first = np.ascontiguousarray(X).ravel(), np.arange(len(X)) * X.shape[1]
             total = np.zeros(len(X))
-            rows_idx = np.arange(len(X))
-            for t in range(n_trees):
+            for feature, threshold, following, path in zip(*(model[k] for k in ("feature", "threshold", "next", "path"))):
                 node = np.zeros(len(X), dtype=np.int64)
-                while True:
-                    f = feature[t, node]
-                    inner = f >= 0
-                    if not inner.any():
-                        break
-                    r = rows_idx[inner]
-                    go_left = X[r, f[inner]] < threshold[t, node[inner]]
-                    node[inner] = np.where(go_left, left[t, node[inner]], right[t, node[inner]])
-                total += depth[t, node] + average_path_length(leaf_size[t, node])
+                for _ in range(model["steps"]):
+                    left = values.take(first + feature.take(node)) < threshold.take(node)
+                    node = following.take(2 * node + left)
+                total += path.take(node)
             s = np.power(2.0, -(total / n_trees) / norm)
             out = pdf[keep].copy()
             out["decision"] = 0.5 - s

@@ -128,7 +128,7 @@ def _fit_and_score(rows: DataFrame, num_trees: int = 200):
     scored = isolation.score_isolation_forest(
         rows, trees, m, feature_ops.ANOMALY_FEATURES,
         ["station_id", "ts", "deviation_from_hist_avg"])
-    return trees, m, scored
+    return trees, m, scored.persist()  # scored once, however often it is read
 
 
 def isolation_forest_scores(spark: SparkSession, base_dir: str) -> DataFrame:
