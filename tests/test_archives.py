@@ -47,3 +47,11 @@ def test_months_before_a_day(spark):
     months = with_month_bounds(month_window(spark, dt.datetime(2020, 2, 29, 23), 4)).orderBy("yyyymm").collect()
     assert [r.yyyymm for r in months] == ["201910", "201911", "201912", "202001"]
     assert (months[1].month_start, months[1].month_end) == (dt.date(2019, 11, 1), dt.date(2019, 12, 1))
+
+
+def test_only_fields_that_are_read_travel_when_repeats_are_dropped(spark, small):
+    from velotide.operators.trips import trips_from_records
+    from velotide.sources.tables import read_table
+    rides = trips_from_records(read_table(spark, small, "trip_rows")).select("ride_id", "started_at")
+    plan = rides._jdf.queryExecution().executedPlan().toString()
+    assert "started_at" in plan and "rideable_type" not in plan

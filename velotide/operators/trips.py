@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotide.operators.merge import first_per_key
-
 TRIP_COLUMNS = ["ride_id", "rideable_type", "started_at", "ended_at", "start_station_id",
                 "end_station_id", "member_casual"]
 RECORD_ORDER = ["archive", "member", "line_no"]
@@ -14,10 +12,14 @@ RECORD_ORDER = ["archive", "member", "line_no"]
 
 def trips_from_records(records: DataFrame) -> DataFrame:
     """One trip per non-null ride id; the record with the least
-    (archive, member, line_no) wins. Seven of the thirteen fields are kept."""
+    (archive, member, line_no) wins. Seven of the thirteen fields are kept.
+
+    Each task drops the repeats that it sees before records are shuffled, and only the
+    fields that are read later travel.
+    """
+    order = Window.partitionBy("ride_id").orderBy(*RECORD_ORDER)
     rides = records.where(F.col("ride_id").isNotNull()).select(*RECORD_ORDER, *TRIP_COLUMNS)
-    picked = first_per_key(rides, ["ride_id"], RECORD_ORDER)
-    return picked.select(*TRIP_COLUMNS)
+    return rides.withColumn("turn", F.row_number().over(order)).where("turn = 1").select(*TRIP_COLUMNS)
 
 
 def append_trips(stored: DataFrame, records: DataFrame) -> DataFrame:
