@@ -200,3 +200,10 @@ def test_load_is_safe_to_stop_and_repeat(spark, scratch_dir, monkeypatch):
             with pytest.raises(KeyboardInterrupt):
                 _load(spark, out, files)
     assert _tables(_load(spark, out, files)) == whole
+
+
+def test_archives_stored_together_are_unpacked_by_several_tasks(spark):
+    files = _files(spark, {f"in/2022{month:02}{SUFFIX}": {"a.csv": _csv(_line(f"r{month}"))} for month in range(1, 13)})
+    records = load_archives(files.coalesce(1)).records
+    assert records.select("ride_id").distinct().count() == 12
+    assert len({file for file in records.inputFiles() if "part-" in file}) > 4

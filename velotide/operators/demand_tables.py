@@ -53,10 +53,12 @@ class DemandTables:
         return self
 
     def merge(self, counted: DataFrame) -> None:
-        """Bring both tables up to date with newly counted hours."""
+        """Bring both tables up to date with newly counted hours, which are counted once."""
+        counted = counted.persist()
         months = self.hourly.parts(counted)
         if months:
             self.hourly.replace(upsert(self.hourly.read(months), counted, DEMAND_KEY))
+        counted.unpersist()
         self._sum_up()
 
     def hand_over(self, takeovers: DataFrame) -> None:

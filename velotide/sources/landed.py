@@ -140,7 +140,9 @@ def load_archives(files: DataFrame, name_pattern: str = MONTHLY_KEY_PATTERN, sou
     """
     spark = files.sparkSession
     stage = f"{shared_dir(spark)}/velotide-landed/{uuid.uuid4().hex}"
-    wanted = files.where(F.element_at(F.split("path", "/"), -1).rlike(name_pattern))
+    # A landing is stored in few parts, but its archives take long to unpack: spread them.
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    wanted = files.where(F.element_at(F.split("path", "/"), -1).rlike(name_pattern)).repartition(tasks, "path")
     rows = unpack_archives(wanted, source_tz)
     rows.write.parquet(stage)
     rows = spark.read.schema(rows.schema).parquet(stage)
