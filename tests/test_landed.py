@@ -207,3 +207,18 @@ def test_archives_stored_together_are_unpacked_by_several_tasks(spark):
     records = load_archives(files.coalesce(1)).records
     assert records.select("ride_id").distinct().count() == 12
     assert len({file for file in records.inputFiles() if "part-" in file}) > 4
+
+
+def test_demand_is_counted_once_to_begin_and_to_merge(spark, scratch_dir):
+    counted = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counted.add(batch.num_rows)
+            yield batch
+
+    hours = spark.createDataFrame([("a", dt.date(2022, 6, 7), hour, 2, 1, 1) for hour in range(10)], HOURLY_DEMAND)
+    tables = demand_tables.DemandTables(spark, scratch_dir).begin(hours.mapInArrow(count, HOURLY_DEMAND))
+    assert counted.value == 10
+    tables.merge(hours.limit(4).mapInArrow(count, HOURLY_DEMAND))
+    assert counted.value == 14 and tables.hourly.read().count() == 10

@@ -46,9 +46,10 @@ class DemandTables:
     def begin(self, stored: DataFrame) -> "DemandTables":
         """Copy months of ``stored`` that the tables don't hold yet. Months appear one by
         one, so this is safe to stop and repeat."""
-        missing = stored.where(~F.date_format("date", "yyyyMM").isin(list(self.hourly.versions())))
+        missing = stored.where(~F.date_format("date", "yyyyMM").isin(list(self.hourly.versions()))).persist()
         if not missing.isEmpty():
             self.hourly.replace(missing)
+        missing.unpersist()
         self._sum_up()
         return self
 
